@@ -91,7 +91,7 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
 
 
 def assert_matches_sql(result: DataFrame, statement_name: str, data_dir: str, tolerance: float = 1e-9) -> None:
-    expected = run_sql(plain_sql.statements()[statement_name], data_dir)
+    expected = run_sql(plain_sql.statement(statement_name), data_dir)
     actual = result.toArrow()
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types

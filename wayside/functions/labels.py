@@ -9,9 +9,9 @@ def label(name: str) -> Column:
     return F.coalesce(F.try_element_at("labels", F.lit(name)), F.lit(""))
 
 
-def label_matches(name: str, pattern: str) -> Column:
-    """True if the regular expression matches the label's whole value."""
-    return label(name).rlike(rf"\A(?:{pattern})\z")
+def matches_whole(value: Column, pattern: str) -> Column:
+    """True if the regular expression matches a label's whole value."""
+    return value.rlike(rf"\A(?:{pattern})\z")
 
 
 def series_text(labels: Column | str = "labels") -> Column:

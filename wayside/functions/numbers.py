@@ -1,5 +1,7 @@
 """Arithmetic whose result does not depend on how rows are partitioned."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,3 +50,13 @@ def weighted_mean(column: str, weight: str) -> Column:
     """Weighted mean of the non-null values."""
     value = F.col(column)
     return ratio(F.sum(value * F.col(weight)), F.sum(F.when(value.isNotNull(), F.col(weight))))
+
+
+def percentage(part: Column, whole: Column) -> Column:
+    """`part` in percent of `whole`, null if that is 0."""
+    return ratio(100 * part, whole)
+
+
+def highest_step(value: Column, steps: Sequence[int]) -> Column:
+    """The highest of the positive thresholds that the value has reached; 0 if none, or if it is null."""
+    return F.greatest(F.lit(0), *(F.when(value >= step, step) for step in steps))

@@ -1,13 +1,21 @@
 """Jobs stated as plain SQL, which the tests compare with the Spark versions.
 
 The statements are in DuckDB's dialect and lie in an `sql` folder beside their job. They aim to be
-obviously right, not fast: they form the pairs and whole-group windows that the jobs avoid.
+obviously right, not fast: they form the pairs and whole-group windows that the jobs avoid. A statement
+can use another as a subquery by writing `${its_name}`.
 """
 
+from functools import cache
 from pathlib import Path
+from string import Template
 
 
-def statements() -> dict[str, str]:
-    """Every statement, by the name of what it computes."""
-    files = sorted(Path(__file__).parent.rglob("*.sql"))
-    return {path.stem: path.read_text(encoding="utf-8") for path in files}
+def statement(name: str) -> str:
+    """The complete text of a statement, given the name of what it computes."""
+    template = Template(_files()[name].read_text(encoding="utf-8"))
+    return template.safe_substitute({used: f"(\n{statement(used)})" for used in template.get_identifiers()})
+
+
+@cache
+def _files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}

@@ -25,7 +25,7 @@ from wayside.sources.feeds import FEEDS, Feed, is_faulty, list_faults, read_feed
 from wayside.sources.landing import Landing, open_landing
 from wayside.sources.releases import Target
 from wayside.sources.scratch import checkpoint, new_folder
-from wayside.sources.tables import read_table, table_path
+from wayside.sources.tables import empty_table, read_table, table_path
 
 
 def load_all_feeds(
@@ -158,7 +158,7 @@ def _stored(spark: SparkSession, data_dir: str, destination: Target, feed: Feed)
     home = release.path if release else data_dir
     if paths.exists(spark, table_path(home, feed.table)):
         return read_table(spark, home, feed.table)
-    return spark.createDataFrame([], feed.schema.ddl)
+    return empty_table(spark, feed.schema.ddl)
 
 
 def _publish(

@@ -1,14 +1,8 @@
--- Each type's share of the incidents, which weigh as much as their segment has readings, and at least 1.
-WITH weighted AS (
-    SELECT type,
-           greatest((SELECT count(*) FROM historical_speeds WHERE segment_id = roads.segment_id), 1) AS weight
-    FROM incidents
-    JOIN roads ON segment_id = affected_segment_id
+-- Each type's share of the weighted incident total, in percent to one decimal with halves going up.
+WITH totals AS (
+    SELECT type, sum(total_incidents) AS part, sum(sum(total_incidents)) OVER () AS whole
+    FROM ${incident_mix}
     WHERE type IS NOT NULL
-),
-totals AS (
-    SELECT type, sum(weight) AS part, sum(sum(weight)) OVER () AS whole
-    FROM weighted
     GROUP BY type
 )
 SELECT type, part::BIGINT AS total_incidents, ((2000 * part + whole) // (2 * whole))::DOUBLE / 10 AS share_pct

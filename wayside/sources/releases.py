@@ -57,10 +57,15 @@ class Target:
         self.spark = spark
         self.path = str(path or scratch.new_folder(spark))
 
+    def releases(self) -> dict[int, Release]:
+        """The published releases by their number, oldest first."""
+        names = paths.list_names(self.spark, paths.child(self.path, MARKER_FOLDER))
+        return {int(name.partition("-")[0]): Release(self.spark, paths.child(self.path, name)) for name in names}
+
     def latest(self, holding: str | None = None) -> Release | None:
         """The newest published release, or the newest that holds the named table."""
-        releases = (self._release(name) for name in reversed(self._published()))
-        return next((release for release in releases if holding is None or release.has(holding)), None)
+        newest_first = reversed(self.releases().values())
+        return next((release for release in newest_first if holding is None or release.has(holding)), None)
 
     def read(self, name: str) -> DataFrame:
         """The newest published version of a table."""
@@ -70,16 +75,16 @@ class Target:
         return release.read(name)
 
     @contextmanager
-    def publish(self) -> Iterator[Release]:
-        """A new release, which is published when the block ends without an error."""
-        earlier = self._published()
-        number = int(earlier[-1].partition("-")[0]) + 1 if earlier else 1
+    def publish(self, number: int | None = None) -> Iterator[Release]:
+        """A new release, by default the next one. It is published when the block ends without an error."""
+        if number is None:
+            number = max(self.releases(), default=0) + 1
         name = f"{number:08d}-{uuid.uuid4().hex[:8]}"
-        yield self._release(name)
+        yield Release(self.spark, paths.child(self.path, name))
         paths.create_marker(self.spark, paths.child(self.path, MARKER_FOLDER, name))
 
-    def _published(self) -> list[str]:
-        return paths.list_names(self.spark, paths.child(self.path, MARKER_FOLDER))
 
-    def _release(self, name: str) -> Release:
-        return Release(self.spark, paths.child(self.path, name))
+def publish(spark: SparkSession, target: str | None, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Publish independent tables as one release, and return them as read back."""
+    with Target(spark, target).publish() as release:
+        return release.write_all(tables)

@@ -19,9 +19,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def empty_table(spark: SparkSession, columns: str) -> DataFrame:
+    """A table without rows. The optimizer knows that it is empty and drops the joins and unions with it."""
+    return spark.createDataFrame([], columns).limit(0)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table as a stream: the files it has now, oldest first, then any that are added."""
     reader = spark.readStream.schema(SCHEMAS[name].ddl)
     if files_per_batch:
