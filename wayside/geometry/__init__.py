@@ -1 +1,8 @@
 """Operators on meshes and point clouds that are held as tables of many models."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The NumPy steps travel inside their tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
