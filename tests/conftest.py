@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests import odd_rows
 from tests.support import write_tables
 from wayside.session import build_session
 
@@ -35,6 +36,19 @@ def small_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows.all_tables())
+
+
+@pytest.fixture(params=["small_data", "odd_data"])
+def any_data(request) -> str:
+    """The sample tables, and the odd ones. The latter go through the joins that large tables get."""
+    if request.param == "odd_data":
+        request.getfixturevalue("no_broadcast")
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def data_folder(tmp_path):
     """Makes a data folder from rows given as dicts. Calling it again adds files to the same tables."""

@@ -10,6 +10,11 @@ from pathlib import Path
 from string import Template
 
 
+def names() -> set[str]:
+    """The names of all statements."""
+    return set(_files())
+
+
 def statement(name: str) -> str:
     """The complete text of a statement, given the name of what it computes."""
     template = Template(_files()[name].read_text(encoding="utf-8"))
