@@ -34,7 +34,7 @@ class Model:
 
     def volume(self) -> float:
         inside = self.positions().mean(axis=0)
-        return sum(self.cross(corners) @ (self.vertices[corners[0]] - inside) / 6 for corners in self.triangles.values())
+        return sum(self.cross(face) @ (self.vertices[face[0]] - inside) / 6 for face in self.triangles.values())
 
     def is_closed(self) -> bool:
         """Whether every edge is run through exactly once in each direction."""

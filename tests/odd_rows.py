@@ -26,6 +26,7 @@ def traffic_tables() -> dict[str, list[dict]]:
     def time():
         return at(minutes=5 * chance.randrange(-50, 50), microseconds=chance.choice([0, 0, 0, 1, -1]))
 
+    ends = ("from_lat", "from_lon", "to_lat", "to_lon")
     readings = sorted({(skewed("S", 16), time()) for _ in range(1500)})
     return {
         "roads": [
@@ -34,7 +35,7 @@ def traffic_tables() -> dict[str, list[dict]]:
                 "road_type": maybe(*ROAD_TYPES),
                 "municipality": maybe("Aa", "aa", "Aa ", "", "Éa", "Zb", "𝒵long-name"),
                 "province": maybe("North", "South"),
-                **{end: maybe("-26.000001", "-26.000002", "27.5") for end in ("from_lat", "from_lon", "to_lat", "to_lon")},
+                **{end: maybe("-26.000001", "-26.000002", "27.5") for end in ends},
             }
             for number in (*range(13), 17, 18)
         ],
@@ -188,7 +189,8 @@ def landing_files() -> list[dict]:
             )
         ),
         "historical_speeds.csv": "h\n"
-        "N1,2025-03-09T02:30:00.5Z,1,,,,first\nN1,2025-03-09 04:30:00.50+02:00,2,,,,\nN1,2025-03-09 02:30:00,3,,,,\"\"\n",
+        "N1,2025-03-09T02:30:00.5Z,1,,,,first\nN1,2025-03-09 04:30:00.50+02:00,2,,,,\n"
+        'N1,2025-03-09 02:30:00,3,,,,""\n',
         "incidents.csv": f'h\nI900,,,,,,,"two\r\nlines",\nI901,,hazard,,,,,{long_text},\nI0,,,,,,,"""",\n',
         "weather.csv": "",
         "WEATHER.CSV": "stray\nfile",
@@ -294,12 +296,14 @@ def meshes() -> dict[str, list[dict]]:
     densities = [*chance.integers(0, 40, size=len(scan) - 4).astype(float), 20.0, 20.0, math.nan, None]
     densities[10], densities[70] = math.inf, None
     rim = [(math.cos(turn / 7), math.sin(turn / 7), turn / 100) for turn in range(40)]
+    blades = [(0, tip, tip + 1) for tip in range(1, 40)] + [(0, 1, tip) for tip in range(3, 30)]
+    grey = dict.fromkeys("rgb", [0.5] * 3)
     return mesh_tables(
         model_rows("part", bumpy, faces, r=[0.5] * 81, g=[0.25] * 81, b=[*[1.0] * 80, None]),
         model_rows("part-scan", scan, faces + dirt, id_step=9000, density=densities),
-        model_rows("fan", [(0, 0, 1), *rim], [(0, at, at + 1) for at in range(1, 40)] + [(0, 1, at) for at in range(3, 30)]),
+        model_rows("fan", [(0, 0, 1), *rim], blades),
         model_rows("flat", flat + [0, 0, 0.1], faces, density=[7.0] * 81),
-        model_rows("signed zero", [(0.0, 1, 1), (-0.0, 1, 1), (0.0, 2, 1)], [(0, 1, 2)], r=[1.0] * 3, g=[0.0] * 3, b=[0.0] * 3),
+        model_rows("signed zero", [(0.0, 1, 1), (-0.0, 1, 1), (0.0, 2, 1)], [(0, 1, 2)], **grey),
         model_rows("point", [(1, 2, 3)]),
         model_rows("no vertices", [], [(0, 1, 2)]),
     )

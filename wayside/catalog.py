@@ -1,4 +1,4 @@
-"""All jobs by name, for the command line and for schedulers."""
+"""All jobs by name. A job is a public function of these modules that needs only `spark` and `data_dir`."""
 
 import inspect
 from collections.abc import Callable
@@ -11,31 +11,21 @@ from wayside.plans.telemetry import dashboards, metrics, polls
 from wayside.plans.traffic import analysis, congestion, exploration, imports, logistics, prediction, reports
 from wayside.streaming import incidents, telemetry, traffic
 
-Job = Callable[..., DataFrame]
+MODULES = (
+    *(imports, exploration, analysis, reports, logistics, congestion, prediction),
+    *(polls, metrics, dashboards),
+    *(meshes, clouds, workflows),
+    *(incidents, telemetry, traffic),
+)
 
-AREAS = {
-    "Import": [imports],
-    "Traffic and logistics": [exploration, analysis, reports, logistics, congestion, prediction],
-    "Telemetry": [polls, metrics, dashboards],
-    "3-D models": [meshes, clouds, workflows],
-    "Streams": [incidents, telemetry, traffic],
-}
-
-
-def jobs_of(modules: list[ModuleType]) -> dict[str, Job]:
-    """The modules' public functions that need nothing but `spark` and `data_dir`."""
-    return {
-        name: member
-        for module in modules
-        for name, member in vars(module).items()
-        if inspect.isfunction(member) and member.__module__ == module.__name__ and _is_job(member)
-    }
 
+def _is_job(member: object, module: ModuleType) -> bool:
+    if not inspect.isfunction(member) or member.__module__ != module.__name__ or member.__name__.startswith("_"):
+        return False
+    parameters = inspect.signature(member).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty] == ["spark", "data_dir"]
 
-def _is_job(function: Callable) -> bool:
-    parameters = inspect.signature(function).parameters.values()
-    required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
-    return required == ["spark", "data_dir"] and not function.__name__.startswith("_")
 
-
-JOBS = jobs_of([module for modules in AREAS.values() for module in modules])
+JOBS: dict[str, Callable[..., DataFrame]] = {
+    name: member for module in MODULES for name, member in vars(module).items() if _is_job(member, module)
+}

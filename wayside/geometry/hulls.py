@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from wayside.functions.vectors import AXES
 from wayside.geometry.kernels import hull
-from wayside.geometry.mesh import CORNERS, VERTEX_KEY, Mesh, used_vertices
-from wayside.geometry.neighbours import POINT_COLUMNS, positions_of
+from wayside.geometry.mesh import CORNERS, POINT_COLUMNS, VERTEX_KEY, Mesh, positions_of, used_vertices
 from wayside.operators.joins import lookup, spread, union_all
 from wayside.operators.running import id_block, running
 from wayside.sources.scratch import checkpoint, checkpoint_as_table

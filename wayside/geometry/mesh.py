@@ -7,17 +7,20 @@ only filter one table, and the triangles follow at the next step that looks thei
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayside.functions.vectors import AXES, Vector
-from wayside.operators.joins import union_all
+from wayside.operators.joins import fits_broadcast, lookup, union_all
 from wayside.operators.running import number_rows
 from wayside.sources.releases import Release
 from wayside.sources.scratch import checkpoint
 from wayside.sources.tables import read_tables
 
 CORNERS = ("v0", "v1", "v2")
+POINT_COLUMNS = "model_id string, vertex_id bigint, x double, y double, z double"
 
 # The number comes first: Spark sorts by a prefix of the first key, and model ids tend to begin alike.
 VERTEX_KEY = ["vertex_id", "model_id"]
@@ -52,26 +55,40 @@ class Mesh:
 
     def faces(self, columns: Sequence[str] = ()) -> DataFrame:
         """The triangles whose corners all exist, with the corners' `columns`: `x` gives `x0`, `x1`, `x2`."""
+        # Vertex keys are unique, so their partitions are even and can be hashed instead of sorted.
+        vertices = self.vertices.select(*VERTEX_KEY, *columns)
+        vertices = vertices if fits_broadcast(vertices) else vertices.hint("shuffle_hash")
         faces = self.triangles
         for index, corner in enumerate(CORNERS):
             attributes = (F.col(name).alias(f"{name}{index}") for name in columns)
-            ends = self.vertices.select("model_id", F.col("vertex_id").alias(corner), *attributes)
+            ends = vertices.select("model_id", F.col("vertex_id").alias(corner), *attributes)
             faces = faces.join(ends, [corner, "model_id"])
         added = [name for name in faces.columns if name not in self.triangles.columns]
         return faces.select(*self.triangles.columns, *added)
 
+    def of_models(self, models: DataFrame, how: str = "left_semi") -> "Mesh":
+        """The models that a table lists, or with `left_anti` the others."""
+        listed = models.select("model_id")
+        return Mesh(
+            lookup(self.vertices, listed, "model_id", spread_by="vertex_id", how=how),
+            lookup(self.triangles, listed, "model_id", spread_by="triangle_id", how=how),
+        )
+
     def counts(self) -> DataFrame:
-        """The `vertex_count` and `triangle_count` of each model that has vertices, counting rows as they are."""
+        """Each model's `vertex_count` and `triangle_count`, counting rows as they are."""
         elements = union_all(
             [self.vertices.select("model_id", "vertex_id"), self.triangles.select("model_id", "triangle_id")]
         )
-        return (
-            elements.groupBy("model_id")
-            .agg(F.count("vertex_id").alias("vertex_count"), F.count("triangle_id").alias("triangle_count"))
-            .where("vertex_count > 0")
+        return elements.groupBy("model_id").agg(
+            F.count("vertex_id").alias("vertex_count"), F.count("triangle_id").alias("triangle_count")
         )
 
 
+def positions_of(points: pa.Table) -> np.ndarray:
+    """The coordinates of the points that a task was given, one row per point."""
+    return np.column_stack([points[axis].to_numpy() for axis in AXES])
+
+
 def face_normal() -> Vector:
     """The normal of a row of `Mesh.faces(AXES)`. Its length is twice the triangle's area."""
     first = Vector.of("{}0")

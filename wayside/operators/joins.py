@@ -27,19 +27,20 @@ def lookup(
     `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if _fits_broadcast(table):
+    if fits_broadcast(table):
         return rows.join(table, keys, how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+def spread(rows: DataFrame, *keys: Column | str, at_least: int = 1) -> DataFrame:
     """Hash rows over all shuffle partitions, ahead of work that is heavy for the rows' size in bytes.
 
     Adaptive execution judges partitions by bytes and would merge these; an explicit number stops it.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(partitions, at_least), *keys)
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
     """Spark's own verdict: whether the table's size is within `spark.sql.autoBroadcastJoinThreshold`."""
     session = table.sparkSession._jsparkSession.sessionState()
     plan = table._jdf.queryExecution().optimizedPlan()

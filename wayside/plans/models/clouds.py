@@ -115,8 +115,4 @@ def _solid_hulls(cloud: DataFrame) -> tuple[Mesh, DataFrame]:
         .agg(F.sum(face_area()).alias("hull_area"), F.sum(cone_volume).alias("hull_volume"))
         .where(F.col("hull_volume") > LEAST_VOLUME)
     )
-    solid = Mesh(
-        points.with_model(hulls.vertices, sizes, "left_semi"),
-        lookup(hulls.triangles, sizes, "model_id", spread_by="triangle_id", how="left_semi"),
-    )
-    return solid, sizes
+    return hulls.of_models(sizes), sizes

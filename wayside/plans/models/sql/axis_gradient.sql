@@ -8,7 +8,9 @@ WITH schemes AS (
     FROM mesh_vertices
 ),
 measured AS (
-    SELECT *, coordinate - min(coordinate) OVER ramp AS rise, max(coordinate) OVER ramp - min(coordinate) OVER ramp AS span
+    SELECT *,
+           coordinate - min(coordinate) OVER ramp AS rise,
+           max(coordinate) OVER ramp - min(coordinate) OVER ramp AS span
     FROM schemes
     WINDOW ramp AS (PARTITION BY model_id, scheme)
 )
