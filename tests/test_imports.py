@@ -1,13 +1,16 @@
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from tests import odd_rows
 from tests.brute_force import feeds
-from tests.support import assert_same_rows, at, dicts, stored_rows, tuples
+from tests.support import assert_same_rows, at, dicts, stored_rows, tuples, write_tables
 from wayside.plans.traffic import imports
+from wayside.sources import paths
 from wayside.sources.feeds import FEEDS
-from wayside.sources.releases import Release, Target
+from wayside.sources.releases import Target
+from wayside.sources.tables import read_table
 
 
 def write_folder(folder, files):
@@ -25,9 +28,9 @@ def test_loader_adds_the_first_row_of_each_new_key(spark, any_data, target, tabl
 
     assert_same_rows(getattr(imports, f"load_{table}")(spark, any_data, target), expected)
 
-    published = Target(spark, target)
-    assert_same_rows(published.read(table), [tuple(row.values()) for row in stored] + expected)
-    assert_same_rows(published.read("refused"), [row for row in feeds.fault_report(files) if row[3] == table])
+    assert_same_rows(read_table(spark, target, table), [tuple(row.values()) for row in stored] + expected)
+    faults = [row for row in feeds.fault_report(files) if row[3] == table]
+    assert_same_rows(Target(spark, target).read("refused"), faults)
 
 
 def test_fault_report_names_every_bad_field(spark, any_data):
@@ -45,7 +48,7 @@ def test_drops_load_all_or_nothing_and_only_once(spark, any_data, target):
 
     for table, rows in stored.items():
         added = sum(row[-1] for row in expected if row[1] == table)
-        assert Target(spark, target).read(table).count() == len(rows) + added
+        assert read_table(spark, target, table).count() == len(rows) + added
 
 
 def test_plain_append_keeps_repeats_and_earlier_rows(spark, any_data, target):
@@ -78,23 +81,28 @@ def test_two_spellings_of_an_instant_are_one_key(spark, odd_data):
     assert_same_rows(added, [(at(days=8, hours=2.5, seconds=0.5), "first"), (at(days=8, hours=2.5), "")])
 
 
-def test_a_run_that_stops_publishes_nothing_and_a_restart_completes_it(spark, odd_data, target, monkeypatch):
-    write = Release.write
+@pytest.mark.parametrize("target_has_tables", [False, True])
+def test_a_restart_completes_an_import_that_stopped_halfway(spark, odd_data, target, monkeypatch, target_has_tables):
+    stored = {table: stored_rows(odd_data, table) for table in FEEDS}
+    if target_has_tables:
+        write_tables(Path(target), **stored)
+    move, moves_left = paths.move, iter(range(3))
 
-    def fail_on_the_table(release, name, rows):
-        if name == "truck_profiles":
-            raise OSError("the disk went away")
-        return write(release, name, rows)
+    def stop_after_three_moves(*arguments):
+        if next(moves_left, None) is None:
+            raise OSError("the machine went away")
+        move(*arguments)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Release, "write", fail_on_the_table)
-        imports.load_truck_profiles(spark, odd_data, target)
-    assert Target(spark, target).latest() is None
+        patch.setattr(paths, "move", stop_after_three_moves)
+        imports.load_all_feeds(spark, odd_data, target)
+    imports.load_all_feeds(spark, odd_data, target)
 
-    assert imports.load_truck_profiles(spark, odd_data, target).count() == 2
-    assert imports.load_roads(spark, odd_data, target).count() == 1
-    assert imports.load_truck_profiles(spark, odd_data, target).count() == 0
-    assert Target(spark, target).read("truck_profiles").count() == len(stored_rows(odd_data, "truck_profiles")) + 2
+    sound_drop = [file for file in stored_rows(odd_data, "landing_files") if file["drop_id"] == 0]
+    for table, rows in stored.items():
+        expected = [tuple(row.values()) for row in rows] + feeds.load(sound_drop, table, rows)
+        assert_same_rows(read_table(spark, target, table), expected)
+        assert stored_rows(odd_data, table) == rows
 
 
 def test_a_missing_data_folder_is_an_error(spark, tmp_path):
@@ -110,7 +118,7 @@ def test_real_files_are_read_in_splits(spark, tmp_path, target, settings):
 
     assert_same_rows(outcomes, feeds.load_all(files, dict.fromkeys(FEEDS, [])))
     for table in FEEDS:
-        assert_same_rows(Target(spark, target).read(table), feeds.load(files, table, []))
+        assert_same_rows(read_table(spark, target, table), feeds.load(files, table, []))
 
 
 def test_real_files_show_the_same_faults(spark, tmp_path):

@@ -18,9 +18,14 @@ def parse_time(text: Column) -> Column:
     return with_offset.try_cast("timestamp")
 
 
+def is_number(text: Column) -> Column:
+    """True for a number in plain or exponent notation. A cast would also take `NaN`, `1d` or hex."""
+    return text.rlike(rf"\A\s*{NUMBER}\s*\z")
+
+
 def parse_number(text: Column) -> Column:
-    """A double in plain or exponent notation. A cast alone would also take `NaN`, `1d` or hex."""
-    return F.when(text.rlike(rf"\A\s*{NUMBER}\s*\z"), text).try_cast("double")
+    """A double, if `is_number`."""
+    return F.when(is_number(text), text).try_cast("double")
 
 
 def strip(text: Column) -> Column:
@@ -28,9 +33,9 @@ def strip(text: Column) -> Column:
     return F.regexp_replace(text, r"(?U)\A\s+|(?<!\s)\s++\z", "")
 
 
-def parse_json(text: Column) -> Column:
-    """One JSON value, as a variant. An object that names a member twice counts as unreadable."""
-    return F.try_variant_get(F.try_parse_json(_enclosed(text)), "$[0].value", "variant")
+def parse_json(text: Column, sql_type: str) -> Column:
+    """One JSON value, read as a variant and cast. An object that names a member twice is unreadable."""
+    return F.try_variant_get(F.try_parse_json(_enclosed(text)), "$[0].value", sql_type)
 
 
 def parse_json_list(text: Column) -> Column:

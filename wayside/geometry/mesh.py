@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayside.functions.vectors import AXES, Vector
-from wayside.operators.joins import fits_broadcast, lookup, union_all
+from wayside.operators.joins import fits_broadcast, lookup, sized, union_all
 from wayside.operators.running import number_rows
 from wayside.sources.releases import Release
 from wayside.sources.scratch import checkpoint
@@ -68,7 +68,7 @@ class Mesh:
 
     def of_models(self, models: DataFrame, how: str = "left_semi") -> "Mesh":
         """The models that a table lists, or with `left_anti` the others."""
-        listed = models.select("model_id")
+        listed = sized(models.select("model_id"))
         return Mesh(
             lookup(self.vertices, listed, "model_id", spread_by="vertex_id", how=how),
             lookup(self.triangles, listed, "model_id", spread_by="triangle_id", how=how),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayside.functions.vectors import AXES, Vector
-from wayside.operators.joins import lookup
+from wayside.operators.joins import lookup, sized
 from wayside.sources.scratch import checkpoint
 
 Triple = tuple[float, float, float]
@@ -78,7 +78,7 @@ def box_extent() -> Vector:
 
 def with_model(points: DataFrame, models: DataFrame, how: str = "inner") -> DataFrame:
     """Give every point its model's row of a table with one row per model."""
-    return lookup(points, models, "model_id", spread_by="vertex_id", how=how)
+    return lookup(points, sized(models), "model_id", spread_by="vertex_id", how=how)
 
 
 def with_bounds(points: DataFrame, *aggregates: Column) -> DataFrame:

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayside.sources.scratch import checkpoint_as_table
+
 SALTS = 16
 
 
@@ -34,6 +36,15 @@ def lookup(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def sized(summary: DataFrame) -> DataFrame:
+    """A summary whose size Spark knows, ahead of a `lookup`.
+
+    Spark expects an aggregate to be as large as its input, and would shuffle a huge table to meet five
+    rows. Unless even that estimate is small, the summary is computed now and its true size decides.
+    """
+    return summary if fits_broadcast(summary) else checkpoint_as_table(summary)
+
+
 def spread(rows: DataFrame, *keys: Column | str, at_least: int = 1) -> DataFrame:
     """Hash rows over all shuffle partitions, ahead of work that is heavy for the rows' size in bytes.
 

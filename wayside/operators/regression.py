@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from wayside.functions.numbers import WIDE_INTEGER, mean
-from wayside.operators.joins import lookup
+from wayside.operators.joins import lookup, sized
 
 # Below this, 1 minus the squared correlation of the predictors is only floating-point noise.
 COLLINEARITY_TOLERANCE = 1e-14
@@ -42,7 +42,7 @@ def fit_plane(rows: DataFrame, key: str, response: str, first: str, second: str)
     # Residuals take a second pass: derived from the sums, they would cancel to noise on a close fit.
     fitted = F.col("intercept") + F.col("first_slope") * F.col(first) + F.col("second_slope") * F.col(second)
     return (
-        lookup(complete, fits, "_group", spread_by=F.struct(response, first))
+        lookup(complete, sized(fits), "_group", spread_by=F.struct(response, first))
         .groupBy(key)
         .agg(
             F.count("*").alias("observations"),

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayside.functions.numbers import ratio
@@ -14,9 +14,6 @@ from wayside.sources.tables import read_table, read_tables
 
 PERCENTILES = {"p15": 0.15, "p50": 0.5, "p85": 0.85}
 
-# An estimate's rank is off by at most a thousandth of its group.
-PERCENTILE_ACCURACY = 1000
-
 
 def congestion_episodes(
     spark: SparkSession,
@@ -82,17 +79,25 @@ def incident_speed_impact(
 
 
 def speed_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of slow, median and fast speeds per road type and UTC hour of the day."""
+    """Slow, median and fast speeds per road type and UTC hour of the day, by nearest rank.
+
+    Speeds have one decimal, so counting each of them gives a summary as small as a sketch, without its error.
+    """
     speeds, roads = read_tables(spark, data_dir, "historical_speeds", "roads")
-    speed = F.col("avg_speed_kph")
-    types = roads.select("segment_id", "road_type")
-    estimates = F.percentile_approx(speed.cast("double"), list(PERCENTILES.values()), PERCENTILE_ACCURACY)
+    speed, types = F.col("avg_speed_kph"), roads.select("segment_id", "road_type")
+    group = Window.partitionBy("road_type", "hour_of_day")
     return (
         lookup(speeds.where(speed.isNotNull()), types, "segment_id", spread_by="timestamp")
-        .groupBy("road_type", utc_hour("timestamp").alias("hour_of_day"))
+        .groupBy("road_type", utc_hour("timestamp").alias("hour_of_day"), speed)
+        .count()
+        .withColumn("share_so_far", F.sum("count").over(group.orderBy(speed)) / F.sum("count").over(group))
+        .groupBy("road_type", "hour_of_day")
         .agg(
-            F.count("*").alias("readings"),
-            *(estimates[index].alias(name) for index, name in enumerate(PERCENTILES)),
+            F.sum("count").alias("readings"),
+            *(
+                F.min(F.when(F.col("share_so_far") >= share, speed)).cast("double").alias(name)
+                for name, share in PERCENTILES.items()
+            ),
         )
     )
 

@@ -2,30 +2,33 @@
 
 Every loader takes the same arguments:
 
-    data_dir  The stored tables to start from, which are never changed. A table that is not there yet
-              counts as empty. Files are read from its `landing_files` table, if it has one.
-    target    Where the new tables are published. Once a table is there, later loads build on that
-              version, so loading the same files again adds nothing. A run that stops publishes nothing.
+    data_dir  The stored tables to start from. One that is not there counts as empty. Files are read from
+              its `landing_files` table, or if it has none, from the folder itself.
+    target    The data folder to load into. A table's first load copies the stored rows there. Later loads
+              only append what it lacks, so loading the same files again adds nothing, and running again
+              completes an import that was stopped. A target takes one import at a time.
     folder    A folder of real CSV files to read instead.
 
-Beside each table, a release holds the rows that were added as `added/<table>`, and the reasons for
-every refused file as `refused`.
+Each run also publishes the table `refused` in the target, with the reasons for every file it left out.
 """
 
-from collections.abc import Mapping
+import operator
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayside.operators.joins import lookup, union_all
+from wayside.operators.joins import lookup, sized, union_all
 from wayside.operators.keyed import absent_rows
 from wayside.session import concurrently
 from wayside.sources import paths
-from wayside.sources.feeds import FEEDS, Feed, is_faulty, list_faults, read_feed
+from wayside.sources.feeds import FEEDS, is_faulty, list_faults, read_feed
 from wayside.sources.landing import Landing, open_landing
-from wayside.sources.releases import Target
+from wayside.sources.releases import publish
 from wayside.sources.scratch import checkpoint, new_folder
-from wayside.sources.tables import empty_table, read_table, table_path
+from wayside.sources.tables import append_tables, empty_table, has_table, read_table, table_path
 
 
 def load_all_feeds(
@@ -37,23 +40,21 @@ def load_all_feeds(
     `rolled_back`; otherwise they are `loaded`, with their number of `records` and of rows `added`.
     """
     paths.require_folder(spark, data_dir)
-    landing, destination = open_landing(spark, data_dir, folder), Target(spark, target)
+    landing, tables = open_landing(spark, data_dir, folder), _Tables(spark, data_dir, target or new_folder(spark))
     records = _read_all_feeds(spark, landing)
     verdicts = checkpoint(
         union_all(rows.select("drop_id", "file_id", is_faulty().alias("faulty")) for rows in records.values())
         .groupBy("drop_id", "file_id")
         .agg(F.count("*").alias("records"), F.max("faulty").alias("faulty"))
     )
-    failed_drops = verdicts.where("faulty").select("drop_id").distinct()
-    stored = {table: _stored(spark, data_dir, destination, feed) for table, feed in FEEDS.items()}
+    failed_drops = sized(verdicts.where("faulty").select("drop_id").distinct())
 
     def additions(table: str) -> DataFrame:
-        sound = lookup(records[table], failed_drops, "drop_id", spread_by="record_no", how="left_anti")
-        key = FEEDS[table].schema.key
-        return checkpoint(absent_rows(sound.drop("faults"), stored[table], key, ["drop_id", "record_no"]))
+        sound = lookup(records[table].drop("faults"), failed_drops, "drop_id", spread_by="record_no", how="left_anti")
+        return tables.absent(table, sound, order=["drop_id", "record_no"])
 
     added = dict(zip(FEEDS, concurrently(spark, additions, FEEDS)))
-    _publish(destination, stored, added, records)
+    tables.insert(added, refused=list_faults(records))
     return _outcomes(landing.files(), verdicts, failed_drops, added)
 
 
@@ -111,11 +112,10 @@ def load_table(
 ) -> DataFrame:
     """Import one table's files, each as a whole or not at all, and return the rows that were added."""
     paths.require_folder(spark, data_dir)
-    feed, destination = FEEDS[table], Target(spark, target)
+    feed, tables = FEEDS[table], _Tables(spark, data_dir, target or new_folder(spark))
     records = checkpoint(read_feed(open_landing(spark, data_dir, folder), feed))
-    stored = _stored(spark, data_dir, destination, feed)
-    added = checkpoint(absent_rows(_of_sound_files(records), stored, feed.schema.key, ["file_id", "record_no"]))
-    _publish(destination, {table: stored}, {table: added}, {table: records})
+    added = tables.absent(table, _of_sound_files(records), order=["file_id", "record_no"])
+    tables.insert({table: added}, refused=list_faults({table: records}))
     return added.select(*feed.schema.columns)
 
 
@@ -137,9 +137,39 @@ def append_speed_feed(
     feed = FEEDS["historical_speeds"]
     records = checkpoint(read_feed(open_landing(spark, data_dir, folder), feed))
     sound = _of_sound_files(records).select("file_id", "record_no", *feed.schema.columns)
-    history = table_path(target or new_folder(spark), "speed_history")
-    sound.write.mode("append").parquet(history)
-    return spark.read.schema(sound.schema).parquet(history)
+    target = target or new_folder(spark)
+    append_tables(spark, target, {"speed_history": sound})
+    return spark.read.schema(sound.schema).parquet(table_path(target, "speed_history"))
+
+
+@dataclass(frozen=True)
+class _Tables:
+    """The tables of an import's target, each of which starts out as the data folder has it."""
+
+    spark: SparkSession
+    data_dir: str
+    target: str
+
+    def absent(self, table: str, incoming: DataFrame, order: Sequence[str]) -> DataFrame:
+        return checkpoint(absent_rows(incoming, self._stored(table), FEEDS[table].schema.key, order))
+
+    def insert(self, added: Mapping[str, DataFrame], refused: DataFrame) -> None:
+        additions = {}
+        for table, rows in added.items():
+            additions[table] = rows.select(*FEEDS[table].schema.columns)
+            if not has_table(self.spark, self.target, table):
+                additions[table] = self._stored(table).unionByName(additions[table])
+        writes = [
+            partial(append_tables, self.spark, self.target, additions),
+            partial(publish, self.spark, self.target, {"refused": refused}),
+        ]
+        concurrently(self.spark, operator.call, writes)
+
+    def _stored(self, table: str) -> DataFrame:
+        for folder in (self.target, self.data_dir):
+            if has_table(self.spark, folder, table):
+                return read_table(self.spark, folder, table)
+        return empty_table(self.spark, FEEDS[table].schema.ddl)
 
 
 def _read_all_feeds(spark: SparkSession, landing: Landing) -> dict[str, DataFrame]:
@@ -148,33 +178,10 @@ def _read_all_feeds(spark: SparkSession, landing: Landing) -> dict[str, DataFram
 
 
 def _of_sound_files(records: DataFrame) -> DataFrame:
-    refused = records.where(is_faulty()).select("file_id").distinct()
+    refused = sized(records.where(is_faulty()).select("file_id").distinct())
     return lookup(records.drop("faults"), refused, "file_id", spread_by="record_no", how="left_anti")
 
 
-def _stored(spark: SparkSession, data_dir: str, destination: Target, feed: Feed) -> DataFrame:
-    """The table as the last load left it, else as the data folder has it, else empty."""
-    release = destination.latest(holding=feed.table)
-    home = release.path if release else data_dir
-    if paths.exists(spark, table_path(home, feed.table)):
-        return read_table(spark, home, feed.table)
-    return empty_table(spark, feed.schema.ddl)
-
-
-def _publish(
-    destination: Target,
-    stored: Mapping[str, DataFrame],
-    added: Mapping[str, DataFrame],
-    records: Mapping[str, DataFrame],
-) -> None:
-    tables = {"refused": list_faults(records)}
-    for table, old_rows in stored.items():
-        new_rows = added[table].select(*old_rows.columns)
-        tables |= {table: old_rows.unionByName(new_rows), f"added/{table}": new_rows}
-    with destination.publish() as release:
-        release.write_all(tables)
-
-
 def _outcomes(
     files: DataFrame, verdicts: DataFrame, failed_drops: DataFrame, added: Mapping[str, DataFrame]
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayside.functions.times import instant, time_bucket, utc_day, utc_hour
-from wayside.operators.joins import lookup
+from wayside.operators.joins import lookup, sized
 from wayside.plans.traffic.links import hour_start
 from wayside.sources.scratch import checkpoint
 from wayside.sources.tables import read_tables
@@ -65,7 +65,7 @@ def speed_prediction(spark: SparkSession, data_dir: str, training_end: datetime
     overall = levels.agg(F.avg("level")).scalar()
 
     upcoming = readings.where(~is_training)
-    levelled = lookup(upcoming, _fill_levels(levels, roads), "segment_id", spread_by="timestamp", how="left")
+    levelled = lookup(upcoming, sized(_fill_levels(levels, roads)), "segment_id", spread_by="timestamp", how="left")
     level = F.coalesce("level", overall, "speed_limit_kph", F.lit(DEFAULT_SPEED_KPH))
     return levelled.select(
         "segment_id",
@@ -92,7 +92,7 @@ def _with_conditions(speeds: DataFrame, roads: DataFrame, weather: DataFrame, in
     readings = speeds.select("segment_id", "timestamp", "avg_speed_kph", hour_start(), slot.alias("slot"))
     for table, keys in (
         (roads.select("segment_id", "road_type", "speed_limit_kph"), ["segment_id"]),
-        (network_rain, ["hour_start"]),
+        (sized(network_rain), ["hour_start"]),
         (local_rain, ["segment_id", "hour_start"]),
         (disruptions, ["segment_id", "slot"]),
     ):

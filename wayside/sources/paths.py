@@ -40,6 +40,13 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Rename a file or folder. It is an error if the destination exists."""
+    file_system, new_location = _locate(spark, destination)
+    if file_system.exists(new_location) or not file_system.rename(_locate(spark, source)[1], new_location):
+        raise OSError(f"Cannot move {source} to {destination}")
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

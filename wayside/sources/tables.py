@@ -1,8 +1,12 @@
 """Tables of a data folder, where each is the Parquet file or folder `<name>.parquet`."""
 
+import uuid
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wayside.schemas import SCHEMAS, STORED_TABLES
+from wayside.session import concurrently
 from wayside.sources import paths
 
 
@@ -10,6 +14,10 @@ def table_path(data_dir: str, name: str) -> str:
     return paths.child(data_dir, f"{name}.parquet")
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return paths.exists(spark, table_path(data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table with its declared schema, which saves the job that would infer one."""
     return spark.read.schema(SCHEMAS[name].ddl).parquet(table_path(data_dir, name))
@@ -33,6 +41,24 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(paths.child(paths.escape_glob(data_dir), f"{{{name}.parquet}}"))
 
 
+def append_tables(spark: SparkSession, data_dir: str, additions: Mapping[str, DataFrame]) -> None:
+    """Add rows to several tables, creating those that are missing. Existing files are not touched.
+
+    Everything is written aside first and only then moved in, so a job that fails adds nothing. Spark's own
+    append mode would not do: it also commits the files that an earlier, crashed job left behind.
+    """
+    staging = paths.child(data_dir, "_staging", uuid.uuid4().hex)
+    concurrently(spark, lambda name: additions[name].write.parquet(table_path(staging, name)), additions)
+    for name in additions:
+        staged, table = table_path(staging, name), table_path(data_dir, name)
+        if not paths.exists(spark, table):
+            paths.move(spark, staged, table)
+            continue
+        for file_name in paths.list_names(spark, staged):
+            if file_name.endswith(".parquet"):
+                paths.move(spark, paths.child(staged, file_name), paths.child(table, file_name))
+
+
 def register_views(spark: SparkSession, data_dir: str) -> None:
     """Make the stored tables available to `spark.sql` under their names."""
     for name in STORED_TABLES:

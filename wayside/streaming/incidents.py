@@ -70,7 +70,7 @@ def read_events(files: DataFrame) -> DataFrame:
     """The members of every line of the `*.jsonl` files. What is missing or mistyped is null."""
     event_type = f"struct<{', '.join(f'{name}: variant' for name in EVENT_MEMBERS)}>"
     # Behind a generator, a line is parsed once. As a plain column, each later filter would parse it again.
-    event = F.inline(F.array(parse_json(F.col("line")).try_cast(event_type)))
+    event = F.inline(F.array(parse_json(F.col("line"), event_type)))
     return (
         files.where(F.col("file_name").endswith(".jsonl"))
         .select("file_id", F.posexplode(F.split("content", "\n")).alias("index", "line"))
