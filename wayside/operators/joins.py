@@ -30,7 +30,7 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
-        return rows.join(table, keys, how)
+        return rows.join(F.broadcast(table), keys, how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

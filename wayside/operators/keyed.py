@@ -1,10 +1,14 @@
 """Insert-if-absent: a stored row always wins, and among new rows with one key the first does."""
 
 from collections.abc import Sequence
+from datetime import UTC, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayside.operators.joins import sized
+from wayside.sources.scratch import checkpoint
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key. Repeats are reduced before the shuffle, so a hot key costs nothing."""
@@ -16,8 +20,25 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 def absent_rows(incoming: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The rows that an insert would add: the first of each incoming key that `stored` lacks.
 
-    Only the stored keys are read. They are first narrowed to the incoming ones, so a small delivery
-    filters a huge table where it lies instead of shuffling it.
+    Only stored keys within the range of the incoming ones are read, and those are first narrowed to the
+    incoming ones. A small delivery thus filters a huge table where it lies instead of shuffling it.
+    """
+    firsts = checkpoint(first_per_key(incoming, key, order))
+    wanted = sized(firsts.select(*key))
+    taken = within_range(stored.select(*key), wanted, key).join(wanted, list(key), "left_semi")
+    return firsts.join(taken, list(key), "left_anti").select(*incoming.columns)
+
+
+def within_range(
+    history: DataFrame, new: DataFrame, columns: Sequence[str], margin: timedelta | None = None
+) -> DataFrame:
+    """The rows of `history` between the least and greatest values of the `new` rows, plus any margin in time.
+
+    The bounds are fetched first. As constants they reach the scan, which then skips the files outside them.
     """
-    taken = stored.select(*key).join(incoming.select(*key).distinct(), list(key), "left_semi")
-    return first_per_key(incoming, key, order).join(taken, list(key), "left_anti").select(*incoming.columns)
+    bounds = new.agg(*(F.array(F.min(name), F.max(name)).alias(name) for name in columns))
+    for name, (low, high) in bounds.toArrow().to_pylist()[0].items():
+        if margin and low is not None:
+            low, high = low.astimezone(UTC) - margin, high.astimezone(UTC) + margin
+        history = history.where(F.col(name).between(low, high))
+    return history

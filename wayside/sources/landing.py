@@ -8,12 +8,12 @@ from collections.abc import Sequence
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayside.functions.text import csv_records
-from wayside.operators.joins import lookup
-from wayside.operators.running import running
+from wayside.operators.joins import lookup, sized
+from wayside.operators.running import id_block, running
 from wayside.sources import paths
 from wayside.sources.scratch import checkpoint
 from wayside.sources.tables import has_table, read_table
@@ -97,24 +97,13 @@ class LandingFolder:
         return self._listing
 
     def csv_records(self, file_name: str) -> DataFrame:
-        # A line break ends a record unless an odd number of quotes precedes it in the file.
         lines = self._lines(paths.escape_glob(file_name))
-        quotes = F.regexp_count("line", F.lit('"'))
-        quoted = checkpoint(_running_sum(lines.withColumn("quotes", quotes), ["file_id"], "quotes"))
-        opens_record = ((F.col("quotes") - quotes) % 2 == 0).cast("int")
-        numbered = _running_sum(quoted.withColumn("opened", opens_record), ["file_id"], "opened")
-        # An open quote at the end of a file spoils its record in any case; the first line shows that.
-        last_closed = quoted.groupBy("file_id").agg(
-            F.max(F.when(F.col("quotes") % 2 == 0, F.struct("split", "offset"))).alias("last_closed")
-        )
-        text = F.array_join(F.sort_array(F.collect_list(F.struct("split", "offset", "line")))["line"], "\n")
-        records = checkpoint(
-            lookup(numbered, last_closed, "file_id", spread_by="offset")
-            .where((opens_record == 1) | (F.struct("split", "offset") <= F.col("last_closed")))
-            .groupBy("file_id", "drop_id", (F.col("opened") - 1).alias("record_no"))
-            .agg(F.regexp_replace(text, r"\r\z", "").alias("record"))
-        )
-        headers = records.where(F.col("record_no") == 0).select("file_id", F.col("record").alias("header"))
+        if lines.where(_quotes() % 2 == 1).isEmpty():
+            records = lines.selectExpr("file_id", "drop_id", "line_no AS record_no", "line AS record")
+        else:
+            records = checkpoint(_multiline_records(lines))
+        records = records.withColumn("record", F.regexp_replace("record", r"\r\z", ""))
+        headers = sized(records.where("record_no = 0").selectExpr("file_id", "record AS header"))
         return lookup(records, headers, "file_id", spread_by="record_no")
 
     def keyword_lines(self, suffix: str, keywords: Sequence[str]) -> DataFrame:
@@ -129,18 +118,50 @@ class LandingFolder:
     def _listing(self) -> DataFrame:
         names = paths.list_names(self._spark, self._folder)
         rows = [(file_id, 0, name) for file_id, name in enumerate(names)]
-        return self._spark.createDataFrame(rows, "file_id bigint, drop_id bigint, file_name string")
+        return sized(self._spark.createDataFrame(rows, "file_id bigint, drop_id bigint, file_name string"))
 
     def _lines(self, name_pattern: str) -> DataFrame:
-        """The lines of the matching files. Within a file they are ordered by `split`, then `offset`."""
+        """The `line` and `line_no`, from 0, of the matching files. Numbering them takes no shuffle."""
         text = self._spark.read.text(paths.escape_glob(self._folder), lineSep="\n", pathGlobFilter=name_pattern)
-        lines = text.select(
-            _plain_name(F.col("_metadata.file_name")).alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("offset"),
-            F.col("value").alias("line"),
+        lines = checkpoint(
+            text.select(
+                _plain_name(F.col("_metadata.file_name")).alias("file_name"),
+                F.col("_metadata.file_block_start").alias("split"),
+                F.monotonically_increasing_id().alias("serial"),
+                F.col("value").alias("line"),
+            )
         )
-        return lookup(checkpoint(lines), self._listing, "file_name", spread_by="offset")
+        # Serials are consecutive within a split, so one correction per split turns them into line numbers.
+        lines_before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split")) - F.col("lines")
+        splits = (
+            lines.groupBy("file_name", "split")
+            .agg(F.count("*").alias("lines"), F.min("serial").alias("first_serial"))
+            .select("file_name", "split", (lines_before - F.col("first_serial")).alias("correction"))
+            .join(self._listing, "file_name")
+        )
+        numbered = lookup(lines, sized(splits), ["file_name", "split"], spread_by="serial")
+        return numbered.selectExpr(*FILE_COLUMNS, "serial + correction AS line_no", "line")
+
+
+def _multiline_records(lines: DataFrame) -> DataFrame:
+    """Join lines into records. A line break ends one unless an odd number of quotes precedes it in the file."""
+    quoted = checkpoint(_running_sum(lines.withColumn("quotes", _quotes()), ["file_id"], "quotes"))
+    opens_record = (F.col("quotes") - _quotes()) % 2 == 0
+    numbered = _running_sum(quoted.withColumn("opened", opens_record.cast("int")), ["file_id"], "opened")
+
+    # A quote that is never closed would swallow the rest of the file. Its first line shows the fault as well.
+    ends = quoted.groupBy("file_id").agg(F.expr("max(line_no) FILTER (WHERE quotes % 2 = 0) AS last_closed"))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
+    return (
+        lookup(numbered, sized(ends), "file_id", spread_by="line_no")
+        .where(opens_record | (F.col("line_no") <= F.col("last_closed")))
+        .groupBy("file_id", "drop_id", (F.col("opened") - 1).alias("record_no"))
+        .agg(F.array_join(in_order["line"], "\n").alias("record"))
+    )
+
+
+def _quotes() -> Column:
+    return F.regexp_count("line", F.lit('"'))
 
 
 def _line_pattern(keyword: str) -> str:
@@ -149,7 +170,7 @@ def _line_pattern(keyword: str) -> str:
 
 
 def _running_sum(lines: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    return running(lines, keys, [F.col("split")], ["offset"], {column: F.sum})
+    return running(lines, keys, [id_block("line_no")], ["line_no"], {column: F.sum})
 
 
 def _plain_name(uri_name: Column) -> Column:

@@ -137,16 +137,6 @@ class Batch:
         return self.release.write(table.name, written).where(F.col(BATCH_ID) == self.id).drop(BATCH_ID)
 
 
-def near_in_time(history: DataFrame, new: DataFrame, time: str, margin: timedelta = timedelta(0)) -> DataFrame:
-    """The rows of `history` within `margin` of the time range of the `new` rows.
-
-    The bounds are scalar subqueries, which Spark pushes into the scan so that older files are skipped.
-    """
-    earliest = new.agg(F.timestamp_micros(F.unix_micros(F.min(time)) - micros(margin))).scalar()
-    latest = new.agg(F.timestamp_micros(F.unix_micros(F.max(time)) + micros(margin))).scalar()
-    return history.where(F.col(time).between(earliest, latest))
-
-
 def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
 

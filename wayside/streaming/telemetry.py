@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from wayside.functions.labels import series_text
 from wayside.functions.times import epoch_seconds, time_bucket
 from wayside.operators import health, series
+from wayside.operators.keyed import within_range
 from wayside.plans.telemetry.metrics import COUNTERS, DATABASE_JOB
 from wayside.sources.payloads import read_polls, weather_samples
 from wayside.sources.tables import stream_table
-from wayside.streaming.sink import CATCH_UP, Batch, LiveTable, LiveTarget, StreamOptions, near_in_time
+from wayside.streaming.sink import CATCH_UP, Batch, LiveTable, LiveTarget, StreamOptions
 
 POLL_HEALTH = LiveTable(
     "poll_health",
@@ -77,7 +78,7 @@ def live_tuple_rate(
 
     def update_rates(points: DataFrame, batch: Batch) -> None:
         new = batch.write(TUPLE_COUNTS, points)
-        known = near_in_time(batch.earlier(TUPLE_COUNTS), new, "ts", 2 * series.RATE_WINDOW)
+        known = within_range(batch.earlier(TUPLE_COUNTS), new, ["ts"], margin=2 * series.RATE_WINDOW)
         rates = series.rate(new.unionByName(_in_slots_around(known, "ts", new, offsets=[-1, 0, 1])))
         changed = _in_slots_around(rates, "eval_ts", new, offsets=[0, 1])
         batch.write(TUPLE_RATES, changed.withColumnRenamed("value", "rate"))

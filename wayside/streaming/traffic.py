@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from wayside.functions.numbers import mean, ratio
 from wayside.operators.joins import union_all
+from wayside.operators.keyed import within_range
 from wayside.plans.traffic.links import hourly_conditions, hourly_speeds, with_municipality
 from wayside.sources.tables import read_table, stream_table
-from wayside.streaming.sink import CATCH_UP, Batch, LiveTable, LiveTarget, StreamOptions, near_in_time
+from wayside.streaming.sink import CATCH_UP, Batch, LiveTable, LiveTarget, StreamOptions
 
 TRAFFIC_WINDOW = "5 minutes"
 SPEED_TOTAL = "decimal(38,1)"
@@ -68,8 +69,8 @@ def live_weather_impact(
     def add_pairs(rows: DataFrame, batch: Batch) -> None:
         speeds = batch.write(SEGMENT_SPEEDS, hourly_speeds(rows.where("is_reading")))
         conditions = batch.write(SEGMENT_CONDITIONS, hourly_conditions(rows.where("NOT is_reading")))
-        known_speeds = near_in_time(batch.earlier(SEGMENT_SPEEDS), conditions, "hour_start")
-        known_conditions = near_in_time(batch.earlier(SEGMENT_CONDITIONS), speeds, "hour_start")
+        known_speeds = within_range(batch.earlier(SEGMENT_SPEEDS), conditions, ["hour_start"])
+        known_conditions = within_range(batch.earlier(SEGMENT_CONDITIONS), speeds, ["hour_start"])
         gained = _totals(_pairs(speeds, conditions.unionByName(known_conditions)), _pairs(known_speeds, conditions))
         so_far = batch.earlier(WEATHER_IMPACT).join(gained, list(WEATHER_IMPACT.key), "left_semi")
         batch.write(WEATHER_IMPACT, _totals(so_far, gained))
