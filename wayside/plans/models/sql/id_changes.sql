@@ -8,14 +8,14 @@ SELECT model_id, 'vertex' AS kind, vertex_id AS old_id, new_id, NULL AS v0, NULL
 FROM numbered
 WHERE vertex_id = survivor
 UNION ALL
-SELECT triangle.model_id,
+SELECT model_id,
        'triangle',
        triangle_id,
-       row_number() OVER (PARTITION BY triangle.model_id ORDER BY triangle_id) - 1,
-       p0.new_id,
-       p1.new_id,
-       p2.new_id
-FROM mesh_triangles AS triangle
-JOIN numbered AS p0 ON p0.model_id = triangle.model_id AND p0.vertex_id = v0
-JOIN numbered AS p1 ON p1.model_id = triangle.model_id AND p1.vertex_id = v1
-JOIN numbered AS p2 ON p2.model_id = triangle.model_id AND p2.vertex_id = v2
+       row_number() OVER (PARTITION BY model_id ORDER BY triangle_id) - 1,
+       max(new_id) FILTER (corner = 0),
+       max(new_id) FILTER (corner = 1),
+       max(new_id) FILTER (corner = 2)
+FROM ${triangle_corners}
+JOIN numbered USING (model_id, vertex_id)
+GROUP BY model_id, triangle_id
+HAVING count(*) = 3

@@ -1,9 +1,13 @@
 -- The triangles whose corners all exist, each with the cross product of its first two sides.
-SELECT triangle.*,
-       (p1.y - p0.y) * (p2.z - p0.z) - (p1.z - p0.z) * (p2.y - p0.y) AS cross_x,
-       (p1.z - p0.z) * (p2.x - p0.x) - (p1.x - p0.x) * (p2.z - p0.z) AS cross_y,
-       (p1.x - p0.x) * (p2.y - p0.y) - (p1.y - p0.y) * (p2.x - p0.x) AS cross_z
-FROM mesh_triangles AS triangle
-JOIN mesh_vertices AS p0 ON p0.model_id = triangle.model_id AND p0.vertex_id = v0
-JOIN mesh_vertices AS p1 ON p1.model_id = triangle.model_id AND p1.vertex_id = v1
-JOIN mesh_vertices AS p2 ON p2.model_id = triangle.model_id AND p2.vertex_id = v2
+WITH located AS (
+    SELECT model_id, triangle_id, v0, v1, v2, list({x: x, y: y, z: z} ORDER BY corner) AS p
+    FROM ${triangle_corners}
+    JOIN mesh_vertices USING (model_id, vertex_id)
+    GROUP BY ALL
+    HAVING count(*) = 3
+)
+SELECT * EXCLUDE (p),
+       (p[2].y - p[1].y) * (p[3].z - p[1].z) - (p[2].z - p[1].z) * (p[3].y - p[1].y) AS cross_x,
+       (p[2].z - p[1].z) * (p[3].x - p[1].x) - (p[2].x - p[1].x) * (p[3].z - p[1].z) AS cross_y,
+       (p[2].x - p[1].x) * (p[3].y - p[1].y) - (p[2].y - p[1].y) * (p[3].x - p[1].x) AS cross_z
+FROM located

@@ -9,7 +9,7 @@ WITH strong AS (
 ),
 strong_corners AS (
     SELECT *
-    FROM (SELECT model_id, triangle_id, unnest([v0, v1, v2]) AS vertex_id FROM mesh_triangles)
+    FROM ${triangle_corners}
     JOIN strong USING (model_id, vertex_id)
     QUALIFY count(*) OVER (PARTITION BY model_id, triangle_id) = 3
 ),
