@@ -20,6 +20,14 @@ def test_tables_become_visible_together_or_not_at_all(spark, target):
     assert (published.read("a").count(), published.read("b").count()) == (3, 1)
 
 
+def test_releases_count_up(spark, target):
+    published = Target(spark, target)
+    for expected in range(20):
+        assert published.last_number() == expected
+        with published.publish():
+            pass
+
+
 def test_publishing_leaves_other_files_alone(spark, target):
     bystander = Path(target, "notes.txt")
     bystander.parent.mkdir()

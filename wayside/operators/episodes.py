@@ -5,9 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayside.functions.times import micros, time_bucket
-
-BLOCK_LENGTH = timedelta(hours=3)
+from wayside.functions.times import HOUR, micros, time_bucket
 
 
 def episodes(
@@ -16,7 +14,7 @@ def episodes(
     """Every longest run of a key's rows that meet `condition`, each within `max_gap` of the one before.
 
     Gives the key, `started`, `ended`, `length` in rows and the `least` value of `measure`. Times must be
-    unique per key. Runs are first found inside blocks of a few hours, so that a busy key is spread over
+    unique per key. Runs are first found inside blocks of an hour, so that a busy key is spread over
     many tasks. Only the first and last run of a block can go on across its border, and only those meet
     their key's other blocks to be stitched together.
     """
@@ -28,7 +26,7 @@ def episodes(
     goes_on = F.lag("_meets").over(in_block) & follows(time, F.lag(time).over(in_block))
     pieces = (
         rows.select(key, time, measure, condition.alias("_meets"))
-        .withColumn("_block", time_bucket(time, max(BLOCK_LENGTH, max_gap)))
+        .withColumn("_block", time_bucket(time, max(HOUR, max_gap)))
         .withColumns(
             {
                 "_goes_on": goes_on,

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayside.functions.times import HOUR, epoch_seconds, time_bucket
+from wayside.operators.joins import union_all
 from wayside.operators.running import running
 from wayside.sources.payloads import METRIC_PREFIX
 from wayside.sources.scratch import checkpoint
@@ -29,13 +30,21 @@ def health_history(polls: DataFrame) -> DataFrame:
     return so_far.select("target", "ts", *_health("ts"))
 
 
-def current_health(polls: DataFrame) -> DataFrame:
-    """Each endpoint's health after its `last_poll`, given polls without repeats. This works on streams too."""
+def updated_health(earlier: DataFrame, polls: DataFrame, new_errors: DataFrame) -> DataFrame:
+    """The health after its `last_poll` of each endpoint in `polls`, given an `earlier` result of this function.
+
+    Polls may repeat, since that changes no maximum. `new_errors` has the failed ones that are not counted yet.
+    """
+    parts = [
+        earlier.join(polls.select("target").distinct(), "target", "left_semi"),
+        polls.select("target", F.col("ts").alias("last_poll"), *_marks()).withColumn("errors_total", F.lit(0)),
+        new_errors.select("target", F.lit(1).alias("errors_total")),
+    ]
     return (
-        polls.select("target", "ts", *_marks())
+        union_all(parts)
         .groupBy("target")
-        .agg(F.max("ts").alias("last_poll"), *(fold(name).alias(name) for name, fold in FOLDS.items()))
-        .select("target", "last_poll", *_health("last_poll"))
+        .agg(F.max("last_poll").alias("last_poll"), *(fold(name).alias(name) for name, fold in FOLDS.items()))
+        .select("target", "last_poll", *_health("last_poll"), "last_response")
     )
 
 

@@ -7,7 +7,7 @@ from wayside.functions.vectors import AXES, Vector
 from wayside.geometry import points
 from wayside.geometry.hulls import convex_hulls
 from wayside.geometry.mesh import CORNERS, Mesh, face_area, face_normal, renumber, with_normals
-from wayside.geometry.neighbours import Search
+from wayside.geometry.neighbours import NEIGHBOURS, Search
 from wayside.geometry.normals import NORMAL, estimate_normals, oriented_normals
 from wayside.geometry.reconstruction import reconstruct
 from wayside.geometry.repair import drop_unused_vertices
@@ -18,7 +18,6 @@ from wayside.sources.scratch import checkpoint
 from wayside.sources.tables import read_table
 
 SAMPLE_SIZE = 10_000
-NEIGHBOURS = 30
 NORMAL_RADIUS = 0.1
 SURFACE_DEPTH = 7
 
@@ -58,7 +57,7 @@ def surface_reconstruction(
     vertex and triangle.
     """
     cloud = _points(spark, data_dir)
-    surface = reconstruct(checkpoint(oriented_normals(cloud, Search(NEIGHBOURS))), depth)
+    surface = reconstruct(checkpoint(oriented_normals(cloud, Search())), depth)
     mesh = drop_unused_vertices(Mesh(checkpoint(points.crop(surface.vertices, points.boxes(cloud))), surface.triangles))
     left_over = checkpoint(points.with_model(cloud, mesh.triangles.select("model_id").distinct(), "left_anti"))
     if not left_over.isEmpty():

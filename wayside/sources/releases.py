@@ -5,13 +5,14 @@ one marker file. Readers only follow markers. A job that stops halfway therefore
 rerun replaces the earlier result in one step, and nothing is ever overwritten or deleted:
 
     <target>/00000001-3f2a9c1e/roads.parquet
-    <target>/_published/00000001-3f2a9c1e
+    <target>/_published/00000001/3f2a9c1e
 
 A release has the layout of a data folder, so it can be the input of the next job. A target takes one
 writer at a time.
 """
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayside.session import concurrently
 from wayside.sources import paths, scratch
-from wayside.sources.tables import table_path
+from wayside.sources.tables import has_table, table_path
 
 MARKER_FOLDER = "_published"
 
@@ -33,7 +34,7 @@ class Release:
     path: str
 
     def has(self, name: str) -> bool:
-        return paths.exists(self.spark, table_path(self.path, name))
+        return has_table(self.spark, self.path, name)
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(table_path(self.path, name))
@@ -57,14 +58,21 @@ class Target:
         self.spark = spark
         self.path = str(path or scratch.new_folder(spark))
 
-    def releases(self) -> dict[int, Release]:
-        """The published releases by their number, oldest first."""
-        names = paths.list_names(self.spark, paths.child(self.path, MARKER_FOLDER))
-        return {int(name.partition("-")[0]): Release(self.spark, paths.child(self.path, name)) for name in names}
+    def release(self, number: int) -> Release | None:
+        """The published release with this number."""
+        attempts = paths.list_names(self.spark, self._marker_folder(number))
+        return self._attempt(number, attempts[0]) if attempts else None
+
+    def last_number(self) -> int:
+        """The number of the newest release. They count up from 1, so a binary search finds it without a listing."""
+        beyond = 1
+        while self.release(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=lambda number: self.release(number) is None)
 
     def latest(self, holding: str | None = None) -> Release | None:
         """The newest published release, or the newest that holds the named table."""
-        newest_first = reversed(self.releases().values())
+        newest_first = map(self.release, range(self.last_number(), 0, -1))
         return next((release for release in newest_first if holding is None or release.has(holding)), None)
 
     def read(self, name: str) -> DataFrame:
@@ -77,11 +85,15 @@ class Target:
     @contextmanager
     def publish(self, number: int | None = None) -> Iterator[Release]:
         """A new release, by default the next one. It is published when the block ends without an error."""
-        if number is None:
-            number = max(self.releases(), default=0) + 1
-        name = f"{number:08d}-{uuid.uuid4().hex[:8]}"
-        yield Release(self.spark, paths.child(self.path, name))
-        paths.create_marker(self.spark, paths.child(self.path, MARKER_FOLDER, name))
+        number, attempt = self.last_number() + 1 if number is None else number, uuid.uuid4().hex[:8]
+        yield self._attempt(number, attempt)
+        paths.create_marker(self.spark, paths.child(self._marker_folder(number), attempt))
+
+    def _marker_folder(self, number: int) -> str:
+        return paths.child(self.path, MARKER_FOLDER, f"{number:08d}")
+
+    def _attempt(self, number: int, attempt: str) -> Release:
+        return Release(self.spark, paths.child(self.path, f"{number:08d}-{attempt}"))
 
 
 def publish(spark: SparkSession, target: str | None, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -33,8 +33,8 @@ class StreamOptions:
         follow: Whether to keep running until stopped, instead of catching up with the input and returning.
         every: The time from one batch to the next while following.
         files_per_batch: The most input files that one batch takes; the rest wait for the next.
-        max_delay: If given, jobs whose state grows with time may forget it after this long, and then ignore
-            rows that come later still. By default every row counts, however late.
+        max_delay: If given, windows are forgotten this long after their end, and rows that come later
+            still are ignored. By default every row counts, however late.
     """
 
     follow: bool = False
@@ -69,7 +69,7 @@ class LiveTarget:
 
     def seed(self, table: LiveTable, rows: DataFrame) -> None:
         """Start a table with existing rows, unless an earlier run has started it."""
-        if not self._target.releases():
+        if self._target.release(_release_number(SEED_BATCH)) is None:
             with self._target.publish(_release_number(SEED_BATCH)) as release:
                 release.write(table.name, _stamped(rows, SEED_BATCH))
 
@@ -104,11 +104,10 @@ class LiveTarget:
 
     def read_stamped(self, table: LiveTable, batches: range | None = None) -> DataFrame:
         """Like `read`, with the `batch_id` that wrote each row."""
-        releases = self._target.releases()
         if batches is None:
-            batches = range(SEED_BATCH, max(releases, default=0))
-        numbers = (_release_number(batch_id) for batch_id in _covering(batches))
-        folders = [table_path(releases[number].path, table.name) for number in numbers if number in releases]
+            batches = range(SEED_BATCH, self._target.last_number())
+        releases = (self._target.release(_release_number(batch_id)) for batch_id in _covering(batches))
+        folders = [table_path(release.path, table.name) for release in releases if release]
         schema = f"{table.columns}, {BATCH_ID} bigint"
         if not folders:
             return empty_table(self._spark, schema)

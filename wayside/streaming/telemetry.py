@@ -3,26 +3,32 @@
 No result depends on the order of arrival or on how the input is split into batches.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayside.functions.labels import series_text
-from wayside.functions.times import epoch_seconds, time_bucket
-from wayside.operators import health, series
+from wayside.functions.times import time_bucket
+from wayside.operators import series
+from wayside.operators.health import health_gauges, updated_health
+from wayside.operators.joins import on_all_cores, union_all
 from wayside.operators.keyed import within_range
 from wayside.plans.telemetry.metrics import COUNTERS, DATABASE_JOB
 from wayside.sources.payloads import read_polls, weather_samples
+from wayside.sources.scratch import checkpoint
 from wayside.sources.tables import stream_table
 from wayside.streaming.sink import CATCH_UP, Batch, LiveTable, LiveTarget, StreamOptions
 
+POLL_ERRORS = LiveTable("poll_errors", "target string, ts timestamp")
 POLL_HEALTH = LiveTable(
     "poll_health",
-    "target string, last_poll timestamp, api_up int, http_status int, request_duration_s double, "
-    "errors_total bigint, last_success timestamp",
+    "target string, last_poll timestamp, api_up int, http_status int, request_duration_s double, errors_total bigint, "
+    "last_success timestamp, last_response struct<ts: timestamp, http_status: int, duration_s: double>",
     key=("target",),
 )
 POLL_GAUGES = LiveTable(
-    "poll_gauges", "target string, metric string, series string, value double", key=("target", "metric", "series")
+    "poll_gauges",
+    "target string, metric string, series string, ts timestamp, value double",
+    key=("target", "metric", "series"),
 )
 LATEST_GAUGES = LiveTable(
     "latest_gauges", "metric string, series string, ts timestamp, value double", key=("metric", "series")
@@ -30,15 +36,22 @@ LATEST_GAUGES = LiveTable(
 TUPLE_COUNTS = LiveTable("tuple_counts", "series string, ts timestamp, value double")
 TUPLE_RATES = LiveTable("tuple_rates", "series string, eval_ts timestamp, rate double", key=("series", "eval_ts"))
 
-BEFORE_ALL_TIME = -(2**63)
-
 
 def live_poll_health(
     spark: SparkSession, data_dir: str, target: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
-    """Keep the current health of every polled endpoint."""
-    current = health.current_health(_poll_stream(spark, data_dir, options))
-    return LiveTarget(spark, target).maintain(POLL_HEALTH, current, options)
+    """Keep the current health of every polled endpoint.
+
+    Only the error count is sensitive to a repeated poll. Failed polls are therefore noted in a table, which
+    recognises a repeat however late it comes, and no streaming state has to remember every poll.
+    """
+
+    def update_health(logged: DataFrame, batch: Batch) -> None:
+        _track_health(checkpoint(read_polls(on_all_cores(logged)).drop("stats", "seasons", "winds")), batch)
+
+    live = LiveTarget(spark, target)
+    live.run(stream_table(spark, data_dir, "api_polls", options.files_per_batch), update_health, options)
+    return live.read(POLL_HEALTH).drop("last_response")
 
 
 def live_poll_gauges(
@@ -48,14 +61,27 @@ def live_poll_gauges(
 
     A weather gauge never expires: it keeps its value when later polls fail or leave it out.
     """
-    value = F.when(F.col("metric") == health.ERRORS_METRIC, F.sum("value")).otherwise(F.max_by("value", "as_of"))
-    gauges = (
-        _poll_stream(spark, data_dir, options)
-        .select("target", F.inline(_gauge_updates()))
-        .groupBy(*POLL_GAUGES.key)
-        .agg(value.alias("value"))
-    )
-    return LiveTarget(spark, target).maintain(POLL_GAUGES, gauges, options)
+
+    def update_gauges(logged: DataFrame, batch: Batch) -> None:
+        polls = checkpoint(read_polls(on_all_cores(logged)))
+        reported = (
+            polls.select("target", "ts", F.inline(weather_samples()))
+            .groupBy("target", "metric", F.map_entries("labels").alias("labels"))
+            .agg(F.max("ts").alias("ts"), F.max_by("value", "ts").alias("value"))
+            .select("target", "metric", series_text(F.map_from_entries("labels")).alias("series"), "ts", "value")
+        )
+        known = batch.earlier(POLL_GAUGES).selectExpr(*POLL_GAUGES.key, "ts AS known_ts")
+        newer = reported.join(known, list(POLL_GAUGES.key), "left").where("known_ts IS NULL OR known_ts < ts")
+        health = (
+            _track_health(polls, batch)
+            .select("target", F.col("last_poll").alias("ts"), F.explode(health_gauges()).alias("metric", "value"))
+            .withColumn("series", F.lit(""))
+        )
+        batch.write(POLL_GAUGES, union_all([newer.drop("known_ts"), health]))
+
+    live = LiveTarget(spark, target)
+    live.run(stream_table(spark, data_dir, "api_polls", options.files_per_batch), update_gauges, options)
+    return live.read(POLL_GAUGES).drop("ts")
 
 
 def live_latest_gauges(
@@ -90,37 +116,12 @@ def live_tuple_rate(
     return live.read(TUPLE_RATES)
 
 
-def _poll_stream(spark: SparkSession, data_dir: str, options: StreamOptions) -> DataFrame:
-    polls = stream_table(spark, data_dir, "api_polls", options.files_per_batch)
-    return read_polls(options.watermarked(polls, "ts").dropDuplicates(["target", "ts"]))
-
-
-def _gauge_updates() -> Column:
-    """What a poll says about each gauge, and `as_of` when.
-
-    Where a poll says nothing about a health gauge, it offers a 0 that any real value outranks.
-    """
-    now, outcome = F.unix_micros("ts"), F.col("outcome")
-
-    def update(metric: Column, labels: Column, value: Column, as_of: Column) -> Column:
-        return F.struct(metric.alias("metric"), labels.alias("series"), value.alias("value"), as_of.alias("as_of"))
-
-    def health_update(metric: str, value: Column, is_stated: Column) -> Column:
-        stated = F.when(is_stated, value.cast("double")).otherwise(0.0)
-        return update(F.lit(metric), F.lit(""), stated, F.when(is_stated, now).otherwise(BEFORE_ALL_TIME))
-
-    always, answered = F.lit(True), F.isnotnull("http_status")
-    own_health = F.array(
-        health_update(health.UP_METRIC, outcome == "good", always),
-        health_update(health.STATUS_METRIC, F.col("http_status"), answered),
-        health_update(health.DURATION_METRIC, F.col("duration_s"), answered),
-        health_update(health.ERRORS_METRIC, outcome == "error", always),
-        health_update(health.LAST_FETCH_METRIC, epoch_seconds("ts"), outcome == "good"),
-    )
-    weather = F.transform(
-        weather_samples(), lambda sample: update(sample["metric"], series_text(sample["labels"]), sample["value"], now)
-    )
-    return F.concat(own_health, F.coalesce(weather, F.array()))
+def _track_health(polls: DataFrame, batch: Batch) -> DataFrame:
+    """Note a batch's new errors, then write and return the health of its endpoints."""
+    errors = polls.where(F.col("outcome") == "error").select("target", "ts")
+    counted = within_range(batch.earlier(POLL_ERRORS), errors, ["ts"])
+    new_errors = batch.write(POLL_ERRORS, errors.distinct().join(counted, ["target", "ts"], "left_anti"))
+    return batch.write(POLL_HEALTH, updated_health(batch.earlier(POLL_HEALTH), polls, new_errors))
 
 
 def _in_slots_around(rows: DataFrame, time: str, new: DataFrame, offsets: list[int]) -> DataFrame:
