@@ -19,6 +19,14 @@ from wayside.streaming.sink import StreamOptions
 
 TIME_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
+OPTION_HELP = {
+    "target": "where to write tables; by default a new folder under spark.checkpoint.dir",
+    "folder": "read the files of this folder instead of the landing table",
+    "follow": "keep running until stopped, instead of catching up and returning",
+    "files_per_batch": "the most input files that one batch takes",
+    "max_delay": "where a job keeps time windows, ignore rows that are later than this, such as 2h",
+}
+
 # Standard quoting, and text exactly as it is. The other formats ignore these.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -79,11 +87,10 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
         flag, kind = f"--{name.replace('_', '-')}", _plain_type(parameter.annotation)
         if kind is StreamOptions:
             _add_options(command, kind)
-        elif kind is bool:
-            command.add_argument(flag, action="store_true", default=argparse.SUPPRESS)
-        else:
-            default = None if parameter.default is None else f"default: {parameter.default}"
-            command.add_argument(flag, type=READERS.get(kind, kind), default=argparse.SUPPRESS, help=default)
+            continue
+        reading = {"action": "store_true"} if kind is bool else {"type": READERS.get(kind, kind)}
+        default = None if parameter.default is None else f"default: {parameter.default}"
+        command.add_argument(flag, **reading, default=argparse.SUPPRESS, help=OPTION_HELP.get(name, default))
 
 
 def _plain_type(annotation) -> type:

@@ -51,7 +51,7 @@ def load_all_feeds(
 
     def additions(table: str) -> DataFrame:
         sound = lookup(records[table].drop("faults"), failed_drops, "drop_id", spread_by="record_no", how="left_anti")
-        return tables.absent(table, sound, order=["drop_id", "record_no"])
+        return tables.absent(table, sound, order=["drop_id", "file_id", "record_no"])
 
     added = dict(zip(FEEDS, concurrently(spark, additions, FEEDS)))
     tables.insert(added, refused=list_faults(records))
@@ -214,4 +214,5 @@ def _outcomes(
             "added",
         )
         .fillna(0, ["records", "added"])
+        .sortWithinPartitions("drop_id", "step")
     )
