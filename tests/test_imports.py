@@ -70,6 +70,18 @@ def test_roads_are_read_by_header(spark, odd_data):
     }
 
 
+def test_a_byte_order_mark_is_ignored(spark, data_folder, tmp_path):
+    files = [{"file_id": 1, "drop_id": 1, "file_name": "roads.csv", "content": '\ufeff"segment"\nN1\n'}]
+    for data in (data_folder(landing_files=files), write_folder(tmp_path / "drop", files)):
+        assert tuples(imports.load_roads(spark, data).select("segment_id")) == [("N1",)]
+
+
+def test_times_at_the_ends_of_the_calendar_are_loaded(spark, data_folder):
+    content = "h\nS,0001-01-01T00:00:00+02:00,,,,,\nS,9999-12-31T23:59:59-02:00,,,,,\n"
+    files = [{"file_id": 1, "drop_id": 1, "file_name": "historical_speeds.csv", "content": content}]
+    assert imports.load_historical_speeds(spark, data_folder(landing_files=files)).count() == 2
+
+
 def test_routes_become_lists(spark, odd_data):
     routes = tuples(imports.load_assignments(spark, odd_data).orderBy("assignment_id").select("route_segments"))
     expected = [["a", "b c", "a"], ["a;b"], [], [], ["a", None, "1", "true"], [], ["[a"], ["a", "b"]]

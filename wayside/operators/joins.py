@@ -55,9 +55,9 @@ def spread(rows: DataFrame, *keys: Column | str, at_least: int = 1) -> DataFrame
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that has fewer splits than there are cores. A larger one is left where it is."""
+    """Deal out a scan of fewer files than there are cores, since a file may be a single row group."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if len(scan.inputFiles()) < cores else scan
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -1,11 +1,12 @@
 """Insert-if-absent: a stored row always wins, and among new rows with one key the first does."""
 
 from collections.abc import Sequence
-from datetime import UTC, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayside.functions.times import micros
 from wayside.operators.joins import sized
 from wayside.sources.scratch import checkpoint
 
@@ -30,15 +31,18 @@ def absent_rows(incoming: DataFrame, stored: DataFrame, key: Sequence[str], orde
 
 
 def within_range(
-    history: DataFrame, new: DataFrame, columns: Sequence[str], margin: timedelta | None = None
+    history: DataFrame, new: DataFrame, columns: Sequence[str], margin: timedelta = timedelta(0)
 ) -> DataFrame:
-    """The rows of `history` between the least and greatest values of the `new` rows, plus any margin in time.
+    """The rows of `history` between the least and greatest values of the `new` rows, with a margin on times.
 
     The bounds are fetched first. As constants they reach the scan, which then skips the files outside them.
     """
-    bounds = new.agg(*(F.array(F.min(name), F.max(name)).alias(name) for name in columns))
-    for name, (low, high) in bounds.toArrow().to_pylist()[0].items():
-        if margin and low is not None:
-            low, high = low.astimezone(UTC) - margin, high.astimezone(UTC) + margin
+    # Times are fetched as numbers, since Python's datetime covers fewer years than Spark's timestamp.
+    times = {name for name, sql_type in new.dtypes if sql_type == "timestamp"}
+    values = [F.unix_micros(name) if name in times else F.col(name) for name in columns]
+    bounds = new.agg(*(F.array(F.min(value), F.max(value)) for value in values)).first()
+    for name, (low, high) in zip(columns, bounds):
+        if name in times and low is not None:
+            low, high = (F.timestamp_micros(F.lit(end)) for end in (low - micros(margin), high + micros(margin)))
         history = history.where(F.col(name).between(low, high))
     return history

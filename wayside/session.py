@@ -23,6 +23,13 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The tables compress to a few bytes per row, so Spark's least task sizes of 4 MB for a scan and 1 MB after a
+# shuffle can leave millions of rows to one core. Inputs that fill the cluster anyway are not affected.
+LEAST_TASK_SIZES = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
+
 MAX_CONCURRENT_ACTIONS = 8
 
 T = TypeVar("T")
@@ -37,6 +44,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+def allow_small_tasks(spark: SparkSession) -> None:
+    """Apply those `LEAST_TASK_SIZES` that the session has not set itself."""
+    for name, size in LEAST_TASK_SIZES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, size)
+
+
 def concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run one independent Spark action per item side by side, so that small ones share the cluster.
 

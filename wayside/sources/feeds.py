@@ -128,7 +128,7 @@ def _by_header(records: DataFrame, feed: Feed) -> DataFrame:
     """Put each record's fields into the table's order, with null for the columns that its file lacks."""
     columns = list(feed.schema.columns)
     meanings = {header: name for name in columns for header in (name, *feed.aliases.get(name, ()))}
-    names = F.transform(csv_fields(F.col("header")), lambda header: translate(csv_unquote(header), meanings))
+    names = F.transform(csv_fields(F.col("header")), lambda title: translate(csv_unquote(title), meanings))
     known = F.array_compact("names")
     well_shaped = (F.array_size("fields") == F.array_size("names")) & (known == F.array_distinct(known))
     arranged = F.transform(F.lit(columns), lambda name: F.get("fields", _index_of(F.col("names"), name)))

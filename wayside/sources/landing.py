@@ -23,6 +23,9 @@ FILE_COLUMNS = ["file_id", "drop_id", "file_name"]
 # Consecutive records travel together in chunks of 2^10, so a large file is parsed by many tasks.
 CHUNK_BITS = 10
 
+# Spreadsheets put this before their CSV exports. Spark's text reader drops it from real files.
+BYTE_ORDER_MARK = "\ufeff"
+
 
 class Landing(Protocol):
     """A place where files were delivered. Later files and drops have higher ids."""
@@ -55,7 +58,7 @@ class LandingTable:
     """Files that are rows of a table, each with its whole text in `content`."""
 
     def __init__(self, rows: DataFrame):
-        self._rows = rows
+        self._rows = rows.withColumn("content", F.ltrim("content", F.lit(BYTE_ORDER_MARK)))
 
     def files(self) -> DataFrame:
         return self._rows.select(*FILE_COLUMNS)

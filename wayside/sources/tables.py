@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from wayside.schemas import SCHEMAS, STORED_TABLES
-from wayside.session import concurrently
+from wayside.session import allow_small_tasks, concurrently
 from wayside.sources import paths
 
 
@@ -20,6 +20,7 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table with its declared schema, which saves the job that would infer one."""
+    allow_small_tasks(spark)
     return spark.read.schema(SCHEMAS[name].ddl).parquet(table_path(data_dir, name))
 
 
@@ -34,6 +35,7 @@ def empty_table(spark: SparkSession, columns: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table as a stream: the files it has now, oldest first, then any that are added."""
+    allow_small_tasks(spark)
     reader = spark.readStream.schema(SCHEMAS[name].ddl)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
