@@ -1,4 +1,4 @@
-"""Judging and replaying polls one at a time."""
+"""Parsing and replaying polls one at a time."""
 
 import json
 from dataclasses import dataclass, field
@@ -7,7 +7,7 @@ from wayside.sources.payloads import METRIC_PREFIX, SEASON_METRIC, SENSOR_METRIC
 
 
 @dataclass
-class Verdict:
+class Parsed:
     outcome: str
     stats: list[tuple] = field(default_factory=list)
     seasons: list[tuple] = field(default_factory=list)
@@ -24,31 +24,31 @@ def number(value) -> float | None:
     return None if value is None else float(expect(value, int, float, str))
 
 
-def judge(poll: dict) -> Verdict:
+def parse(poll: dict) -> Parsed:
     try:
         if poll["http_status"] != 200:
-            return Verdict("error")
+            return Parsed("error")
         body = expect(json.loads(expect(poll["body"], str)), dict)
         if body.get("sol_keys") in (None, []):
-            return Verdict("idle")
-        spelled, verdict = json.loads(poll["body"], parse_float=str, parse_int=str), Verdict("good")
+            return Parsed("idle")
+        spelled, parsed = json.loads(poll["body"], parse_float=str, parse_int=str), Parsed("good")
         for sol in {expect(sol, str) for sol in expect(body["sol_keys"], list)}:
-            add_block(verdict, sol, expect(spelled.get(sol, {}), dict))
-        return verdict
+            add_block(parsed, sol, expect(spelled.get(sol, {}), dict))
+        return parsed
     except ValueError:
-        return Verdict("error")
+        return Parsed("error")
 
 
-def add_block(verdict: Verdict, sol: str, block: dict) -> None:
+def add_block(parsed: Parsed, sol: str, block: dict) -> None:
     sensors = {metric: block[name] for name, metric in SENSOR_METRICS.items() if isinstance(block.get(name), dict)}
     readings = [(metric, sol, stat, number(sensor.get(stat))) for metric, sensor in sensors.items() for stat in STATS]
-    verdict.stats += [reading for reading in readings if None not in reading]
-    verdict.seasons.append((sol, *(block.get(name) or "unknown" for name in ("Season", "Northern_season")), 1.0))
+    parsed.stats += [reading for reading in readings if None not in reading]
+    parsed.seasons.append((sol, *(block.get(name) or "unknown" for name in ("Season", "Northern_season")), 1.0))
 
     histogram = expect(block.get("WD"), dict, type(None)) or {}
     buckets = [expect(histogram[name], dict) for name in histogram if name != "most_common"]
     counts = [(one.get("compass_point"), one.get("compass_degrees"), number(one.get("ct"))) for one in buckets]
-    verdict.winds += {count[:2]: (sol, *count) for count in counts if None not in count}.values()
+    parsed.winds += {count[:2]: (sol, *count) for count in counts if None not in count}.values()
 
 
 def in_order(polls: list[dict]) -> list[dict]:
@@ -57,14 +57,14 @@ def in_order(polls: list[dict]) -> list[dict]:
 
 
 def readings(polls: list[dict], kind: str) -> list[tuple]:
-    return [(poll["target"], poll["ts"], *row) for poll in in_order(polls) for row in getattr(judge(poll), kind)]
+    return [(poll["target"], poll["ts"], *row) for poll in in_order(polls) for row in getattr(parse(poll), kind)]
 
 
 def health_history(polls: list[dict]) -> list[tuple]:
-    judged = [{**poll, "outcome": judge(poll).outcome} for poll in in_order(polls)]
+    classified = [{**poll, "outcome": parse(poll).outcome} for poll in in_order(polls)]
     rows = []
-    for poll in judged:
-        past = [other for other in judged if other["target"] == poll["target"] and other["ts"] <= poll["ts"]]
+    for poll in classified:
+        past = [other for other in classified if other["target"] == poll["target"] and other["ts"] <= poll["ts"]]
         responses = [(other["http_status"], other["duration_s"]) for other in past if other["http_status"] is not None]
         rows.append(
             (

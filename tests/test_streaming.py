@@ -58,7 +58,7 @@ def test_feed_survives_a_stop_within_a_batch(spark, data_folder, target, monkeyp
     data = data_folder(roads=tables["roads"], incidents=tables["incidents"], landing_files=files[:1])
     with caplog.at_level(logging.INFO, incidents.log.name):
         assert incidents.live_incident_feed(spark, data, target).count() == 1
-    assert "Batch 0: 3 incidents received, 1 added" in caplog.messages
+    assert "Incidents added by batch 0: 1" in caplog.messages
 
     create_marker = paths.create_marker
 

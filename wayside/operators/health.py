@@ -1,4 +1,4 @@
-"""The health of polled endpoints, from the polls that `read_polls` has judged.
+"""The health of polled endpoints, from the polls that `read_polls` has checked.
 
 Health is a sum and three maxima over an endpoint's polls. The same marks therefore serve a running
 total for the history and an aggregation for the current state, in any order of arrival.

@@ -66,7 +66,7 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Spark's own verdict: whether the table's size is within `spark.sql.autoBroadcastJoinThreshold`."""
+    """Spark's own check of whether the table's size is within `spark.sql.autoBroadcastJoinThreshold`."""
     session = table.sparkSession._jsparkSession.sessionState()
     plan = table._jdf.queryExecution().optimizedPlan()
     return session.planner().JoinSelection().canBroadcastBySize(plan, session.conf())

@@ -42,12 +42,12 @@ def load_all_feeds(
     paths.require_folder(spark, data_dir)
     landing, tables = open_landing(spark, data_dir, folder), _Tables(spark, data_dir, target or new_folder(spark))
     records = _read_all_feeds(spark, landing)
-    verdicts = checkpoint(
+    per_file = checkpoint(
         union_all(rows.select("drop_id", "file_id", is_faulty().alias("faulty")) for rows in records.values())
         .groupBy("drop_id", "file_id")
         .agg(F.count("*").alias("records"), F.max("faulty").alias("faulty"))
     )
-    failed_drops = sized(verdicts.where("faulty").select("drop_id").distinct())
+    failed_drops = sized(per_file.where("faulty").select("drop_id").distinct())
 
     def additions(table: str) -> DataFrame:
         sound = lookup(records[table].drop("faults"), failed_drops, "drop_id", spread_by="record_no", how="left_anti")
@@ -55,7 +55,7 @@ def load_all_feeds(
 
     added = dict(zip(FEEDS, concurrently(spark, additions, FEEDS)))
     tables.insert(added, refused=list_faults(records))
-    return _outcomes(landing.files(), verdicts, failed_drops, added)
+    return _outcomes(landing.files(), per_file, failed_drops, added)
 
 
 def load_roads(
@@ -183,13 +183,13 @@ def _of_sound_files(records: DataFrame) -> DataFrame:
 
 
 def _outcomes(
-    files: DataFrame, verdicts: DataFrame, failed_drops: DataFrame, added: Mapping[str, DataFrame]
+    files: DataFrame, per_file: DataFrame, failed_drops: DataFrame, added: Mapping[str, DataFrame]
 ) -> DataFrame:
     file_names = [feed.file_name for feed in FEEDS.values()]
     feed_files = files.where(F.col("file_name").isin(file_names))
     drops = feed_files.select("drop_id").distinct()
     steps = drops.select("drop_id", F.posexplode(F.lit(file_names)).alias("at", "file_name"))
-    added_per_file = (
+    inserted = (
         union_all(rows.select("drop_id", "file_id") for rows in added.values())
         .groupBy("drop_id", "file_id")
         .agg(F.count("*").alias("added"))
@@ -203,8 +203,8 @@ def _outcomes(
     return (
         steps.join(failed_drops.withColumn("drop_failed", F.lit(True)), "drop_id", "left")
         .join(feed_files, ["drop_id", "file_name"], "left")
-        .join(verdicts, ["drop_id", "file_id"], "left")
-        .join(added_per_file, ["drop_id", "file_id"], "left")
+        .join(per_file, ["drop_id", "file_id"], "left")
+        .join(inserted, ["drop_id", "file_id"], "left")
         .select(
             "drop_id",
             F.get(F.lit(list(FEEDS)), "at").alias("table_name"),

@@ -11,7 +11,6 @@ from wayside.operators.joins import lookup
 from wayside.operators.keyed import absent_rows
 from wayside.schemas import INCIDENT_TYPES, SCHEMAS
 from wayside.sources.landing import CHUNK_BITS
-from wayside.sources.scratch import checkpoint
 from wayside.sources.tables import read_table, stream_table
 from wayside.streaming.sink import BATCH_ID, CATCH_UP, SEED_BATCH, Batch, LiveTable, LiveTarget, StreamOptions
 
@@ -57,10 +56,9 @@ def live_incident_feed(
     live.seed(INCIDENTS, read_table(spark, data_dir, "incidents"))
 
     def add_new(events: DataFrame, batch: Batch) -> None:
-        received = checkpoint(events)
-        new = absent_rows(received, batch.earlier(INCIDENTS), ["incident_id"], ARRIVAL)
+        new = absent_rows(events, batch.earlier(INCIDENTS), ["incident_id"], ARRIVAL)
         added = batch.write(INCIDENTS, new.drop(*ARRIVAL))
-        log.info("Batch %d: %d incidents received, %d added", batch.id, received.count(), added.count())
+        log.info("Incidents added by batch %d: %d", batch.id, added.count())
 
     live.run(_event_stream(spark, data_dir, roads, options), add_new, options)
     return live.read_stamped(INCIDENTS).where(F.col(BATCH_ID) != SEED_BATCH).drop(BATCH_ID)
