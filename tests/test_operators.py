@@ -15,7 +15,7 @@ from wayside.operators.joins import lookup
 from wayside.operators.keyed import absent_rows
 from wayside.operators.quantiles import exact_quantile
 from wayside.operators.regression import fit_plane
-from wayside.operators.running import number_rows, running, totals_before
+from wayside.operators.running import id_blocks, number_rows, running, totals_before
 from wayside.operators.summaries import histogram, profile_columns
 
 
@@ -41,9 +41,12 @@ def test_running_totals_carry_across_nested_blocks(spark):
     assert_same_rows(result, [(key, *row) for key in ("a", None) for row in so_far])
 
 
-def test_rows_are_numbered_whatever_their_ids(spark):
-    ids = [-(2**63), -1, 0, 65_535, 65_536, 2**63 - 1]
+@pytest.mark.parametrize(
+    ("ids", "levels"), [([-9, 0, 65_526], 0), ([0, 1, 65_536], 1), ([-(2**63), -1, 0, 65_535, 65_536, 2**63 - 1], 3)]
+)
+def test_rows_are_numbered_whatever_their_ids(spark, ids, levels):
     rows = spark.createDataFrame([("m", row_id) for row_id in reversed(ids)], "key string, id bigint")
+    assert len(id_blocks(rows, "id")) == levels
     assert_same_rows(number_rows(rows, ["key"], "id", "n"), [("m", row_id, n) for n, row_id in enumerate(ids)])
 
 

@@ -5,6 +5,7 @@ Meshes are full of coplanar points, and separate tasks must agree on every one o
 """
 
 import math
+from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,23 +40,21 @@ def corners(points: np.ndarray) -> np.ndarray:
         apex = points[frame[0]].copy()
         apex[np.abs(np.array(normal(integers[frame]), object)).argmax()] += 2 * np.abs(points).max()
         return corners(np.vstack([points, apex]))[:-1]
-    planes: dict[int, set] = {}
-    for face, plane in _Quickhull(points, integers, frame).planes.items():
-        divisor = math.gcd(*plane.normal)
-        for corner in face:
-            planes.setdefault(corner, set()).add(tuple(part // divisor for part in plane.normal))
-    return np.array(sorted(corner for corner, directions in planes.items() if len(directions) >= 3))
+    return _Quickhull(points, integers, frame).true_corners()
 
 
 def faces(points: np.ndarray) -> dict[Face, tuple[int, int, int]]:
     """The hull's triangles, wound outwards, with their exact normals. A hull without volume has none."""
-    needed = corners(points)
-    integers = exact(points[needed])
+    integers = exact(points)
     frame = _frame(integers)
     if len(frame) < 4:
         return {}
-    hull = _Quickhull(points[needed], integers, frame)
-    return {tuple(needed[list(face)]): plane.normal for face, plane in hull.planes.items()}
+    hull = _Quickhull(points, integers, frame)
+    needed = hull.true_corners()
+    if len(hull.planes) == 2 * len(needed) - 4:
+        return {face: plane.normal for face, plane in hull.planes.items()}
+    # Some vertex lies within an edge or a face. Another task might not use it, which would leave a crack.
+    return {tuple(needed[list(face)]): direction for face, direction in faces(points[needed]).items()}
 
 
 def _frame(integers: np.ndarray) -> list[int]:
@@ -101,6 +100,16 @@ class _Quickhull:
             face = next(reversed(self._outside))
             self._extend(face, int(self._outside[face][0]))
 
+    def true_corners(self) -> np.ndarray:
+        """The vertices at which at least three different planes meet."""
+        directions = defaultdict(set)
+        for face, plane in self.planes.items():
+            divisor = math.gcd(*plane.normal)
+            direction = tuple(part // divisor for part in plane.normal)
+            for corner in face:
+                directions[corner].add(direction)
+        return np.array(sorted(corner for corner, meeting in directions.items() if len(meeting) >= 3))
+
     def _extend(self, start: Face, apex: int) -> None:
         """Replace the faces that the apex can see by a cone from it to their rim."""
         visible, pending, cone = {start}, [start], []

@@ -36,13 +36,23 @@ def running(
 
 
 def id_block(id_column: str) -> Column:
-    """A block for `running` over unique integer ids, which holds at most 65,536 of them."""
+    """The block of 65,536 consecutive ids that an id lies in."""
     return F.shiftright(id_column, ID_BLOCK_BITS)
 
 
+def id_blocks(rows: DataFrame, id_column: str) -> list[Column]:
+    """As many levels of blocks as the range of the ids needs, so that no window holds more than 65,536 rows.
+
+    That is none where all ids lie close together, and three where they are scattered like hashes.
+    """
+    low, high = rows.agg(F.min(id_column), F.max(id_column)).first()
+    varying_bits = 0 if low is None else (high - low).bit_length()
+    return [F.shiftright(id_column, bits) for bits in reversed(range(ID_BLOCK_BITS, varying_bits, ID_BLOCK_BITS))]
+
+
 def number_rows(rows: DataFrame, keys: Sequence[str], id_column: str, name: str) -> DataFrame:
     """Add the column `name`, which counts each group's rows from 0 in the order of a unique integer id."""
-    counted = running(rows.withColumn(name, F.lit(1)), keys, [id_block(id_column)], [id_column], {name: F.sum})
+    counted = running(rows.withColumn(name, F.lit(1)), keys, id_blocks(rows, id_column), [id_column], {name: F.sum})
     return counted.withColumn(name, F.col(name) - 1)
 
 
