@@ -54,10 +54,15 @@ def spread(rows: DataFrame, *keys: Column | str, at_least: int = 1) -> DataFrame
     return rows.repartition(max(partitions, at_least), *keys)
 
 
-def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a scan of fewer files than there are cores, since a file may be a single row group."""
+def on_all_cores(scan: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal out a scan that would leave cores idle, by `keys` if a later step groups by them. Larger ones stay put.
+
+    A scan of fewer files than cores counts as small even if it is split, since a file may be a single row group.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if len(scan.inputFiles()) < cores else scan
+    partitions = scan.rdd.getNumPartitions()
+    is_small = partitions < cores or partitions == cores and 0 < len(scan.inputFiles()) < cores
+    return scan.repartition(cores, *keys) if is_small else scan
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

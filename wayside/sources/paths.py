@@ -15,6 +15,12 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The full URI that the session means by a path, for code that runs outside of the JVM."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
@@ -47,6 +53,18 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"Cannot move {source} to {destination}")
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a scratch folder. Only for folders that this application has named and made itself."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
+def remove_at_exit(spark: SparkSession, folder: str) -> None:
+    """Like `remove`, but when the application ends."""
+    file_system, location = _locate(spark, folder)
+    file_system.deleteOnExit(location)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -3,6 +3,10 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +14,8 @@ from wayside.sources import paths
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_tables_in_scope: ContextVar[list[str] | None] = ContextVar("tables_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
@@ -39,8 +45,48 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def checkpoint_as_table(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but through Parquet, so that Spark knows the true size afterwards.
 
-    A checkpoint keeps the size estimate of its plan, which every join in a loop multiplies.
+    A checkpoint keeps the size estimate of its plan, which every join in a loop multiplies. The table lasts
+    until the enclosing `scratch_scope` ends or, outside of any, until the application does.
     """
+    return _read_back(rows, _write(rows))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving, the scratch tables that were made inside. Write or fetch results before that."""
+    made: list[str] = []
+    token = _tables_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _tables_in_scope.reset(token)
+        for path in made:
+            paths.remove(spark, path)
+
+
+def self_cleaning(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator compute its result at once and leave no scratch table behind but the one that holds it."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        with scratch_scope(rows.sparkSession):
+            result = operator(rows, *arguments, **options)
+            path = _write(result)
+        return _read_back(result, path)
+
+    return run
+
+
+def _write(rows: DataFrame) -> str:
     path = new_folder(rows.sparkSession)
     rows.write.parquet(path)
+    return path
+
+
+def _read_back(rows: DataFrame, path: str) -> DataFrame:
+    made = _tables_in_scope.get()
+    if made is None:
+        paths.remove_at_exit(rows.sparkSession, path)
+    else:
+        made.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
