@@ -1,0 +1,54 @@
+"""Connected components of a graph that may be far too large for one task."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wayside.operators.joins import lookup
+from wayside.sources.scratch import checkpoint_as_table
+
+LINK_COLUMNS = "node bigint, root bigint"
+LINKS_PER_TASK = 1_000_000
+
+
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """From links between a `node` and a `root`: every node but the smallest of its component, with that as `root`.
+
+    Each task contracts its share of the links to stars. Then links skip ahead to their root's own root and are
+    dealt by their larger end, which spreads even the largest component, until only disjoint stars are left.
+    """
+    tasks = max(1, -(-links.count() // links_per_task))
+    stars = checkpoint_as_table(links.select("node", "root").coalesce(tasks).mapInArrow(_contract, LINK_COLUMNS))
+    while not _are_disjoint(stars):
+        beyond = stars.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("beyond"))
+        skipped = lookup(stars, beyond, "root", "node", "left").select("node", F.coalesce("beyond", "root").alias("root"))
+        stars = checkpoint_as_table(skipped.repartition(tasks, "node").mapInArrow(_contract, LINK_COLUMNS))
+    return stars
+
+
+def smallest_connected(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0 and links that are at hand: the smallest node of each node's component."""
+    roots = np.arange(n_nodes)
+    while len(one):
+        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(skipped := roots[roots], roots):
+            roots = skipped
+        apart = roots[one] != roots[other]
+        one, other = roots[one[apart]], roots[other[apart]]
+    return roots
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ends = np.hstack([np.empty((2, 0), np.int64), *(np.stack([batch["node"], batch["root"]]) for batch in batches)])
+    nodes, numbered = np.unique(ends, return_inverse=True)
+    roots = nodes[smallest_connected(len(nodes), *numbered.reshape(ends.shape))]
+    yield pa.record_batch({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
+
+
+def _are_disjoint(stars: DataFrame) -> bool:
+    roles = stars.select(F.posexplode(F.array("node", "root")).alias("is_root", "id"))
+    counted = roles.groupBy("id").agg((F.count_if(F.col("is_root") == 0) + F.max("is_root")).alias("roles"))
+    return counted.where(F.col("roles") > 1).count() == 0
