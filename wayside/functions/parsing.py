@@ -1,5 +1,7 @@
 """Strict readers of delivered text. Each gives null for text that it cannot read and never raises."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ UTC_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 NUMBER = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"(?:\s*+:)?|[{}]|[^"{}]++'
+OVERRIDDEN = "\N{OBJECT REPLACEMENT CHARACTER}overridden"
 
 
 def parse_time(text: Column) -> Column:
@@ -34,14 +38,31 @@ def strip(text: Column) -> Column:
 
 
 def parse_json(text: Column, sql_type: str) -> Column:
-    """One JSON value, read as a variant and cast. An object that names a member twice is unreadable."""
-    return F.try_variant_get(F.try_parse_json(_enclosed(text)), "$[0].value", sql_type)
+    """Exactly one JSON value, read as a variant and cast. Of members with one name, the last counts."""
+
+    def read(candidate: Column) -> Column:
+        return F.try_parse_json(_enclosed(candidate, text)).try_cast("array<variant>")
+
+    is_well_formed = F.json_array_length(_enclosed(text, text)) == 2
+    pair = F.coalesce(read(text), F.when(is_well_formed, read(_renaming_overridden(text))))
+    return let(pair, lambda values: _sole(values, json_string(F.get(values, 1)), text)).try_cast(sql_type)
 
 
 def parse_json_list(text: Column) -> Column:
-    """A JSON array as a list of text. Nulls stay and other non-strings become their JSON text."""
-    parsed = F.from_json(_enclosed(text), "array<struct<value:array<string>>>", STRICT_JSON)
-    return F.get(parsed, 0)["value"]
+    """Exactly one JSON array, as a list of text. Nulls stay and other non-strings become their JSON text."""
+    enclosed = F.concat(F.lit("["), text, F.lit(',["'), _seal(text), F.lit('"]]'))
+    pair = F.from_json(enclosed, "array<array<string>>", STRICT_JSON)
+    return let(pair, lambda values: _sole(values, F.get(F.get(values, 1), 0), text))
+
+
+def with_unique_members(text: Column) -> Column:
+    """JSON in which each member that a later one overrides has a name of its own, which starts with `OVERRIDDEN`."""
+    return F.when(F.isnull(F.try_parse_json(text)), _renaming_overridden(text)).otherwise(text)
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often `use` mentions it."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 def json_string(value: Column) -> Column:
@@ -59,6 +80,43 @@ def is_json_null(value: Column) -> Column:
     return value.isNull() | F.is_variant_null(value)
 
 
-def _enclosed(text: Column) -> Column:
-    # Spark's JSON readers ignore whatever follows the first value. Inside a document it is an error.
-    return F.concat(F.lit('[{"value":'), text, F.lit("}]"))
+def _enclosed(candidate: Column, text: Column) -> Column:
+    """Spark's JSON readers ignore whatever follows the first value, so that is put in a list before a seal."""
+    return F.concat(F.lit("["), candidate, F.lit(',"'), _seal(text), F.lit('"]'))
+
+
+def _seal(text: Column) -> Column:
+    """A text cannot forge this, as it would have to hold its own hash."""
+    return F.xxhash64(text).cast("string")
+
+
+def _sole(values: Column, found_seal: Column, text: Column) -> Column:
+    return F.when((F.array_size(values) == 2) & (found_seal == _seal(text)), F.get(values, 0))
+
+
+def _renaming_overridden(text: Column) -> Column:
+    """A variant cannot hold a name twice. This is slow, and only meant for the rare JSON that does."""
+
+    def note(seen: Column, token: Column) -> Column:
+        """Track the open objects, each known by its place, and give a member's name its object as a prefix."""
+        stack, names = seen["stack"], seen["names"]
+        opened, closed = F.array_prepend(stack, F.size(names)), F.slice(stack, 2, F.size(stack))
+        name = F.get(F.json_object_keys(F.concat(F.lit("{"), token, F.lit("0}"))), 0)
+        member = F.when(token.startswith('"'), F.concat(F.get(stack, 0).cast("string"), F.lit(" "), name))
+        return F.struct(
+            F.when(token == "{", opened).when(token == "}", closed).otherwise(stack).alias("stack"),
+            F.array_append(names, member).alias("names"),
+        )
+
+    def rename(tokens: Column, names: Column) -> Column:
+        def respelled(token: Column, at: Column) -> Column:
+            comes_again = F.array_contains(F.slice(names, at + 2, F.size(names)), F.get(names, at))
+            return F.when(comes_again, F.format_string(f'"{OVERRIDDEN}%d":', at)).otherwise(token)
+
+        return F.array_join(F.transform(tokens, respelled), "")
+
+    start = F.struct(F.array().cast("array<int>").alias("stack"), F.array().cast("array<string>").alias("names"))
+    return let(
+        F.regexp_extract_all(text, F.lit(JSON_TOKEN), 0),
+        lambda tokens: F.aggregate(tokens, start, note, lambda seen: rename(tokens, seen["names"])),
+    )
