@@ -15,7 +15,7 @@ from wayside.operators.joins import lookup
 from wayside.operators.keyed import absent_rows
 from wayside.operators.quantiles import exact_quantile
 from wayside.operators.regression import fit_plane
-from wayside.operators.running import id_blocks, number_rows, running, totals_before
+from wayside.operators.running import id_blocks, number_rows, running, time_blocks, totals_before
 from wayside.operators.summaries import histogram, profile_columns
 
 
@@ -50,6 +50,12 @@ def test_rows_are_numbered_whatever_their_ids(spark, ids, levels):
     assert_same_rows(number_rows(rows, ["key"], "id", "n"), [("m", row_id, n) for n, row_id in enumerate(ids)])
 
 
+@pytest.mark.parametrize(("micros_apart", "levels"), [(10**6, 1), (1000, 2), (1, 3)])
+def test_time_blocks_are_as_fine_as_the_busiest_key_needs(spark, micros_apart, levels):
+    rows = spark.range(70_000).selectExpr("'k' AS key", f"timestamp_micros(id * {micros_apart}) AS ts")
+    assert len(time_blocks(rows, ["key"], "ts")) == levels
+
+
 def test_a_probe_sees_only_strictly_earlier_events(spark):
     events = spark.createDataFrame([("k", at(hours=h), h) for h in (1, 2, 2, 50)], "key string, ts timestamp, n int")
     probes = spark.createDataFrame([("k", at(hours=h)) for h in (0, 2, 3, 99)], "key string, ts timestamp")
@@ -146,6 +152,12 @@ def test_rate_of_one_window(spark, counter, expected):
     assert_same_rows(rates, [] if expected is None else [("s", at(), expected)])
 
 
+def test_a_huge_sample_outside_a_window_does_not_change_its_rate(spark):
+    counter = {-1500: 2**64, -1485: 5, -300: 100, -150: 130, 0: 30}
+    rates = series.rate(points(spark, {second + 3000: value for second, value in counter.items()}))
+    assert_same_rows(rates.where(F.col("eval_ts") == at(seconds=3000)).select("value"), [(60 / 300,)])
+
+
 @pytest.mark.parametrize("step", [1, 7, 700])
 def test_a_grid_counts_back_from_its_end(spark, step):
     values = {-2000: 1, -1403: 2, -1400: 3, -301: 4, 3: 5, 4: 6}

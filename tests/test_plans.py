@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tests.support import at
 from wayside.geometry.mesh import Mesh
-from wayside.operators.joins import lookup, sized
+from wayside.operators.joins import lookup, on_all_cores, sized
 from wayside.operators.keyed import within_range
 from wayside.plans.telemetry import metrics, polls
-from wayside.plans.traffic import analysis, congestion, exploration, logistics, reports
+from wayside.plans.traffic import analysis, congestion, exploration, logistics, prediction, reports
 from wayside.sources.tables import read_table
 
 
@@ -90,20 +90,57 @@ def test_a_lookup_spreads_a_hot_key(spark, settings, no_broadcast):
     assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 8000 / 3
 
 
+def test_a_lookup_can_salt_only_the_hot_keys(spark, settings, no_broadcast):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(9000).withColumn("key", F.greatest(F.col("id") - 8000, F.lit(0)))
+    joined = lookup(rows, spark.range(1000).toDF("key"), "key", spread_by="id", hot_among=rows)
+    loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 9000 and max(loads) < 9000 / 4
+    assert re.search(r"explode\(sequence\(0, CASE WHEN .* ELSE 0 END", plan_of(joined))
+
+
+@pytest.fixture
+def checkpointed_plans(spark, monkeypatch):
+    """The plans of everything that is checkpointed during the test."""
+    plans, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    return plans
+
+
+def test_incident_impact_scans_the_readings_once(spark, tiny_data, no_broadcast, whole_scans, checkpointed_plans):
+    final = plan_of(congestion.incident_speed_impact(spark, tiny_data))
+    assert "".join([*checkpointed_plans, final]).count("historical_speeds.parquet") == 1
+
+
+def test_prediction_shuffles_the_readings_once_per_pass(spark, tiny_data, no_broadcast, checkpointed_plans):
+    predicting = plan_of(prediction.speed_prediction(spark, tiny_data))
+    assert [plan.count("Join ") for plan in (checkpointed_plans[0], predicting)] == [1, 1]
+
+
+def test_a_batch_that_fills_the_cores_is_not_shuffled(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert "Exchange" not in plan_of(on_all_cores(spark.range(100, numPartitions=3 * cores)))
+    assert on_all_cores(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
+
+
 def test_a_hub_vertex_is_split_when_corners_are_looked_up(spark, small_skew_counts):
     vertices = spark.range(20_000).selectExpr("string(id div 99999) AS model_id", "id AS vertex_id")
     fan = vertices.selectExpr("model_id", "vertex_id triangle_id", "vertex_id * 0 v0", "vertex_id v1", "vertex_id v2")
     assert "skew=true" in final_plan_of(Mesh(vertices, fan).faces())
 
 
-@pytest.mark.parametrize("job", [analysis.delivery_punctuality, reports.distance_vs_duration])
+@pytest.mark.parametrize(
+    "job",
+    [analysis.delivery_punctuality, reports.distance_vs_duration, reports.delivery_costs, logistics.trip_duration_fit],
+)
 def test_a_delivery_with_very_many_trips_is_split(spark, data_folder, small_skew_counts, job):
     trip = {"delivery_id": "D", "planned_distance_km": 1, "planned_duration_min": 1, "route_segments": ["S"]}
     for part in range(4):
         data_folder(assignments=[trip | {"assignment_id": f"{part}-{number}"} for number in range(500)])
     data = data_folder(
         deliveries=[{"delivery_id": "D", "truck_id": "T"}],
-        truck_profiles=[{"truck_id": "T"}],
+        truck_profiles=[{"truck_id": "T", "max_weight_tons": 1}],
         roads=[{"segment_id": "S"}],
     )
     assert re.search(r"Join\(skew=true\) \[delivery_id", final_plan_of(job(spark, data)))

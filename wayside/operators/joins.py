@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +11,9 @@ from wayside.sources.scratch import checkpoint_as_table
 
 SALTS = 16
 
+# The most frequent keys in a sample of the rows count as hot.
+HOT_KEYS, HOT_SALTS, HOT_SAMPLE = 200, 256, 0.01
+
 
 def lookup(
     rows: DataFrame,
@@ -18,6 +22,7 @@ def lookup(
     spread_by: Column | str,
     how: str = "inner",
     salts: int = SALTS,
+    hot_among: DataFrame | None = None,
 ) -> DataFrame:
     """Join many rows to a much smaller table: a dimension, or a summary of each group of the rows.
 
@@ -26,13 +31,17 @@ def lookup(
     per salt. The salt also gives both sides a shuffle of their own, which adaptive execution needs in
     order to split what skew remains; it cannot split a join that is fed directly by an aggregation.
 
+    `hot_among` is a table that is cheap to scan and has the keys about as often as the rows do. If it is given,
+    only the keys that are hot in it are salted, and the rest of the table is not repeated.
+
     `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    copies = F.lit(salts) if hot_among is None else F.when(_is_hot(hot_among, keys), HOT_SALTS).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), copies))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -71,7 +80,19 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Spark's own check of whether the table's size is within `spark.sql.autoBroadcastJoinThreshold`."""
-    session = table.sparkSession._jsparkSession.sessionState()
-    plan = table._jdf.queryExecution().optimizedPlan()
-    return session.planner().JoinSelection().canBroadcastBySize(plan, session.conf())
+    """Spark's own check of whether the table's size is within `spark.sql.autoBroadcastJoinThreshold`.
+
+    That check is not public. In a session that does not offer it, no table is known to fit.
+    """
+    try:
+        session = table.sparkSession._jsparkSession.sessionState()
+        plan = table._jdf.queryExecution().optimizedPlan()
+        return session.planner().JoinSelection().canBroadcastBySize(plan, session.conf())
+    except (AttributeError, Py4JError):
+        return False
+
+
+def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
+    counted = rows.select(F.xxhash64(*keys).alias("key")).sample(HOT_SAMPLE, seed=0).groupBy("key").count()
+    frequent = counted.where(F.col("count") > HOT_SALTS * HOT_SAMPLE).orderBy(F.desc("count")).limit(HOT_KEYS)
+    return F.xxhash64(*keys).isin(frequent.agg(F.collect_list("key")).first()[0])

@@ -6,16 +6,19 @@ only those block totals meet in one place.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayside.functions.times import HOUR, time_bucket
 from wayside.operators.joins import union_all
+from wayside.sources.scratch import checkpoint
 
 Fold = Callable[[str], Column]
 
 ID_BLOCK_BITS = 16
+TIME_BLOCKS = (HOUR, timedelta(seconds=1), timedelta(milliseconds=1))
 
 
 def running(
@@ -50,6 +53,17 @@ def id_blocks(rows: DataFrame, id_column: str) -> list[Column]:
     return [F.shiftright(id_column, bits) for bits in reversed(range(ID_BLOCK_BITS, varying_bits, ID_BLOCK_BITS))]
 
 
+def time_blocks(rows: DataFrame, keys: Sequence[str], time: str) -> list[Column]:
+    """Blocks of an hour, and ever finer ones within them for as long as some key has over 65,536 rows in one."""
+    blocks = []
+    for width in TIME_BLOCKS:
+        blocks.append(time_bucket(time, width))
+        fullest = rows.groupBy(*keys, blocks[-1]).count().agg(F.max("count")).first()[0]
+        if (fullest or 0) <= 1 << ID_BLOCK_BITS:
+            break
+    return blocks
+
+
 def number_rows(rows: DataFrame, keys: Sequence[str], id_column: str, name: str) -> DataFrame:
     """Add the column `name`, which counts each group's rows from 0 in the order of a unique integer id."""
     counted = running(rows.withColumn(name, F.lit(1)), keys, id_blocks(rows, id_column), [id_column], {name: F.sum})
@@ -64,12 +78,11 @@ def totals_before(
     The sum over a time range is the difference between two probes. That answers a range join in
     linear time, where pairing each range with its events would be quadratic on a busy key.
     """
-    timeline = union_all(
-        [events.withColumn("_is_event", F.lit(True)), probes.withColumn("_is_event", F.lit(False))]
-    )
-    summed = running(
-        timeline, keys, [time_bucket(time, HOUR)], [time, "_is_event"], dict.fromkeys(measures, F.sum)
+    timeline = checkpoint(
+        union_all([events.withColumn("_is_event", F.lit(True)), probes.withColumn("_is_event", F.lit(False))])
     )
+    blocks = time_blocks(timeline, keys, time)
+    summed = running(timeline, keys, blocks, [time, "_is_event"], dict.fromkeys(measures, F.sum))
     return summed.where(~F.col("_is_event")).select(
         *probes.columns, *(F.coalesce(name, F.lit(0)).alias(name) for name in measures)
     )

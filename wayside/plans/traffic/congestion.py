@@ -87,7 +87,7 @@ def speed_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     speed, types = F.col("avg_speed_kph"), roads.select("segment_id", "road_type")
     group = Window.partitionBy("road_type", "hour_of_day")
     return (
-        lookup(speeds.where(speed.isNotNull()), types, "segment_id", spread_by="timestamp")
+        lookup(speeds.where(speed.isNotNull()), types, "segment_id", spread_by="timestamp", hot_among=speeds)
         .groupBy("road_type", utc_hour("timestamp").alias("hour_of_day"), speed)
         .count()
         .withColumn("share_so_far", F.sum("count").over(group.orderBy(speed)) / F.sum("count").over(group))

@@ -45,11 +45,11 @@ def incidents_per_segment(incidents: DataFrame, *columns: str) -> DataFrame:
 def with_municipality(speeds: DataFrame, roads: DataFrame) -> DataFrame:
     """Every reading with its segment's municipality, null for an unknown segment."""
     places = roads.select("segment_id", "municipality")
-    return lookup(speeds, places, "segment_id", spread_by="timestamp", how="left")
+    return lookup(speeds, places, "segment_id", spread_by="timestamp", how="left", hot_among=speeds)
 
 
 def trucked_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries whose truck is known, with its capacity and hazardous-goods flag."""
     deliveries, trucks = read_tables(spark, data_dir, "deliveries", "truck_profiles")
     abilities = trucks.select("truck_id", "max_weight_tons", "hazmat")
-    return lookup(deliveries, abilities, "truck_id", spread_by="delivery_id")
+    return lookup(deliveries, abilities, "truck_id", spread_by="delivery_id", hot_among=deliveries)

@@ -16,10 +16,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayside.functions.times import instant, time_bucket, utc_day, utc_hour
+from wayside.functions.numbers import floor_div
+from wayside.functions.times import HOUR, instant, micros, time_bucket, utc_day, utc_hour
 from wayside.operators.joins import lookup, sized
 from wayside.plans.traffic.links import hour_start
-from wayside.sources.scratch import checkpoint
+from wayside.sources.scratch import checkpoint, checkpoint_as_table
 from wayside.sources.tables import read_tables
 
 TRAINING_END = datetime(2025, 3, 10, tzinfo=UTC)
@@ -37,6 +38,8 @@ HEAVIEST_RAIN_MM_H = 12
 
 RIDGE_PENALTY = 1e-4
 
+SETTING_KEY = ["segment_id", "hour_start"]
+
 # Each has a few discrete values, so any number of readings reduces to a small table of conditions.
 CONDITIONS = ["hour", "weekend", "motorway", "rain", "severity"]
 
@@ -50,11 +53,11 @@ def speed_prediction(spark: SparkSession, data_dir: str, training_end: datetime
         spark, data_dir, "historical_speeds", "roads", "weather", "incidents"
     )
     usable = speeds.where(F.col("avg_speed_kph").between(*USABLE_SPEEDS))
-    readings = _with_conditions(usable, roads, weather, incidents)
+    settings = checkpoint_as_table(_hourly_settings(usable, roads, weather, incidents))
     is_training = F.col("timestamp") < instant(training_end)
 
     history = checkpoint(
-        readings.where(is_training)
+        _with_conditions(usable.where(is_training), settings)
         .groupBy("segment_id", *CONDITIONS)
         .agg(F.count("*").alias("readings"), F.sum("avg_speed_kph").cast("double").alias("speed_sum"))
     )
@@ -64,8 +67,9 @@ def speed_prediction(spark: SparkSession, data_dir: str, training_end: datetime
     )
     overall = levels.agg(F.avg("level")).scalar()
 
-    upcoming = readings.where(~is_training)
-    levelled = lookup(upcoming, sized(_fill_levels(levels, roads)), "segment_id", spread_by="timestamp", how="left")
+    upcoming = settings.where(F.col("hour_start") > instant(training_end - HOUR))
+    upcoming = lookup(upcoming, sized(_fill_levels(levels, roads)), "segment_id", "hour_start", how="left", salts=2)
+    levelled = _with_conditions(usable.where(~is_training), sized(upcoming))
     level = F.coalesce("level", overall, "speed_limit_kph", F.lit(DEFAULT_SPEED_KPH))
     return levelled.select(
         "segment_id",
@@ -75,8 +79,8 @@ def speed_prediction(spark: SparkSession, data_dir: str, training_end: datetime
     )
 
 
-def _with_conditions(speeds: DataFrame, roads: DataFrame, weather: DataFrame, incidents: DataFrame) -> DataFrame:
-    """Add the `CONDITIONS` to each reading. Where its segment has no station, the network's rain counts."""
+def _hourly_settings(speeds: DataFrame, roads: DataFrame, weather: DataFrame, incidents: DataFrame) -> DataFrame:
+    """All that is known of each segment and hour with readings: road, rain, and the `severities` felt by slot."""
     local_rain = weather.groupBy(F.col("nearest_segment_id").alias("segment_id"), hour_start()).agg(
         F.avg("precip_mm_h").alias("local_rain")
     )
@@ -87,23 +91,29 @@ def _with_conditions(speeds: DataFrame, roads: DataFrame, weather: DataFrame, in
         incidents.withColumn("slot", F.explode(F.sequence(slot + 1, slot + INCIDENT_SLOTS_FELT)))
         .groupBy(F.col("affected_segment_id").alias("segment_id"), "slot")
         .agg(F.max(_clamped(F.col("severity"), 1, TOP_SEVERITY)).alias("severity"))
+        .groupBy("segment_id", floor_div(F.col("slot"), HOUR // INCIDENT_SLOT).alias("hour"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "severity"))).alias("severities"))
+        .select("segment_id", F.timestamp_micros(F.col("hour") * micros(HOUR)).alias("hour_start"), "severities")
     )
 
-    readings = speeds.select("segment_id", "timestamp", "avg_speed_kph", hour_start(), slot.alias("slot"))
-    for table, keys in (
-        (roads.select("segment_id", "road_type", "speed_limit_kph"), ["segment_id"]),
-        (sized(network_rain), ["hour_start"]),
-        (local_rain, ["segment_id", "hour_start"]),
-        (disruptions, ["segment_id", "slot"]),
-    ):
-        readings = lookup(readings, table, keys, F.struct("segment_id", "timestamp"), how="left", salts=4)
+    hours = speeds.select("segment_id", hour_start()).distinct()
+    hours = hours.join(local_rain, SETTING_KEY, "left").join(disruptions, SETTING_KEY, "left")
+    hours = lookup(hours, sized(network_rain), "hour_start", "segment_id", how="left")
+    traits = roads.select("segment_id", "road_type", "speed_limit_kph")
+    return lookup(hours, traits, "segment_id", "hour_start", how="left", salts=2)
+
+
+def _with_conditions(speeds: DataFrame, settings: DataFrame) -> DataFrame:
+    """Add the `CONDITIONS` to each reading, in one join. Without a local station, the network's rain counts."""
+    hourly = speeds.select("segment_id", "timestamp", "avg_speed_kph", hour_start())
+    readings = lookup(hourly, settings, SETTING_KEY, spread_by="timestamp", hot_among=hourly)
     return readings.withColumns(
         {
             "hour": utc_hour("timestamp"),
             "weekend": F.weekday(utc_day("timestamp")) >= 5,
             "motorway": F.col("road_type").eqNullSafe("motorway"),
             "rain": _clamped(F.round(F.coalesce("local_rain", "network_rain")), 0, HEAVIEST_RAIN_MM_H),
-            "severity": F.coalesce("severity", F.lit(0)),
+            "severity": F.zeroifnull(F.try_element_at("severities", time_bucket("timestamp", INCIDENT_SLOT))),
         }
     )
 
