@@ -1,10 +1,14 @@
 """Streams fed in pieces, with restarts and failures, end with the same tables as one pass over everything."""
 
+import json
 import logging
+import os
 import random
 import threading
 import time
+from collections import Counter
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,8 +16,12 @@ from pyspark.errors import StreamingQueryException
 from tests import odd_rows
 from tests.brute_force import events, polls
 from tests.support import assert_matches_sql, assert_same_rows, at, stored_rows, tuples
-from wayside.sources import paths
-from wayside.streaming import incidents, sink, telemetry, traffic
+from wayside.functions.labels import series_text
+from wayside.plans.telemetry.dashboards import weather_dashboard
+from wayside.plans.traffic.exploration import adhoc_sql
+from wayside.sources import live, paths
+from wayside.sources.tables import read_table
+from wayside.streaming import incidents, telemetry, traffic
 from wayside.streaming.sink import LiveTarget, StreamOptions
 
 ONE_FILE_AT_A_TIME = StreamOptions(files_per_batch=1)
@@ -35,7 +43,7 @@ def feed_with_restarts(spark, job, data_folder, target, **streamed):
 
 @pytest.fixture(autouse=True)
 def frequent_merges(monkeypatch):
-    monkeypatch.setattr(sink, "MERGE_FACTOR", 2)
+    monkeypatch.setattr(live, "MERGE_FACTOR", 2)
 
 
 def test_events_are_enriched(spark, any_data):
@@ -81,6 +89,58 @@ def test_feed_survives_a_stop_within_a_batch(spark, data_folder, target, monkeyp
     assert_same_rows(incidents.live_incident_feed(spark, data, target, ONE_FILE_AT_A_TIME), expected)
 
 
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_the_lowest_file_id_wins_whatever_the_age_of_its_part(spark, data_folder, files_per_batch):
+    event = {"ts": "2025-03-01T00:00:00Z", "segment_id": "S", "type": "hazard", "suffix": 1000}
+    data = data_folder(roads=[{"segment_id": "S"}])
+    parts = set()
+    for age, file_id in enumerate((3, 1, 2)):
+        content = json.dumps(event | {"severity": file_id})
+        data_folder(landing_files=[{"file_id": file_id, "file_name": "a.jsonl", "content": content}])
+        (part,) = set(Path(data, "landing_files.parquet").iterdir()) - parts
+        parts.add(part)
+        os.utime(part, (time.time() - 100 + age,) * 2)
+    added = incidents.live_incident_feed(spark, data, options=StreamOptions(files_per_batch=files_per_batch))
+    assert tuples(added.select("incident_id", "severity")) == [("INC-20250301000000-1000", 1)]
+
+
+def test_a_batch_reads_only_the_days_that_its_ids_name(spark, data_folder, target):
+    ids = ["INC-20240301000000-1000", "INC-20240901000000-1000", "INC-20250301000000-1000", "other"]
+    table = LiveTarget(spark, target)
+    table.seed(incidents.INCIDENTS, read_table(spark, data_folder(incidents=[{"incident_id": id_} for id_ in ids]), "incidents"))
+    # Made unreadable for the test, to show that it is never opened.
+    (between,) = Path(target).glob("*/incidents.parquet/part=20240901/*.parquet")
+    between.write_text("not Parquet")
+    wanted = spark.createDataFrame([(ids[0],), (ids[2],)], "incident_id string")
+    assert_same_rows(table.read(incidents.INCIDENTS, matching=wanted).select("incident_id"), tuples(wanted))
+
+
+def test_streamed_incidents_reach_the_reports(spark, odd_data, target):
+    files, roads, stored = (stored_rows(odd_data, name) for name in ("landing_files", "roads", "incidents"))
+    rows = [tuple(row.values()) for row in stored] + events.added(files, roads, stored)
+    places = {road["segment_id"]: road["municipality"] for road in roads}
+    busiest = Counter(places[row[6]] for row in rows if row[6] in places).items()
+    reports = {
+        "severe_incidents": [(row[0], row[3]) for row in rows if (row[3] or 0) >= 3],
+        "severity_distribution": Counter(None if row[3] is None else str(row[3]) for row in rows).items(),
+        "top_incident_municipalities": sorted(busiest, key=lambda place: (-place[1], place[0] is None, place[0]))[:5],
+    }
+    expected = [(name, *row) for name, report in reports.items() for row in report]
+    assert_same_rows(incidents.live_incident_analytics(spark, odd_data, target), expected)
+    assert tuples(adhoc_sql(spark, target, "SELECT count(*) FROM incidents")) == [(len(rows),)]
+
+
+def test_late_polls_correct_the_history_that_the_dashboard_reads(spark, data_folder, target):
+    logged = odd_rows.api_polls()
+    panels, _ = feed_with_restarts(spark, telemetry.live_poll_dashboard, data_folder, target, api_polls=logged)
+    expected = [
+        (metric, polls.series_name(labels | {"instance": endpoint}), ts, value)
+        for endpoint, ts, metric, labels, value in polls.samples(logged)
+    ]
+    assert_same_rows(read_table(spark, target, "metric_samples").withColumn("labels", series_text()), expected)
+    assert_same_rows(weather_dashboard(spark, target, end=at(days=400), span=timedelta(days=40_000)), tuples(panels))
+
+
 def test_feed_refuses_to_start_without_roads(spark, data_folder):
     with pytest.raises(ValueError, match="roads"):
         incidents.live_incident_feed(spark, data_folder(roads=[]))
@@ -141,12 +201,13 @@ def test_readings_and_weather_may_arrive_in_either_order(spark, data_folder, tar
     assert_matches_sql(result, "live_weather_impact", data)
 
 
-def test_a_maximum_delay_closes_old_windows(spark, data_folder, target):
-    options = StreamOptions(max_delay=timedelta(hours=1))
-    for hours in ([0, 9], [0, 8.5]):
-        data = data_folder(roads=[], historical_speeds=[{"segment_id": "S", "timestamp": at(hours=h)} for h in hours])
-        windows = traffic.live_traffic_windows(spark, data, target, options)
-    assert_same_rows(windows.select("window_start", "readings"), [(at(hours=hours), 1) for hours in (0, 8.5, 9)])
+def test_a_reading_counts_however_late_and_leaves_no_state(spark, data_folder, target):
+    for readings in ({0: 10, 900: 50}, {0: 40, 1: None}):
+        rows = [{"segment_id": "S", "timestamp": at(days=day), "avg_speed_kph": kph} for day, kph in readings.items()]
+        windows = traffic.live_traffic_windows(spark, data_folder(roads=[], historical_speeds=rows), target)
+    expected = [(at(), 2, 25.0), (at(days=1), 1, None), (at(days=900), 1, 50.0)]
+    assert_same_rows(windows.select("window_start", "readings", "avg_speed"), expected)
+    assert not Path(target, "_checkpoint", "state").exists()
 
 
 def test_a_following_job_picks_up_new_files_until_it_is_stopped(spark, data_folder, target):

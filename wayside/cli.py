@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 
 from wayside.catalog import JOBS
 from wayside.session import build_session
+from wayside.sources.sheets import CSV_OPTIONS
 from wayside.streaming.sink import StreamOptions
 
 TIME_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
@@ -24,12 +25,8 @@ OPTION_HELP = {
     "folder": "read the files of this folder instead of the landing table",
     "follow": "keep running until stopped, instead of catching up and returning",
     "files_per_batch": "the most input files that one batch takes",
-    "max_delay": "where a job keeps time windows, ignore rows that are later than this, such as 2h",
 }
 
-# Standard quoting, and text exactly as it is. The other formats ignore these.
-CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one job, then write its result or show the first rows."""

@@ -7,10 +7,11 @@ total for the history and an aggregation for the current state, in any order of
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayside.functions.times import HOUR, epoch_seconds, time_bucket
+from wayside.functions.times import epoch_seconds
 from wayside.operators.joins import union_all
-from wayside.operators.running import running
-from wayside.sources.payloads import METRIC_PREFIX
+from wayside.operators.running import running, time_blocks
+from wayside.schemas import SCHEMAS
+from wayside.sources.payloads import METRIC_PREFIX, weather_samples
 from wayside.sources.scratch import checkpoint
 
 # The metrics that describe an endpoint's health.
@@ -23,20 +24,26 @@ LAST_FETCH_METRIC = f"{METRIC_PREFIX}last_fetch_unix"
 FOLDS = {"errors_total": F.sum, "last_success": F.max, "last_response": F.max}
 
 
-def health_history(polls: DataFrame) -> DataFrame:
-    """Each endpoint's health after each of its polls. A repeated poll counts once."""
-    marked = checkpoint(polls.select("target", "ts", *_marks()).distinct())
-    so_far = running(marked, ["target"], [time_bucket("ts", HOUR)], ["ts"], FOLDS)
+def health_history(polls: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Each endpoint's health after each of its polls. A repeated poll counts once.
+
+    An endpoint with a row of `updated_health` in `earlier` goes on from there. Its polls must all be later.
+    """
+    marked = polls.select("target", "ts", *_marks()).distinct()
+    if earlier is not None:
+        marked = marked.unionByName(earlier.select("target", F.col("last_poll").alias("ts"), *FOLDS))
+    marked = checkpoint(marked)
+    so_far = running(marked, ["target"], time_blocks(marked, ["target"], "ts"), ["ts"], FOLDS)
     return so_far.select("target", "ts", *_health("ts"))
 
 
 def updated_health(earlier: DataFrame, polls: DataFrame, new_errors: DataFrame) -> DataFrame:
-    """The health after its `last_poll` of each endpoint in `polls`, given an `earlier` result of this function.
+    """The health after its `last_poll` of each endpoint in `polls`, given their `earlier` results of this function.
 
     Polls may repeat, since that changes no maximum. `new_errors` has the failed ones that are not counted yet.
     """
     parts = [
-        earlier.join(polls.select("target").distinct(), "target", "left_semi"),
+        earlier,
         polls.select("target", F.col("ts").alias("last_poll"), *_marks()).withColumn("errors_total", F.lit(0)),
         new_errors.select("target", F.lit(1).alias("errors_total")),
     ]
@@ -60,6 +67,18 @@ def health_gauges() -> Column:
     return F.map_from_arrays(F.lit(list(gauges)), F.array(*(value.cast("double") for value in gauges.values())))
 
 
+def poll_samples(polls: DataFrame, history: DataFrame) -> DataFrame:
+    """The weather of polls and the rows of a `health_history` as metric samples, with the endpoint as `instance`."""
+    instance = F.create_map(F.lit("instance"), "target")
+    weather = polls.select("target", "ts", F.inline(weather_samples()))
+    health = history.select("target", "ts", F.explode(health_gauges()).alias("metric", "value"))
+    return (
+        weather.withColumn("labels", F.map_concat("labels", instance))
+        .unionByName(health.withColumn("labels", instance))
+        .select(*SCHEMAS["metric_samples"].columns)
+    )
+
+
 def _marks() -> list[Column]:
     outcome = F.col("outcome")
     response = F.struct("ts", "http_status", "duration_s")

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayside.functions.labels import label, series_text
-from wayside.operators.health import health_gauges, health_history
+from wayside.operators.health import health_history, poll_samples
 from wayside.operators.joins import on_all_cores
-from wayside.schemas import SCHEMAS
-from wayside.sources.payloads import read_polls, weather_samples
+from wayside.sources.payloads import read_polls
 from wayside.sources.releases import publish
 from wayside.sources.scratch import checkpoint
 from wayside.sources.tables import read_table
@@ -43,20 +42,13 @@ def backfill_poll_samples(spark: SparkSession, data_dir: str, target: str | None
     Each sample has its endpoint as the label `instance`. A rerun replaces the table.
     """
     polls = checkpoint(_polls(spark, data_dir).dropDuplicates(["target", "ts"]))
-    instance = F.create_map(F.lit("instance"), "target")
-    weather = polls.select("target", "ts", F.inline(weather_samples()))
-    health = health_history(polls).select("target", "ts", F.explode(health_gauges()).alias("metric", "value"))
-    samples = (
-        weather.withColumn("labels", F.map_concat("labels", instance))
-        .unionByName(health.withColumn("labels", instance))
-        .select(*SCHEMAS["metric_samples"].columns)
-    )
+    samples = poll_samples(polls, health_history(polls))
     written = publish(spark, target, {"metric_samples": samples})["metric_samples"]
     return written.select(label("instance").alias("target"), "ts", "metric", series_text().alias("series"), "value")
 
 
 def _polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_polls(on_all_cores(read_table(spark, data_dir, "api_polls")))
+    return read_polls(on_all_cores(read_table(spark, data_dir, "api_polls"), "target", "ts"))
 
 
 def _readings(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:

@@ -26,9 +26,10 @@ from wayside.session import concurrently
 from wayside.sources import paths
 from wayside.sources.feeds import FEEDS, is_faulty, list_faults, read_feed
 from wayside.sources.landing import Landing, open_landing
+from wayside.sources.paths import has_table, table_path
 from wayside.sources.releases import publish
 from wayside.sources.scratch import checkpoint, new_folder
-from wayside.sources.tables import append_tables, empty_table, has_table, read_table, table_path
+from wayside.sources.tables import append_tables, empty_table, read_table
 
 
 def load_all_feeds(

@@ -4,6 +4,7 @@ Several of them are defined over joins that repeat rows, and the repeats are par
 are computed as weights, so that the work stays linear in the input.
 """
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +24,12 @@ from wayside.plans.traffic.links import (
 from wayside.schemas import INCIDENT_TYPES
 from wayside.session import concurrently
 from wayside.sources.releases import Release, Target
-from wayside.sources.scratch import checkpoint
+from wayside.sources.scratch import checkpoint, new_folder
+from wayside.sources.sheets import write_sheets
 from wayside.sources.tables import read_table, read_tables
 
+log = logging.getLogger(__name__)
+
 HISTOGRAM_BINS = 20
 
 # The longest name that a spreadsheet accepts for a sheet.
@@ -66,7 +70,7 @@ def duration_by_route_type(spark: SparkSession, data_dir: str, top: int = 10) ->
     assignments, roads = read_tables(spark, data_dir, "assignments", "roads")
     legs = assignments.select("assignment_id", "delivery_id", "planned_duration_min", visited_segments())
     return (
-        lookup(legs, roads.select("segment_id", "road_type"), "segment_id", spread_by="assignment_id")
+        lookup(legs, roads.select("segment_id", "road_type"), "segment_id", spread_by="assignment_id", hot_among=legs)
         .groupBy("delivery_id", "road_type")
         .agg(*mean_parts("planned_duration_min"))
         .join(trucked_deliveries(spark, data_dir), "delivery_id")
@@ -192,6 +196,14 @@ def report_export(spark: SparkSession, data_dir: str, target: str | None = None)
     return sizes.withColumn("total_rows", grand_total(sizes, "row_count"))
 
 
+def report_csv_sheets(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the report's three datasets as CSV sheets in `target`, in place of earlier ones, and list their records."""
+    sheets = write_sheets(spark, target or new_folder(spark), _exported_datasets(spark, data_dir))
+    records = union_all(rows.select(F.lit(name).alias("sheet"), "*") for name, rows in sheets.items())
+    log.info("Sheets written: %d, with %d rows", len(sheets), records.count())
+    return records
+
+
 def export_datasets(report: Release, datasets: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Write datasets under names that are short enough for sheets, and return them as read back."""
     shortened = {name[:DATASET_NAME_LENGTH]: rows for name, rows in datasets.items()}

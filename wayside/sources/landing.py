@@ -16,7 +16,7 @@ from wayside.operators.joins import lookup, sized
 from wayside.operators.running import id_block, running
 from wayside.sources import paths
 from wayside.sources.scratch import checkpoint
-from wayside.sources.tables import has_table, read_table
+from wayside.sources.tables import read_table
 
 FILE_COLUMNS = ["file_id", "drop_id", "file_name"]
 
@@ -49,7 +49,7 @@ class Landing(Protocol):
 def open_landing(spark: SparkSession, data_dir: str, folder: str | None = None) -> Landing:
     """The files in `folder` if one is given, else the data folder's landing table, else its own files."""
     paths.require_folder(spark, folder or data_dir)
-    if folder is None and has_table(spark, data_dir, "landing_files"):
+    if folder is None and paths.has_table(spark, data_dir, "landing_files"):
         return LandingTable(read_table(spark, data_dir, "landing_files"))
     return LandingFolder(spark, folder or data_dir)
 

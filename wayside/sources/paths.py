@@ -1,6 +1,8 @@
 """The few file system calls that Spark's readers and writers do not offer, on any Hadoop file system."""
 
 import re
+import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -10,11 +12,21 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return child(data_dir, f"{name}.parquet")
+
+
 def escape_glob(path: str) -> str:
     """The path as a glob pattern that matches only itself."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system, so that it means the same in any session."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def uri(spark: SparkSession, path: str) -> str:
     """The full URI that the session means by a path, for code that runs outside of the JVM."""
     file_system, location = _locate(spark, path)
@@ -26,6 +38,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return exists(spark, table_path(data_dir, name))
+
+
 def require_folder(spark: SparkSession, folder: str) -> None:
     """Raise FileNotFoundError unless the folder is there."""
     if not exists(spark, folder):
@@ -46,9 +62,25 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears whole or not at all. It is an error if the path exists."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, draft)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+    move(spark, draft, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Rename a file or folder. It is an error if the destination exists."""
     file_system, new_location = _locate(spark, destination)
+    file_system.mkdirs(new_location.getParent())
     if file_system.exists(new_location) or not file_system.rename(_locate(spark, source)[1], new_location):
         raise OSError(f"Cannot move {source} to {destination}")
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayside.session import concurrently
 from wayside.sources import paths, scratch
-from wayside.sources.tables import has_table, table_path
+from wayside.sources.paths import has_table, table_path
 
 MARKER_FOLDER = "_published"
 

@@ -1,4 +1,7 @@
-"""Tables of a data folder, where each is the Parquet file or folder `<name>.parquet`."""
+"""Tables of a data folder, where each is the Parquet file or folder `<name>.parquet`.
+
+The target of a stream that keeps one of these tables can be read as a data folder too; see `LiveTables.offer`.
+"""
 
 import uuid
 from collections.abc import Mapping
@@ -6,24 +9,29 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from wayside.schemas import SCHEMAS, STORED_TABLES
-from wayside.session import allow_small_tasks, concurrently
+from wayside.session import concurrently
 from wayside.sources import paths
-
-
-def table_path(data_dir: str, name: str) -> str:
-    return paths.child(data_dir, f"{name}.parquet")
-
-
-def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
-    return paths.exists(spark, table_path(data_dir, name))
+from wayside.sources.live import LiveTables
+from wayside.sources.paths import has_table, table_path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table with its declared schema, which saves the job that would infer one."""
-    allow_small_tasks(spark)
+    live = LiveTables(spark, data_dir)
+    if offer := live.offered():
+        table, source = offer
+        return live.read(table).select(*SCHEMAS[name].columns) if table.name == name else read_table(spark, source, name)
     return spark.read.schema(SCHEMAS[name].ddl).parquet(table_path(data_dir, name))
 
 
+def can_read(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether `read_table` will find the table."""
+    if offer := LiveTables(spark, data_dir).offered():
+        table, source = offer
+        return table.name == name or can_read(spark, source, name)
+    return has_table(spark, data_dir, name)
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 
@@ -35,7 +43,6 @@ def empty_table(spark: SparkSession, columns: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table as a stream: the files it has now, oldest first, then any that are added."""
-    allow_small_tasks(spark)
     reader = spark.readStream.schema(SCHEMAS[name].ddl)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -62,6 +69,9 @@ def append_tables(spark: SparkSession, data_dir: str, additions: Mapping[str, Da
 
 
 def register_views(spark: SparkSession, data_dir: str) -> None:
-    """Make the stored tables available to `spark.sql` under their names."""
+    """Make those stored tables that the folder has available to `spark.sql` under their names."""
     for name in STORED_TABLES:
-        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+        if can_read(spark, data_dir, name):
+            read_table(spark, data_dir, name).createOrReplaceTempView(name)
+        else:
+            spark.catalog.dropTempView(name)

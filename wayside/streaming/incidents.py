@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from wayside.functions.parsing import json_integer, json_string, parse_json, parse_time
 from wayside.functions.traffic import incident_description, incident_id, midpoint
-from wayside.operators.joins import lookup
-from wayside.operators.keyed import absent_rows
+from wayside.operators.joins import lookup, union_all
+from wayside.operators.keyed import first_per_key
+from wayside.plans.traffic.analysis import severity_distribution, top_incident_municipalities
+from wayside.plans.traffic.exploration import severe_incidents
 from wayside.schemas import INCIDENT_TYPES, SCHEMAS
 from wayside.sources.landing import CHUNK_BITS
+from wayside.sources.live import BATCH_ID, SEED_BATCH, LiveTable
+from wayside.sources.scratch import checkpoint_as_table, new_folder
 from wayside.sources.tables import read_table, stream_table
-from wayside.streaming.sink import BATCH_ID, CATCH_UP, SEED_BATCH, Batch, LiveTable, LiveTarget, StreamOptions
+from wayside.streaming.sink import CATCH_UP, Batch, LiveTarget, StreamOptions
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +33,10 @@ SUFFIX_RANGE = (1000, 9999)
 
 ARRIVAL = ["file_id", "line_no"]
 
-INCIDENTS = LiveTable("incidents", SCHEMAS["incidents"].ddl)
+# The date within an id of the kind that the feed gives. All other ids share partition 0, which no batch reads.
+ID_DATE = "coalesce(try_cast(regexp_extract(incident_id, '^INC-([0-9]{8})[0-9]{6}-') AS int), 0)"
+
+INCIDENTS = LiveTable("incidents", SCHEMAS["incidents"].ddl, partition=ID_DATE)
 INCIDENT_EVENTS = LiveTable("incident_events", f"file_id bigint, line_no int, {INCIDENTS.columns}")
 
 
@@ -37,7 +44,8 @@ def live_incident_enrichment(
     spark: SparkSession, data_dir: str, target: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Keep a table of all acceptable events, repeats included, each turned into an incident."""
-    events = _event_stream(spark, data_dir, read_table(spark, data_dir, "roads"), options)
+    files = stream_table(spark, data_dir, "landing_files", options.files_per_batch)
+    events = enrich(read_events(files), read_table(spark, data_dir, "roads"))
     return LiveTarget(spark, target).maintain(INCIDENT_EVENTS, events, options)
 
 
@@ -47,23 +55,48 @@ def live_incident_feed(
     """Keep a table of the stored incidents plus the streamed ones with a new id, and return the latter.
 
     The first event to arrive with an id wins, however old it is. Ids are checked against the table
-    itself and not against streaming state, so nothing expires and no state grows.
+    itself and not against streaming state, so nothing expires and no state grows. A batch reads only the days
+    that its ids name. Any batch job can take `target` as its data folder, also while the feed runs.
     """
     roads = read_table(spark, data_dir, "roads")
     if roads.isEmpty():
         raise ValueError("The incident feed cannot place events without roads. Load the roads table first.")
     live = LiveTarget(spark, target)
     live.seed(INCIDENTS, read_table(spark, data_dir, "incidents"))
+    live.offer(INCIDENTS, data_dir)
 
-    def add_new(events: DataFrame, batch: Batch) -> None:
-        new = absent_rows(events, batch.earlier(INCIDENTS), ["incident_id"], ARRIVAL)
-        added = batch.write(INCIDENTS, new.drop(*ARRIVAL))
+    def add_new(files: DataFrame, batch: Batch) -> None:
+        due = _with_overtaken(files, _with_part(read_table(spark, data_dir, "landing_files")))
+        firsts = checkpoint_as_table(first_per_key(enrich(read_events(due), roads), ["incident_id"], ARRIVAL))
+        taken = batch.earlier(INCIDENTS, matching=firsts.select("incident_id"))
+        added = batch.write(INCIDENTS, firsts.join(taken, "incident_id", "left_anti").drop(*ARRIVAL))
         log.info("Incidents added by batch %d: %d", batch.id, added.count())
 
-    live.run(_event_stream(spark, data_dir, roads, options), add_new, options)
+    live.run(_with_part(stream_table(spark, data_dir, "landing_files", options.files_per_batch)), add_new, options)
     return live.read_stamped(INCIDENTS).where(F.col(BATCH_ID) != SEED_BATCH).drop(BATCH_ID)
 
 
+def live_incident_analytics(
+    spark: SparkSession, data_dir: str, target: str | None = None, options: StreamOptions = CATCH_UP
+) -> DataFrame:
+    """Run the incident feed, then the three standing incident reports over the stored and the streamed incidents."""
+    target = target or new_folder(spark)
+    live_incident_feed(spark, data_dir, target, options)
+    reports = (
+        (severe_incidents, "incident_id", "severity"),
+        (top_incident_municipalities, "municipality", "total_incidents"),
+        (severity_distribution, "severity", "incident_count"),
+    )
+    return union_all(
+        report(spark, target).select(
+            F.lit(report.__name__).alias("report"),
+            F.col(label).cast("string").alias("label"),
+            F.col(value).cast("bigint").alias("value"),
+        )
+        for report, label, value in reports
+    )
+
+
 def read_events(files: DataFrame) -> DataFrame:
     """The members of every line of the `*.jsonl` files. What is missing or mistyped is null."""
     event_type = f"struct<{', '.join(f'{name}: variant' for name in EVENT_MEMBERS)}>"
@@ -104,5 +137,18 @@ def enrich(events: DataFrame, roads: DataFrame) -> DataFrame:
     )
 
 
-def _event_stream(spark: SparkSession, data_dir: str, roads: DataFrame, options: StreamOptions) -> DataFrame:
-    return enrich(read_events(stream_table(spark, data_dir, "landing_files", options.files_per_batch)), roads)
+def _with_part(files: DataFrame) -> DataFrame:
+    """Add the name of the Parquet part that holds each delivered file, and the time at which it was written."""
+    part = {"part_name": F.col("_metadata.file_name"), "part_time": F.unix_micros("_metadata.file_modification_time")}
+    return files.withColumns(part)
+
+
+def _with_overtaken(files: DataFrame, delivered: DataFrame) -> DataFrame:
+    """A batch's files, and those with lower ids that are still waiting in newer parts.
+
+    Spark hands out parts by age, but events count in order of `file_id`. Taking an overtaken file early is
+    harmless, since it adds nothing when its own batch comes.
+    """
+    last_id, time, name = files.agg(F.max("file_id"), F.max("part_time"), F.max_by("part_name", "part_time")).first()
+    is_waiting = (F.col("part_time") >= time) & (F.col("part_name") != name)
+    return files.unionByName(delivered.where(is_waiting & (F.col("file_id") < last_id)))

@@ -5,79 +5,51 @@ replays a batch that was cut short with the same input and id, and a batch only
 releases before its own, so a replay writes the same rows again and readers take one copy.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from wayside.functions.times import micros
 from wayside.sources import paths
-from wayside.sources.releases import Release, Target
-from wayside.sources.tables import empty_table, table_path
-
-BATCH_ID = "batch_id"
-SEED_BATCH = -1
-
-# Every 32nd release also takes in the 31 before it, every 1024th the 1023 before it, and so on. A reader
-# thus opens a few dozen folders however long the stream has run.
-MERGE_FACTOR = 32
+from wayside.sources.live import SEED_BATCH, LiveTable, LiveTables, release_number
+from wayside.sources.releases import Release
+from wayside.sources.scratch import scratch_scope
 
 
 @dataclass(frozen=True)
 class StreamOptions:
-    """How a streaming job runs.
+    """How a streaming job runs. Every row counts, however late it comes.
 
     Attributes:
         follow: Whether to keep running until stopped, instead of catching up with the input and returning.
         every: The time from one batch to the next while following.
         files_per_batch: The most input files that one batch takes; the rest wait for the next.
-        max_delay: If given, windows are forgotten this long after their end, and rows that come later
-            still are ignored. By default every row counts, however late.
     """
 
     follow: bool = False
     every: timedelta = timedelta(seconds=7)
     files_per_batch: int | None = None
-    max_delay: timedelta | None = None
-
-    def watermarked(self, stream: DataFrame, time: str) -> DataFrame:
-        if self.max_delay is None:
-            return stream
-        return stream.withWatermark(time, f"{micros(self.max_delay)} microseconds")
 
 
 CATCH_UP = StreamOptions()
 
 
-@dataclass(frozen=True)
-class LiveTable:
-    """A table that a stream keeps. With a `key`, a later batch's row replaces an earlier one's."""
-
-    name: str
-    columns: str
-    key: tuple[str, ...] = ()
-
-
-class LiveTarget:
+class LiveTarget(LiveTables):
     """The folder in which one streaming job keeps its tables and its checkpoint."""
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
-        self._spark = spark
-        self._target = Target(spark, path)
-
     def seed(self, table: LiveTable, rows: DataFrame) -> None:
         """Start a table with existing rows, unless an earlier run has started it."""
-        if self._target.release(_release_number(SEED_BATCH)) is None:
-            with self._target.publish(_release_number(SEED_BATCH)) as release:
-                release.write(table.name, _stamped(rows, SEED_BATCH))
+        if self._target.release(release_number(SEED_BATCH)) is None:
+            with self._target.publish(release_number(SEED_BATCH)) as release:
+                self.write(release, table, rows, SEED_BATCH)
 
     def run(self, stream: DataFrame, process: Callable[[DataFrame, "Batch"], None], options: StreamOptions) -> None:
         """Call `process` for each micro-batch. All that it writes to its batch is published together."""
 
         def publish_batch(rows: DataFrame, batch_id: int) -> None:
-            with self._target.publish(_release_number(batch_id)) as release:
+            with scratch_scope(self._spark), self._target.publish(release_number(batch_id)) as release:
                 process(rows, Batch(self, release, batch_id))
 
         interval = f"{micros(options.every)} microseconds"
@@ -98,22 +70,6 @@ class LiveTarget:
         self.run(stream, lambda rows, batch: batch.write(table, rows), options)
         return self.read(table)
 
-    def read(self, table: LiveTable, batches: range | None = None) -> DataFrame:
-        """The table as it is now, or as the given batches alone leave it."""
-        return self.read_stamped(table, batches).drop(BATCH_ID)
-
-    def read_stamped(self, table: LiveTable, batches: range | None = None) -> DataFrame:
-        """Like `read`, with the `batch_id` that wrote each row."""
-        if batches is None:
-            batches = range(SEED_BATCH, self._target.last_number())
-        releases = (self._target.release(_release_number(batch_id)) for batch_id in _covering(batches))
-        folders = [table_path(release.path, table.name) for release in releases if release]
-        schema = f"{table.columns}, {BATCH_ID} bigint"
-        if not folders:
-            return empty_table(self._spark, schema)
-        rows = self._spark.read.schema(schema).parquet(*folders)
-        return rows if len(folders) == 1 else _current(rows, table)
-
 
 @dataclass(frozen=True)
 class Batch:
@@ -123,44 +79,10 @@ class Batch:
     release: Release
     id: int
 
-    def earlier(self, table: LiveTable) -> DataFrame:
-        """The table as it was before this batch."""
-        return self.target.read(table, range(SEED_BATCH, self.id))
+    def earlier(self, table: LiveTable, matching: DataFrame | None = None) -> DataFrame:
+        """The table as it was before this batch, or just the rows that match as in `LiveTables.read`."""
+        return self.target.read(table, range(SEED_BATCH, self.id), matching)
 
     def write(self, table: LiveTable, rows: DataFrame) -> DataFrame:
         """Write this batch's rows of a table and return them as read back. Every batch must write every table."""
-        written = _stamped(rows, self.id)
-        absorbed = range(_first_absorbed(self.id), self.id)
-        if absorbed:
-            written = _current(written.unionByName(self.target.read_stamped(table, absorbed)), table)
-        return self.release.write(table.name, written).where(F.col(BATCH_ID) == self.id).drop(BATCH_ID)
-
-
-def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
-    return rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
-
-
-def _current(rows: DataFrame, table: LiveTable) -> DataFrame:
-    if not table.key:
-        return rows
-    return rows.groupBy(*table.key).agg(F.max_by(F.struct(*rows.columns), BATCH_ID).alias("row")).select("row.*")
-
-
-def _release_number(batch_id: int) -> int:
-    return batch_id - SEED_BATCH
-
-
-def _first_absorbed(batch_id: int) -> int:
-    """The earliest batch whose rows this batch's release holds."""
-    number, span = _release_number(batch_id), 1
-    while number and number % (span * MERGE_FACTOR) == 0:
-        span *= MERGE_FACTOR
-    return batch_id - span + 1
-
-
-def _covering(batches: range) -> Iterator[int]:
-    """The fewest batches whose releases together hold the rows of all the given ones."""
-    batch_id = batches.stop - 1
-    while batch_id >= batches.start:
-        yield batch_id
-        batch_id = _first_absorbed(batch_id) - 1
+        return self.target.write(self.release, table, rows, self.id)

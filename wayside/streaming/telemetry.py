@@ -9,26 +9,42 @@ from pyspark.sql import functions as F
 from wayside.functions.labels import series_text
 from wayside.functions.times import time_bucket
 from wayside.operators import series
-from wayside.operators.health import health_gauges, updated_health
-from wayside.operators.joins import on_all_cores, union_all
+from wayside.operators.health import health_gauges, health_history, poll_samples, updated_health
+from wayside.operators.joins import lookup, on_all_cores, union_all
 from wayside.operators.keyed import within_range
+from wayside.plans.telemetry.dashboards import WEATHER_PANELS, evaluate
 from wayside.plans.telemetry.metrics import COUNTERS, DATABASE_JOB
+from wayside.schemas import SCHEMAS
+from wayside.sources.live import LiveTable
 from wayside.sources.payloads import read_polls, weather_samples
-from wayside.sources.scratch import checkpoint
-from wayside.sources.tables import stream_table
-from wayside.streaming.sink import CATCH_UP, Batch, LiveTable, LiveTarget, StreamOptions
-
-POLL_ERRORS = LiveTable("poll_errors", "target string, ts timestamp")
+from wayside.sources.scratch import checkpoint, checkpoint_as_table
+from wayside.sources.tables import read_table, stream_table
+from wayside.streaming.sink import CATCH_UP, Batch, LiveTarget, StreamOptions
+
+POLL_KEY = ["target", "ts"]
+BY_TARGET = "pmod(hash(target), 64)"
+
+POLL_ERRORS = LiveTable("poll_errors", "target string, ts timestamp", partition="int(unix_seconds(ts) div 86400)")
+POLL_OUTCOMES = LiveTable(
+    "poll_outcomes",
+    "target string, ts timestamp, http_status int, duration_s double, outcome string",
+    partition=BY_TARGET,
+)
+POLL_SAMPLES = LiveTable(
+    "metric_samples", f"{SCHEMAS['metric_samples'].ddl}, series string", key=("ts", "metric", "series")
+)
 POLL_HEALTH = LiveTable(
     "poll_health",
     "target string, last_poll timestamp, api_up int, http_status int, request_duration_s double, errors_total bigint, "
     "last_success timestamp, last_response struct<ts: timestamp, http_status: int, duration_s: double>",
     key=("target",),
+    partition=BY_TARGET,
 )
 POLL_GAUGES = LiveTable(
     "poll_gauges",
     "target string, metric string, series string, ts timestamp, value double",
     key=("target", "metric", "series"),
+    partition=BY_TARGET,
 )
 LATEST_GAUGES = LiveTable(
     "latest_gauges", "metric string, series string, ts timestamp, value double", key=("metric", "series")
@@ -70,7 +86,7 @@ def live_poll_gauges(
             .agg(F.max("ts").alias("ts"), F.max_by("value", "ts").alias("value"))
             .select("target", "metric", series_text(F.map_from_entries("labels")).alias("series"), "ts", "value")
         )
-        known = batch.earlier(POLL_GAUGES).selectExpr(*POLL_GAUGES.key, "ts AS known_ts")
+        known = batch.earlier(POLL_GAUGES, polls.select("target")).selectExpr(*POLL_GAUGES.key, "ts AS known_ts")
         newer = reported.join(known, list(POLL_GAUGES.key), "left").where("known_ts IS NULL OR known_ts < ts")
         health = (
             _track_health(polls, batch)
@@ -84,6 +100,32 @@ def live_poll_gauges(
     return live.read(POLL_GAUGES).drop("ts")
 
 
+def live_poll_dashboard(
+    spark: SparkSession, data_dir: str, target: str | None = None, options: StreamOptions = CATCH_UP
+) -> DataFrame:
+    """Keep a history of every poll's weather and health samples, and return the weather panels over all of it.
+
+    The dashboards can take `target` as their data folder, also while the stream runs. An endpoint's health goes
+    on from where it stood. Only a late poll makes its endpoint's outcomes be replayed, to correct later samples.
+    """
+
+    def extend_history(logged: DataFrame, batch: Batch) -> None:
+        polls = checkpoint(read_polls(on_all_cores(logged, *POLL_KEY)).dropDuplicates(POLL_KEY))
+        outcomes = batch.write(POLL_OUTCOMES, polls.drop("stats", "seasons", "winds"))
+        starts = outcomes.groupBy("target").agg(F.min("ts").alias("since"))
+        starts = checkpoint_as_table(starts.join(batch.earlier(POLL_HEALTH, starts.select("target")), "target", "left"))
+        replayed = batch.earlier(POLL_OUTCOMES, starts.where("since <= last_poll").select("target"))
+        health = health_history(outcomes.unionByName(replayed), earlier=starts.where("since > last_poll"))
+        changed = lookup(health, starts.select("target", "since"), "target", spread_by="ts").where("ts >= since")
+        batch.write(POLL_SAMPLES, poll_samples(polls, changed).withColumn("series", series_text()))
+        _track_health(outcomes, batch)
+
+    live = LiveTarget(spark, target)
+    live.offer(POLL_SAMPLES, data_dir)
+    live.run(stream_table(spark, data_dir, "api_polls", options.files_per_batch), extend_history, options)
+    return evaluate(read_table(spark, live.path, "metric_samples"), WEATHER_PANELS, series.ALL_TIME)
+
+
 def live_latest_gauges(
     spark: SparkSession, data_dir: str, target: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
@@ -119,9 +161,10 @@ def live_tuple_rate(
 def _track_health(polls: DataFrame, batch: Batch) -> DataFrame:
     """Note a batch's new errors, then write and return the health of its endpoints."""
     errors = polls.where(F.col("outcome") == "error").select("target", "ts")
-    counted = within_range(batch.earlier(POLL_ERRORS), errors, ["ts"])
-    new_errors = batch.write(POLL_ERRORS, errors.distinct().join(counted, ["target", "ts"], "left_anti"))
-    return batch.write(POLL_HEALTH, updated_health(batch.earlier(POLL_HEALTH), polls, new_errors))
+    counted = batch.earlier(POLL_ERRORS, matching=errors)
+    new_errors = batch.write(POLL_ERRORS, errors.distinct().join(counted, POLL_KEY, "left_anti"))
+    so_far = batch.earlier(POLL_HEALTH, matching=polls.select("target"))
+    return batch.write(POLL_HEALTH, updated_health(so_far, polls, new_errors))
 
 
 def _in_slots_around(rows: DataFrame, time: str, new: DataFrame, offsets: list[int]) -> DataFrame:

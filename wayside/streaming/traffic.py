@@ -3,23 +3,32 @@
 No result depends on the order of arrival or on how the input is split into batches.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayside.functions.numbers import mean, ratio
+from wayside.functions.numbers import mean_parts, pooled_mean, ratio
+from wayside.functions.times import bucket_start
 from wayside.operators.joins import union_all
 from wayside.operators.keyed import within_range
 from wayside.plans.traffic.links import hourly_conditions, hourly_speeds, with_municipality
+from wayside.sources.live import LiveTable
+from wayside.sources.scratch import checkpoint_as_table
 from wayside.sources.tables import read_table, stream_table
-from wayside.streaming.sink import CATCH_UP, Batch, LiveTable, LiveTarget, StreamOptions
+from wayside.streaming.sink import CATCH_UP, Batch, LiveTarget, StreamOptions
 
-TRAFFIC_WINDOW = "5 minutes"
+TRAFFIC_WINDOW = timedelta(minutes=5)
 SPEED_TOTAL = "decimal(38,1)"
 
+WINDOW_TOTALS = ("avg_speed_kph_sum", "avg_speed_kph_count", "vehicle_count_sum", "vehicle_count_count")
 TRAFFIC_WINDOWS = LiveTable(
     "traffic_windows",
-    "window_start timestamp, municipality string, readings bigint, avg_speed double, avg_vehicles double",
+    "window_start timestamp, municipality string, readings bigint, avg_speed double, avg_vehicles double, "
+    f"avg_speed_kph_sum {SPEED_TOTAL}, avg_speed_kph_count bigint, "
+    "vehicle_count_sum bigint, vehicle_count_count bigint",
     key=("window_start", "municipality"),
+    partition="int(unix_seconds(window_start) div 86400)",
 )
 SEGMENT_SPEEDS = LiveTable(
     "segment_speeds",
@@ -40,19 +49,28 @@ WEATHER_IMPACT = LiveTable(
 def live_traffic_windows(
     spark: SparkSession, data_dir: str, target: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
-    """Keep the number of readings, mean speed and mean vehicle count per municipality and five minutes."""
-    speeds = stream_table(spark, data_dir, "historical_speeds", options.files_per_batch)
-    windows = (
-        with_municipality(options.watermarked(speeds, "timestamp"), read_table(spark, data_dir, "roads"))
-        .groupBy(F.window("timestamp", TRAFFIC_WINDOW), "municipality")
-        .agg(
-            F.count("*").alias("readings"),
-            mean("avg_speed_kph").alias("avg_speed"),
-            mean("vehicle_count").alias("avg_vehicles"),
+    """Keep the number of readings, mean speed and mean vehicle count per municipality and five minutes.
+
+    The table holds each window's sums and counts, and a batch adds to just the windows that it touches. A
+    reading thus counts however late it is, and there is no streaming state.
+    """
+    roads = read_table(spark, data_dir, "roads")
+
+    def add_readings(readings: DataFrame, batch: Batch) -> None:
+        gained = checkpoint_as_table(
+            with_municipality(readings, roads)
+            .groupBy(bucket_start("timestamp", TRAFFIC_WINDOW).alias("window_start"), "municipality")
+            .agg(F.count("*").alias("readings"), *mean_parts("avg_speed_kph"), *mean_parts("vehicle_count"))
         )
-        .select(F.col("window.start").alias("window_start"), "municipality", "readings", "avg_speed", "avg_vehicles")
-    )
-    return LiveTarget(spark, target).maintain(TRAFFIC_WINDOWS, windows, options)
+        so_far = batch.earlier(TRAFFIC_WINDOWS, matching=gained.select(*TRAFFIC_WINDOWS.key))
+        means = pooled_mean("avg_speed_kph").alias("avg_speed"), pooled_mean("vehicle_count").alias("avg_vehicles")
+        totals = (F.sum(name).alias(name) for name in ("readings", *WINDOW_TOTALS))
+        batch.write(TRAFFIC_WINDOWS, union_all([so_far, gained]).groupBy(*TRAFFIC_WINDOWS.key).agg(*means, *totals))
+
+    speeds = stream_table(spark, data_dir, "historical_speeds", options.files_per_batch)
+    live = LiveTarget(spark, target)
+    live.run(speeds.select("segment_id", "timestamp", "avg_speed_kph", "vehicle_count"), add_readings, options)
+    return live.read(TRAFFIC_WINDOWS).drop(*WINDOW_TOTALS)
 
 
 def live_weather_impact(
