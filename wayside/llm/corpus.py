@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayside.llm.kernels.words import slices_of
+from wayside.sources.paths import table_path
 from wayside.sources.scratch import checkpoint_as_table, scratch_scope
-from wayside.sources.tables import table_path
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
