@@ -5,31 +5,35 @@ from pyspark.sql import functions as F
 
 from wayside.functions.numbers import is_finite
 from wayside.functions.parsing import parse_number
+from wayside.functions.text import translate
 from wayside.operators.joins import lookup
 from wayside.sources.landing import Landing
 from wayside.sources.scratch import checkpoint
 
 SUFFIX = ".obj"
+KINDS = {"v": "vertex", "f": "triangle", "vn": "normal"}
 
 
 def read_obj_files(landing: Landing) -> tuple[DataFrame, DataFrame]:
     """The elements of all sound `*.obj` files, and the refused files with their `fault`.
 
-    An element has its `file_id`, its `kind` (`vertex` or `triangle`), its `element_id` from 0 per kind, the
-    `model_id` that the file's name gives, and `x`, `y`, `z` or the corners `v0`, `v1`, `v2`, counted from 0.
-    Lines other than `v` and `f` are ignored, as are colours, texture coordinates and normals.
+    An element has its `file_id`, its `kind` (`vertex`, `triangle` or `normal`), its `element_id` from 0 per kind
+    and the `model_id` that the file's name gives. A vertex has `x`, `y`, `z` and perhaps a colour `r`, `g`, `b`. A
+    triangle has the corners `v0`, `v1`, `v2` and perhaps their normals `n0`, `n1`, `n2`, all counted from 0.
+    Other lines are ignored, as are texture coordinates and the directions of normals.
     """
-    is_vertex = F.col("keyword") == "v"
+    is_vertex, is_triangle = F.col("keyword") == "v", (F.col("keyword") == "f") & (F.size("words") == 4)
     elements = checkpoint(
-        landing.keyword_lines(SUFFIX, ["v", "f"])
+        landing.keyword_lines(SUFFIX, list(KINDS))
         .withColumn("words", F.regexp_extract_all("line", F.lit(r"\S+"), 0))
         .select(
             "file_id",
-            F.when(is_vertex, "vertex").otherwise("triangle").alias("kind"),
+            translate(F.col("keyword"), KINDS).alias("kind"),
             F.col("index").alias("element_id"),
             F.left("file_name", F.length("file_name") - len(SUFFIX)).alias("model_id"),
-            *(F.when(is_vertex, parse_number(F.get("words", at))).alias(axis) for at, axis in enumerate("xyz", 1)),
-            *(F.when(~is_vertex & (F.size("words") == 4), _corner(at + 1)).alias(f"v{at}") for at in range(3)),
+            *(F.when(is_vertex, parse_number(F.get("words", at))).alias(name) for at, name in enumerate("xyzrgb", 1)),
+            *(F.when(is_triangle, _corner(at + 1)).alias(f"v{at}") for at in range(3)),
+            *(F.when(is_triangle, _corner_normal(at + 1)).alias(f"n{at}") for at in range(3)),
         )
     )
     refused = checkpoint(_refusals(landing.files().where(F.col("file_name").endswith(SUFFIX)), elements))
@@ -41,6 +45,10 @@ def _corner(word: int) -> Column:
     return F.try_subtract(F.substring_index(F.get("words", word), "/", 1).try_cast("bigint"), F.lit(1))
 
 
+def _corner_normal(word: int) -> Column:
+    return F.regexp_extract(F.get("words", word), r"\A[^/]*/[^/]*/(\+?\d+)\z", 1).try_cast("bigint") - 1
+
+
 def _refusals(files: DataFrame, elements: DataFrame) -> DataFrame:
     corners = ("v0", "v1", "v2")
     findings = elements.groupBy("file_id").agg(
