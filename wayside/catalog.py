@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 
 from wayside.plans.models import clouds, meshes, workflows
 from wayside.plans.telemetry import dashboards, metrics, polls
-from wayside.plans.traffic import analysis, congestion, exploration, imports, logistics, prediction, reports
+from wayside.plans.traffic import analysis, congestion, exploration, imports, logistics, prediction, reports, scheduling
 from wayside.streaming import incidents, telemetry, traffic
 
 MODULES = (
-    *(imports, exploration, analysis, reports, logistics, congestion, prediction),
+    *(imports, exploration, analysis, reports, logistics, scheduling, congestion, prediction),
     *(polls, metrics, dashboards),
     *(meshes, clouds, workflows),
     *(incidents, telemetry, traffic),
