@@ -2,14 +2,98 @@
 
 import json
 import re
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
-
-from wayside.sources.feeds import FEEDS, Feed
+from functools import cached_property
 
 SHAPE_FAULT = (0, "", "shape", None)
 
 
+@dataclass
+class Feed:
+    """The rules of a feed. Its key is its first `key_length` columns."""
+
+    ddl: str
+    key_length: int = 1
+    labels: dict[str, list[str]] = field(default_factory=dict)
+    never_blank: tuple[str, ...] = ()
+    blank_is_null: bool = False
+    aliases: dict[str, str] | None = None
+
+    @property
+    def columns(self) -> dict[str, str]:
+        return dict(column.split() for column in self.ddl.split(", "))
+
+    @cached_property
+    def key(self) -> list[str]:
+        return list(self.columns)[: self.key_length]
+
+
+# Other headers for the columns of roads.
+ROAD_ALIASES = {
+    "segment_id": "segment segmentID seg_id",
+    "road_id": "road roadID",
+    "from_lat": "from_latitude",
+    "from_lon": "from_longitude",
+    "to_lat": "to_latitude",
+    "to_lon": "to_longitude",
+    "length_m": "length_meters length",
+    "speed_limit_kph": "speed_limit",
+    "oneway": "one_way",
+    "municipality": "city muni",
+    "province": "state prov",
+}
+
+FEEDS = {
+    "roads": Feed(
+        "segment_id string, road_id string, from_lat decimal(9,6), from_lon decimal(9,6), to_lat decimal(9,6), "
+        "to_lon decimal(9,6), length_m decimal(10,1), road_type string, lanes int, speed_limit_kph int, oneway int, "
+        "municipality string, province string",
+        labels={"road_type": ["motorway", "trunk", "primary", "secondary", "residential"]},
+        blank_is_null=True,
+        aliases={alias: name for name, aliases in ROAD_ALIASES.items() for alias in aliases.split()},
+    ),
+    "truck_profiles": Feed(
+        "truck_id string, max_weight_tons decimal(6,2), height_m decimal(5,2), width_m decimal(5,2), hazmat int"
+    ),
+    "deliveries": Feed(
+        "delivery_id string, truck_id string, scheduled_departure_utc timestamp, scheduled_arrival_utc timestamp, "
+        "origin_name string, origin_lat decimal(9,6), origin_lon decimal(9,6), destination_name string, "
+        "destination_lat decimal(9,6), destination_lon decimal(9,6), priority string, commodity string, "
+        "per_km_cost_rand decimal(10,2), per_hour_cost_rand decimal(10,2)",
+        labels={"priority": ["low", "normal", "high", "urgent"]},
+    ),
+    "assignments": Feed(
+        "assignment_id string, delivery_id string, planned_departure_utc timestamp, planned_arrival_utc timestamp, "
+        "planned_distance_km decimal(8,1), planned_duration_min int, route_segments array<string>, status string, "
+        "reason string",
+        labels={"status": ["planned", "dispatched", "completed", "cancelled"]},
+        blank_is_null=True,
+    ),
+    "historical_speeds": Feed(
+        "segment_id string, timestamp timestamp, avg_speed_kph decimal(6,1), pct_freeflow decimal(5,3), "
+        "vehicle_count int, interval_minutes int, source string",
+        key_length=2,
+        never_blank=("timestamp",),
+    ),
+    "incidents": Feed(
+        "incident_id string, timestamp timestamp, type string, severity int, lat decimal(9,6), lon decimal(9,6), "
+        "affected_segment_id string, description string, source string",
+        labels={"type": ["accident", "roadwork", "closure", "hazard"]},
+        never_blank=("timestamp",),
+    ),
+    "weather": Feed(
+        "station_id string, timestamp timestamp, lat decimal(9,6), lon decimal(9,6), temperature_c decimal(5,2), "
+        "precip_mm_h decimal(6,2), wind_kph decimal(6,2), visibility_km decimal(6,2), wx_condition string, "
+        "nearest_segment_id string",
+        key_length=2,
+        labels={"wx_condition": ["clear", "cloudy", "rain", "storm", "fog"]},
+        never_blank=("timestamp", "lat", "lon"),
+    ),
+}
+
+
 def split_records(content: str) -> list[list[str | None]]:
     """Records of fields, with None for an unquoted empty one. Broken quoting raises ValueError."""
     records, fields, text, state = [], [], None, "start"
@@ -69,14 +153,14 @@ def read_value(text: str | None, sql_type: str):
 
 def read_file(content: str, feed: Feed) -> tuple[list[tuple], list[tuple]]:
     """A file's typed rows and its faults."""
-    columns = feed.schema.columns
+    columns = feed.columns
     try:
         header, *records = split_records(content) or [[]]
     except ValueError:
         return [], [SHAPE_FAULT]
     names = list(columns)
     if feed.aliases:
-        names = [next((name for name in columns if title in feed.aliases.get(name, ())), title) for title in header]
+        names = [feed.aliases.get(title, title) for title in header]
     if any(names.count(name) > 1 for name in columns) or any(len(record) != len(names) for record in records):
         return [], [SHAPE_FAULT]
 
@@ -87,7 +171,7 @@ def read_file(content: str, feed: Feed) -> tuple[list[tuple], list[tuple]]:
             text = texts.get(name)
             if text == "" and name not in feed.never_blank and (feed.blank_is_null or sql_type != "string"):
                 text = None
-            if text is None and name in feed.schema.key:
+            if text is None and name in feed.key:
                 faults.append((number, name, "null_key", None))
             if text is not None and text not in feed.labels.get(name, [text]):
                 faults.append((number, name, "bad_label", text))
@@ -107,7 +191,7 @@ def insert(rows: list[tuple], table: str, keys: set[tuple]) -> list[tuple]:
     """The rows whose key, which leads every table, is not in `keys` yet. It is afterwards."""
     added = []
     for row in rows:
-        key = row[: len(FEEDS[table].schema.key)]
+        key = row[: len(FEEDS[table].key)]
         if key not in keys:
             keys.add(key)
             added.append(row)
@@ -115,7 +199,7 @@ def insert(rows: list[tuple], table: str, keys: set[tuple]) -> list[tuple]:
 
 
 def keys_of(rows: list[dict], table: str) -> set[tuple]:
-    return {tuple(row[name] for name in FEEDS[table].schema.key) for row in rows}
+    return {tuple(row[name] for name in FEEDS[table].key) for row in rows}
 
 
 def load(files: list[dict], table: str, stored: list[dict]) -> list[tuple]:

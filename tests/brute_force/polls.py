@@ -3,7 +3,12 @@
 import json
 from dataclasses import dataclass, field
 
-from wayside.sources.payloads import METRIC_PREFIX, SEASON_METRIC, SENSOR_METRICS, STATS, WIND_METRIC
+# The metrics of the weather service.
+METRIC_PREFIX = "mars_insight_"
+SENSOR_METRICS = {"AT": "mars_insight_temp_celsius", "HWS": "mars_insight_wind_mps", "PRE": "mars_insight_pressure_pa"}
+SEASON_METRIC = "mars_insight_season_info"
+WIND_METRIC = "mars_insight_wind_dir_counts"
+STATS = ("av", "mn", "mx")
 
 
 @dataclass

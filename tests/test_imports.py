@@ -8,7 +8,6 @@ from tests.brute_force import feeds
 from tests.support import assert_same_rows, at, dicts, stored_rows, tuples, write_tables
 from wayside.plans.traffic import imports
 from wayside.sources import paths
-from wayside.sources.feeds import FEEDS
 from wayside.sources.releases import Target
 from wayside.sources.tables import read_table
 
@@ -20,7 +19,7 @@ def write_folder(folder, files):
     return str(folder)
 
 
-@pytest.mark.parametrize("table", FEEDS)
+@pytest.mark.parametrize("table", feeds.FEEDS)
 def test_loader_adds_the_first_row_of_each_new_key(spark, any_data, target, table):
     files, stored = stored_rows(any_data, "landing_files"), stored_rows(any_data, table)
     expected = feeds.load(files, table, stored)
@@ -39,7 +38,7 @@ def test_fault_report_names_every_bad_field(spark, any_data):
 
 
 def test_drops_load_all_or_nothing_and_only_once(spark, any_data, target):
-    stored = {table: stored_rows(any_data, table) for table in FEEDS}
+    stored = {table: stored_rows(any_data, table) for table in feeds.FEEDS}
     expected = feeds.load_all(stored_rows(any_data, "landing_files"), stored)
     assert {row[3] for row in expected} == {"loaded", "failed", "rolled_back", "skipped"}
 
@@ -54,7 +53,7 @@ def test_drops_load_all_or_nothing_and_only_once(spark, any_data, target):
 def test_plain_append_keeps_repeats_and_earlier_rows(spark, any_data, target):
     expected = []
     for file in feeds.files_of(stored_rows(any_data, "landing_files"), "historical_speeds"):
-        rows, faults = feeds.read_file(file["content"], FEEDS["historical_speeds"])
+        rows, faults = feeds.read_file(file["content"], feeds.FEEDS["historical_speeds"])
         expected += [] if faults else [(file["file_id"], number, *row) for number, row in enumerate(rows, 1)]
 
     assert_same_rows(imports.append_speed_feed(spark, any_data, target), expected)
@@ -95,7 +94,7 @@ def test_two_spellings_of_an_instant_are_one_key(spark, odd_data):
 
 @pytest.mark.parametrize("target_has_tables", [False, True])
 def test_a_restart_completes_an_import_that_stopped_halfway(spark, odd_data, target, monkeypatch, target_has_tables):
-    stored = {table: stored_rows(odd_data, table) for table in FEEDS}
+    stored = {table: stored_rows(odd_data, table) for table in feeds.FEEDS}
     if target_has_tables:
         write_tables(Path(target), **stored)
     move, moves_left = paths.move, iter(range(3))
@@ -128,8 +127,8 @@ def test_real_files_are_read_in_splits(spark, tmp_path, target, settings):
 
     outcomes = imports.load_all_feeds(spark, write_folder(tmp_path / "drop [1]", files), target)
 
-    assert_same_rows(outcomes, feeds.load_all(files, dict.fromkeys(FEEDS, [])))
-    for table in FEEDS:
+    assert_same_rows(outcomes, feeds.load_all(files, dict.fromkeys(feeds.FEEDS, [])))
+    for table in feeds.FEEDS:
         assert_same_rows(read_table(spark, target, table), feeds.load(files, table, []))
 
 
