@@ -1,9 +1,11 @@
-"""The convex hull of one task's points (Barber, Dobkin and Huhdanpaa, "The Quickhull algorithm", 1996).
+"""The convex hull of one task's points, by adding them in random order (Clarkson and Shor, 1989).
 
+That order keeps the expected time at n log n for every shape, cylinders included.
 Which side of a face a point lies on is decided in exact integer arithmetic wherever doubles leave doubt.
 Meshes are full of coplanar points, and separate tasks must agree on every one of them.
 """
 
+import heapq
 import math
 from collections import defaultdict
 from dataclasses import dataclass
@@ -40,7 +42,7 @@ def corners(points: np.ndarray) -> np.ndarray:
         apex = points[frame[0]].copy()
         apex[np.abs(np.array(normal(integers[frame]), object)).argmax()] += 2 * np.abs(points).max()
         return corners(np.vstack([points, apex]))[:-1]
-    return _Quickhull(points, integers, frame).true_corners()
+    return _GrowingHull(points, integers, frame).true_corners()
 
 
 def faces(points: np.ndarray) -> dict[Face, tuple[int, int, int]]:
@@ -49,7 +51,7 @@ def faces(points: np.ndarray) -> dict[Face, tuple[int, int, int]]:
     frame = _frame(integers)
     if len(frame) < 4:
         return {}
-    hull = _Quickhull(points, integers, frame)
+    hull = _GrowingHull(points, integers, frame)
     needed = hull.true_corners()
     if len(hull.planes) == 2 * len(needed) - 4:
         return {face: plane.normal for face, plane in hull.planes.items()}
@@ -84,8 +86,8 @@ class _Plane:
         return self.normal[0] * point[0] + self.normal[1] * point[1] + self.normal[2] * point[2] > self.level
 
 
-class _Quickhull:
-    """Starts from a tetrahedron and keeps adding the point that is farthest outside some face."""
+class _GrowingHull:
+    """Starts from a tetrahedron. Each point that is still outside waits at a face for its turn to be added."""
 
     def __init__(self, points: np.ndarray, integers: np.ndarray, frame: list[int]):
         self.planes: dict[Face, _Plane] = {}
@@ -93,12 +95,15 @@ class _Quickhull:
         self._doubt = DOUBT * np.abs(points).max()
         self._face_along: dict[tuple[int, int], Face] = {}
         self._outside: dict[Face, np.ndarray] = {}
+        self._turns = np.random.default_rng(0).permutation(len(points))
+        self._queue: list[tuple[int, int, Face]] = []
 
         a, b, c, d = frame
         self._add([(a, b, c), (b, a, d), (c, b, d), (a, c, d)], np.arange(len(points)))
-        while self._outside:
-            face = next(reversed(self._outside))
-            self._extend(face, int(self._outside[face][0]))
+        while self._queue:
+            _, apex, face = heapq.heappop(self._queue)
+            if face in self._outside:
+                self._extend(face, apex)
 
     def true_corners(self) -> np.ndarray:
         """The vertices at which at least three different planes meet."""
@@ -130,7 +135,7 @@ class _Quickhull:
         self._add(cone, orphans[orphans != apex])
 
     def _add(self, new_faces: list[Face], candidates: np.ndarray) -> None:
-        """Add faces and hand each the candidates that lie outside it, the farthest first."""
+        """Add faces and hand each the candidates that lie outside it."""
         for face in new_faces:
             a, b, c = face
             direction = normal(self._integers[[a, b, c]])
@@ -144,5 +149,7 @@ class _Quickhull:
             for unsure in np.flatnonzero(np.abs(heights) <= self._doubt):
                 is_outside[unsure] = plane.is_below(self._rows[candidates[unsure]])
             if is_outside.any():
-                self._outside[face] = candidates[is_outside][np.argsort(-heights[is_outside])]
+                waiting = self._outside[face] = candidates[is_outside]
+                first = int(waiting[self._turns[waiting].argmin()])
+                heapq.heappush(self._queue, (int(self._turns[first]), first, face))
                 candidates = candidates[~is_outside]
