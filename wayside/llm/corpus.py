@@ -20,6 +20,7 @@ SCHEMAS = {
 }
 
 CHUNK_BYTES = 1 << 20
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,6 +28,15 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 6 MB at a time, unless the session has a setting of its own.
+
+    With Spark's 64 MB, the buffers on both sides take several hundred megabytes per task outside of the heap.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
@@ -62,10 +72,15 @@ def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.
     return (texts[part].fill_null("") for part in slices_of(sizes, chunk_bytes))
 
 
+def sample_chunks(texts: list[bytes]) -> Iterator[pa.Array]:
+    """The texts of a `labelled_sample` as Arrow arrays of about `CHUNK_BYTES`."""
+    return (pa.array(texts[part], pa.string()) for part in slices_of([len(text) for text in texts], CHUNK_BYTES))
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int, seed: int = 0
-) -> tuple[pa.Array, np.ndarray]:
-    """Fetch whole texts with their labels to train on: at most `max_rows` of them, and at most `max_bytes`.
+) -> tuple[list[bytes], np.ndarray]:
+    """Fetch whole texts, in UTF-8, with their labels to train on: at most `max_rows`, and at most `max_bytes`.
 
     `labels` has `doc_id` and `label`. Either label gets up to half of the rows, drawn by a hash, so that a
     rare one is well covered and reruns agree. Labels other than 0 and 1 and rows without an id are ignored.
@@ -88,8 +103,8 @@ def labelled_sample(
         queue = sample.select("turn", "bytes").orderBy("turn").limit(max_rows).toArrow()
         fitting = queue["turn"].to_numpy()[queue["bytes"].to_numpy().cumsum(dtype=np.int64) <= max_bytes]
         drawn = sample.where(F.col("turn") <= int(fitting[-1])) if len(fitting) else sample.limit(0)
-        fetched = drawn.toArrow().sort_by("turn")
-    return fetched["text"].combine_chunks(), fetched["label"].to_numpy()
+        rows = sorted(drawn.select("turn", F.col("text").cast("binary"), "label").toLocalIterator())
+    return [bytes(row.text) for row in rows], np.array([row.label for row in rows], int)
 
 
 def keep_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:

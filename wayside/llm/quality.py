@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayside.llm.corpus import labelled_sample, text_chunks, text_function
+from wayside.llm.corpus import labelled_sample, sample_chunks, text_function
 from wayside.llm.kernels.learning import (
     Weights,
     balanced_batch,
@@ -81,11 +81,11 @@ def train_quality(
     return fit(texts, targets, steps, seed)
 
 
-def fit(texts: pa.Array, labels: np.ndarray, steps: int, seed: int = 0) -> QualityModel:
+def fit(texts: list[bytes], labels: np.ndarray, steps: int, seed: int = 0) -> QualityModel:
     """Train on texts that are at hand."""
     if len(set(labels.tolist())) < 2:
         return QualityModel(base_rate(labels))
-    described = [describe_passages(chunk) for chunk in text_chunks(texts)]
+    described = [describe_passages(chunk) for chunk in sample_chunks(texts)]
     bags = [bag for features, bounds in described for bag in np.split(features, bounds[1:-1])]
     typical = np.stack([bag[len(bag) // 2] for bag in bags])
     centre, spread = typical.mean(axis=0), typical.std(axis=0) + LEAST_SPREAD

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayside.llm.corpus import labelled_sample, text_chunks, text_function
+from wayside.llm.corpus import labelled_sample, sample_chunks, text_function
 from wayside.llm.kernels import gru
 from wayside.llm.kernels.learning import Weights, balanced_batch, base_rate, minimise, sigmoid, softmax_by_run
 from wayside.llm.kernels.words import ALPHANUMERIC, GOLDEN, LOW_BYTES, enumerate_runs, mix, offsets_of, split_words
@@ -51,7 +51,7 @@ class ToxicityModel:
         """How likely the text is toxic, from 0 to 1. Every word is read; null and wordless texts score 0."""
         if self.weights is None:
             return F.when(F.regexp_like(text, F.lit(r"[\p{L}\p{N}]")), self.prior).otherwise(0.0)
-        return text_function(self.score_texts, "double", chunk_bytes=4 << 20)(text)
+        return text_function(self.score_texts, "double", chunk_bytes=2 << 20)(text)
 
     def score_texts(self, texts: pa.Array) -> pa.Array:
         keys, sequence, bounds = _read(texts)
@@ -96,12 +96,12 @@ class _Example:
     sequence: np.ndarray
 
 
-def fit(texts: pa.Array, labels: np.ndarray, steps: int, seed: int = 0) -> ToxicityModel:
+def fit(texts: list[bytes], labels: np.ndarray, steps: int, seed: int = 0) -> ToxicityModel:
     """Train on texts that are at hand."""
     if len(set(labels.tolist())) < 2:
         return ToxicityModel(base_rate(labels))
-    examples = [example for chunk in text_chunks(texts) for example in _examples(chunk)]
-    counts = np.zeros((2, 1 << KEY_BITS), np.float32)
+    examples = (example for chunk in sample_chunks(texts) for example in _examples(chunk))
+    counts = np.zeros((2, 1 << KEY_BITS), np.min_scalar_type(len(texts)))
     for example, label in zip(examples, labels):
         counts[label][example.keys] += 1
     balance = float((counts[1].sum() + 1) / (counts[0].sum() + 1))
@@ -109,7 +109,7 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int, seed: int = 0) -> Toxic
 
     def gradient(weights: Weights) -> Weights:
         drawn = balanced_batch(labels, BATCH_DOCUMENTS, random)
-        batch = [examples[index] for index in drawn]
+        batch = _examples(pa.array([texts[index] for index in drawn], pa.string()))
         n_distinct = [len(example.keys) for example in batch]
         keys = np.concatenate([example.keys for example in batch])
         sequence = np.concatenate([example.sequence + first for example, first in zip(batch, offsets_of(n_distinct))])
@@ -123,7 +123,8 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int, seed: int = 0) -> Toxic
     initial["offset"] -= SOFT_MEAN_BONUS
     initial |= {name: np.zeros((EMBEDDING_ROWS, EMBEDDING_SIZE), np.float32) for name in ("words", "characters")}
     trained = minimise(initial, gradient, steps, rate=0.03, decay=0.01)
-    return ToxicityModel(base_rate(labels), trained, _log_ratio(*counts, balance).astype(np.float16))
+    table = [_log_ratio(*part, balance).astype(np.float16) for part in np.split(counts, 64, axis=1)]
+    return ToxicityModel(base_rate(labels), trained, np.concatenate(table))
 
 
 def _examples(texts: pa.Array) -> list[_Example]:
