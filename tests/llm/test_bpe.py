@@ -52,7 +52,7 @@ def test_sample_documents_are_encoded_once(spark, tiny_data, library):
         decoded = library.decode(ids, skip_special_tokens=False)
         expected.append((row["doc_id"], len(ids), sha256(",".join(map(str, ids))), sha256(decoded)))
     result = token_digests(spark, tiny_data)
-    assert result._jdf.queryExecution().optimizedPlan().toString().count("on_batches(") == 1
+    assert result._jdf.queryExecution().optimizedPlan().toString().count("on_batch(") == 1
     assert_same_rows(result, expected)
 
 

@@ -4,7 +4,6 @@ import json
 import os
 import re
 import sys
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 from pathlib import Path
@@ -17,14 +16,14 @@ from pyspark.sql import functions as F
 from tokenizers import Regex
 from tokenizers.decoders import Replace
 
-from wayside.llm.corpus import text_chunks
+from wayside.llm.corpus import text_function
 from wayside.llm.kernels import pieces
 from wayside.llm.kernels.merges import MergeTable
 from wayside.llm.kernels.words import flat_bytes, offsets_of, slices_of
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 CHUNK_BYTES = 8 << 20
-CHUNK_TOKENS = 1 << 20
+CHUNK_TOKENS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -42,13 +41,16 @@ class BytePairCodec:
 
         Where a text spells out a special token, it gets that token's id.
         """
+        return text_function(self.encode_texts, "array<int>", CHUNK_BYTES)(text)
 
-        # Spark would inline a function of the same kind as `decode` into that, and so encode twice.
-        def on_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in batches:
-                yield from map(self.encode_texts, text_chunks(texts, CHUNK_BYTES))
+    def round_trip(self, text: Column | str) -> Column:
+        """The text's `ids` and what they are `decoded` to. Asking for the two apart would encode twice."""
 
-        return F.arrow_udf(on_batches, "array<int>")(text)
+        def both(texts: pa.Array) -> pa.Array:
+            ids = self.encode_texts(texts)
+            return pa.StructArray.from_arrays([ids, self.decode_ids(ids)], ["ids", "decoded"])
+
+        return text_function(both, "ids array<int>, decoded string", CHUNK_BYTES)(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of token ids, special ones included.
@@ -57,8 +59,7 @@ class BytePairCodec:
         """
 
         def on_batch(lists: pa.Array) -> pa.Array:
-            parts = slices_of(pc.list_value_length(lists).fill_null(0).to_numpy(), CHUNK_TOKENS)
-            return pa.concat_arrays([self.decode_ids(lists[part]) for part in parts])
+            return self.decode_ids(lists)
 
         return F.arrow_udf(on_batch, "string")(ids)
 
@@ -76,6 +77,10 @@ class BytePairCodec:
         return pa.ListArray.from_arrays(in_order.offsets.take(offsets.searchsorted(borders)), in_order.values)
 
     def decode_ids(self, lists: pa.Array) -> pa.Array:
+        parts = slices_of(pc.list_value_length(lists).fill_null(0).to_numpy(), CHUNK_TOKENS)
+        return pa.concat_arrays([self._decode_lists(lists[part]) for part in parts])
+
+    def _decode_lists(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()
         unknown = len(self.bytes_of_id) - 1
         content, offsets = flat_bytes(self.bytes_of_id.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))

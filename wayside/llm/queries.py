@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wayside.llm.bpe import load_codec, tokenize
-from wayside.llm.corpus import read_corpus
+from wayside.llm.bpe import load_codec
+from wayside.llm.corpus import read_corpus, use_small_batches
 from wayside.llm.exact_dedup import find_copies
 from wayside.llm.extraction import extract_main_text
 from wayside.llm.jaccard_join import jaccard_classes
@@ -26,13 +26,13 @@ QUALITY_TEST_FOLD = (4, 2)
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, and its length."""
-    pages = on_all_cores(read_corpus(spark, data_dir, "pages"))
+    pages = on_all_cores(_read(spark, data_dir, "pages"))
     return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of equal texts, of which that with the largest id stays."""
-    return find_copies(read_corpus(spark, data_dir, "documents")).drop("text_hash")
+    return find_copies(_read(spark, data_dir, "documents")).drop("text_hash")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,48 +42,48 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class and number of links, at a similarity of 0.8 between five-word shingles."""
-    return jaccard_classes(read_corpus(spark, data_dir, "documents")).drop("text_hash")
+    return jaccard_classes(_read(spark, data_dir, "documents")).drop("text_hash")
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that every document names or quotes."""
-    return scan_licenses(read_corpus(spark, data_dir, "documents")).drop("matches")
+    return scan_licenses(_read(spark, data_dir, "documents")).drop("matches")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes of every document, with the size and the target of its source."""
-    mix = standard_mix(read_corpus(spark, data_dir, "documents"))
+    mix = standard_mix(_read(spark, data_dir, "documents"))
     return mix.taken().select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, and whether its label was held out of training."""
     labels = _training_labels(spark, data_dir, "quality", QUALITY_TEST_FOLD)
-    model = train_quality(read_corpus(spark, data_dir, "documents"), labels)
+    model = train_quality(_read(spark, data_dir, "documents"), labels)
     return _scores(spark, data_dir, model.score("text"), QUALITY_TEST_FOLD)
 
 
 def archived_pages(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write all pages to a web archive in the new folder `target`, and describe the records as they read back."""
-    archive = write_archive(read_corpus(spark, data_dir, "pages"), target or new_folder(spark))
+    archive = write_archive(_read(spark, data_dir, "pages"), target or new_folder(spark))
     return archive.read().select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
 
 
 def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Encode and decode every document: its number of tokens, and the digests of its ids and of the decoded text."""
-    codec = load_codec(vocabulary)
-    return tokenize(on_all_cores(read_corpus(spark, data_dir, "documents")), codec).select(
+    coded = load_codec(vocabulary).round_trip("text").alias("coded")
+    return on_all_cores(_read(spark, data_dir, "documents")).select("doc_id", coded).select(
         "doc_id",
-        "n_tokens",
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """A model trained on the folder's labelled documents outside of the test fold."""
     labels = _training_labels(spark, data_dir, "toxic", TOXICITY_TEST_FOLD)
-    return train_toxicity(read_corpus(spark, data_dir, "documents"), labels)
+    return train_toxicity(_read(spark, data_dir, "documents"), labels)
 
 
 def standard_mix(docs: DataFrame) -> Mix:
@@ -93,16 +93,21 @@ def standard_mix(docs: DataFrame) -> Mix:
     return mix_sources(docs, weights, total_share=1.5, max_epochs=2)
 
 
+def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    use_small_batches(spark)
+    return read_corpus(spark, data_dir, name)
+
+
 def _in_fold(fold: tuple[int, int]) -> Column:
     modulus, remainder = fold
     return (F.crc32(F.col("doc_id").cast("string")) % modulus).eqNullSafe(remainder)
 
 
 def _training_labels(spark: SparkSession, data_dir: str, name: str, test_fold: tuple[int, int]) -> DataFrame:
-    return read_corpus(spark, data_dir, "labels").where(~_in_fold(test_fold)).select("doc_id", F.col(name).alias("label"))
+    return _read(spark, data_dir, "labels").where(~_in_fold(test_fold)).select("doc_id", F.col(name).alias("label"))
 
 
 def _scores(spark: SparkSession, data_dir: str, score: Column, test_fold: tuple[int, int]) -> DataFrame:
-    docs = on_all_cores(read_corpus(spark, data_dir, "documents"))
+    docs = on_all_cores(_read(spark, data_dir, "documents"))
     scored = docs.select("doc_id", _in_fold(test_fold).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= SCORE_THRESHOLD).cast("int"))
