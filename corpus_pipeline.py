@@ -4,9 +4,10 @@ A stage is a function of the session, the documents that the stage before it kep
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wayside.llm.bpe import load_codec, tokenize
-from wayside.llm.corpus import or_empty, read_corpus
+from wayside.llm.bpe import load_codec
+from wayside.llm.corpus import or_empty, read_corpus, use_small_batches
 from wayside.llm.exact_dedup import drop_copies
 from wayside.llm.jaccard_join import drop_near_copies
 from wayside.llm.queries import SCORE_THRESHOLD, standard_mix, toxicity_model
@@ -37,9 +38,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ids, and tell whether they decode to it again."""
-    codec = load_codec()
-    round_trips = (codec.decode("ids") == or_empty("text")).alias("round_trips")
-    return tokenize(on_all_cores(docs), codec).select("doc_id", "lang", "source", "n_tokens", "ids", round_trips)
+    use_small_batches(spark)
+    coded = on_all_cores(docs).withColumn("coded", load_codec().round_trip("text"))
+    n_tokens = F.size("coded.ids").cast("long").alias("n_tokens")
+    round_trips = (F.col("coded.decoded") == or_empty("text")).alias("round_trips")
+    return coded.select("doc_id", "lang", "source", n_tokens, "coded.ids", round_trips)
 
 
 STAGES = [
