@@ -33,11 +33,18 @@ def test_collision_rate_is_the_generalised_jaccard_similarity(spark):
         assert estimate == pytest.approx(exact, abs=0.008)
 
 
+def test_skipping_hopeless_draws_changes_no_fingerprint(spark):
+    bags = spark.range(20_000).selectExpr("id % 20 AS bag", "id AS term", "2 + id div 20 % 2 AS weight", "2500 AS n")
+    skipping, complete = (sorted(tuples(weighted_fingerprints(bags, ["bag"], 8, total))) for total in ("n", None))
+    assert skipping == complete
+
+
 def test_odd_rows_and_weights_from_counts(spark):
     random = Random(0)
     head, tail, other = (prose(random, 50_000) for _ in range(3))
     texts = [None, "", " \t", "One", "one ", f"{head} {tail}", f"{head} {other}", "a b c " * 10, "a b c " * 100]
-    result = fingerprint_documents(with_clashing_columns(documents(spark, [*enumerate(texts), (3, "One"), (None, "one")])))
+    docs = documents(spark, [*enumerate(texts), (3, "One"), (None, "one")])
+    result = fingerprint_documents(with_clashing_columns(docs))
     rows = tuples(result.select("doc_id", "fingerprint"))
     prints = dict(rows)
     assert len(rows) == len(texts) + 1

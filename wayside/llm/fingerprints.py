@@ -21,6 +21,10 @@ from wayside.llm.corpus import or_empty, text_hash
 SLOT_DIGITS = 4
 DRAW_BITS = 44
 
+# The least a of a bag is exponential with its total weight as the rate, so it exceeds this many times its mean in
+# one slot of 10^13. Since a >= e1 * u / w, most draws can be seen to be that large without a logarithm.
+HOPELESS = 30.0
+
 
 def fingerprint_documents(docs: DataFrame, n_slots: int = 64, term_words: int = 3) -> DataFrame:
     """The `fingerprint` of each whole text, with its `doc_id` and `text_hash`.
@@ -47,24 +51,25 @@ def fingerprint_documents(docs: DataFrame, n_slots: int = 64, term_words: int =
     bags = (
         rows.withColumn("terms", F.sort_array(terms))
         .withColumn("run_ends", run_ends)
-        .select("doc_id", "text_hash", F.inline(F.transform("run_ends", weighted)))
+        .withColumn("total", F.size("terms"))
+        .select("doc_id", "text_hash", "total", F.inline(F.transform("run_ends", weighted)))
     )
-    return weighted_fingerprints(bags, ["doc_id", "text_hash"], n_slots)
+    return weighted_fingerprints(bags, ["doc_id", "text_hash"], n_slots, "total")
 
 
-def weighted_fingerprints(bags: DataFrame, keys: list[str], n_slots: int = 64) -> DataFrame:
+def weighted_fingerprints(bags: DataFrame, keys: list[str], n_slots: int = 64, total: str | None = None) -> DataFrame:
     """The `fingerprint` of each bag, from rows of its `keys`, a `term` and a `weight`, such as a count or tf-idf.
 
-    Weights may be fractions. Terms without a positive weight are ignored, and of a repeated term the largest
-    weight counts. A fingerprint has four hexadecimal digits per slot.
+    Weights may be fractions, but a bag's should add up to 1 or more. Terms without a positive weight are ignored,
+    and of a repeated term the largest weight counts. A fingerprint has four hexadecimal digits per slot. If
+    `total` names a column with the bag's whole weight, draws that cannot win their slot are not worked out.
     """
     slots = [f"_slot_{slot}" for slot in range(n_slots)]
-    least = bags.where(F.col("weight") > 0).groupBy(*keys).agg(
-        *(F.min(_sample(slot)).alias(name) for slot, name in enumerate(slots))
-    )
-    mask = 16**SLOT_DIGITS - 1
-    digits = F.transform(F.array(*slots), lambda sample: F.lpad(F.hex(F.xxhash64(sample).bitwiseAND(mask)), SLOT_DIGITS, "0"))
-    return least.select(*keys, F.lower(F.array_join(digits, "")).alias("fingerprint"))
+    bound = F.lit(1.0) if total is None else HOPELESS * F.col("weight") / F.col(total)
+    terms = bags.where(F.col("weight") > 0).withColumn("_bound", bound)
+    least = terms.groupBy(*keys).agg(*(F.min(_sample(slot)).alias(name) for slot, name in enumerate(slots)))
+    digits = (F.expr(f"lpad(hex({name} & {16**SLOT_DIGITS - 1}), {SLOT_DIGITS}, '0')") for name in slots)
+    return least.select(*keys, F.lower(F.concat(*digits)).alias("fingerprint"))
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
@@ -82,4 +87,5 @@ def _sample(slot: int) -> Column:
     minus_e1 = f"log1p(-{first})"
     r = f"ln((1 + ln({second}) / {minus_e1}) / {u})"
     t = f"floor(ln(weight / {u}) / {r})"
-    return F.expr(f"IF(weight = 1, {draws[0]}, floor(-expm1({minus_e1} * exp(-{r} * {t})) * {scale}))")
+    worked_out = f"floor(-expm1({minus_e1} * exp(-{r} * {t})) * {scale})"
+    return F.expr(f"IF(weight = 1 OR weight > 1 AND {first} * {u} > _bound, {draws[0]}, {worked_out})")
