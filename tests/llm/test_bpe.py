@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, stored_rows, tuples
 from wayside.llm.bpe import load_codec, tokenize
 from wayside.llm.queries import token_digests
 
-FRAGMENTS = ["'", "s", "re", "ll", "d", " ", "\n", "\xa0", "\x85", "\x1c", "the", "é", "1", "²", "!", "<|endoftext|>", "<|"]
+FRAGMENTS = ["'", "s", "re", "ll", "d", " ", "\n", "\xa0", "\x85", "\x1c", "the", *"é1²!", "<|endoftext|>", "<|"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=20).map("".join)
 
 

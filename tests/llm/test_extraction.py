@@ -23,6 +23,7 @@ FIRST = "The old bridge over the river opened again on Monday, after repairs tha
 SECOND = "Drivers had been using a ferry, which carried forty cars an hour. It will now be sold, the council said."
 REMARK = "I have waited for this for a long time, and I must say that the ferry was far more pleasant than the road."
 LINKS = '<a href="/a">Home</a> <a href="/b">Local news</a> <a href="/c">Weather</a>'
+SCRAPS = "< > </ <p> </p> <li> <td> <a href= ' \" <!-- <script> <br> </div> <div> &# x".split()
 
 LAYOUTS = {
     "semantic": f"""<title>{TITLE} - Gazette</title><header><h1>Gazette</h1><p>All the news of the valley.</p></header>
@@ -66,7 +67,7 @@ def test_text_is_decoded_and_spaced():
     assert extract(page) == f"Fish & chips\n\n{FIRST} 1 < 2, unbroken é <i>\n\nOne\n\nTwo\n\n{SECOND}"
 
 
-@given(st.lists(st.sampled_from("< > </ <p> </p> <li> <td> <a href= ' \" <!-- <script> <br> </div> <div> &# x".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 @settings(deadline=None)
 def test_any_markup_can_be_read(parts):
     assert all(block == " ".join(block.split()) for block in extract("".join(parts)).split("\n\n"))
@@ -100,7 +101,8 @@ def test_odd_rows(spark):
 def test_own_labels_teach_another_idea_of_content(spark):
     random = Random(0)
     pairs = [(prose(random, 20), prose(random, 20)) for _ in range(41)]
-    pages = [(f"<article><p>{story}</p></article><div class=comments><p>{reply}</p></div>", reply) for story, reply in pairs]
+    layout = "<article><p>{}</p></article><div class=comments><p>{}</p></div>"
+    pages = [(layout.format(story, reply), reply) for story, reply in pairs]
     model = train_extractor(table(spark, "html string, text string", [*pages[1:], (None, None)]), steps=60)
     found = table(spark, "html string", pages[:1]).select(model.main_text("html"), model.blocks("html"))
     ((text, blocks),) = tuples(found)

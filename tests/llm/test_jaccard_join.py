@@ -61,7 +61,8 @@ def test_odd_rows_and_crowds_across_blocks(spark, no_broadcast):
         *[" ".join(base)] * 5,
         *(None, "", " \n", "two words", "TWO\twords", "two words more"),
     ]
-    rows = [*enumerate(texts), (3, texts[3]), (3, prose(random, 50)), (None, texts[0]), (None, "no id"), (-1, texts[95])]
+    rows = [*enumerate(texts), (3, texts[3]), (3, prose(random, 50))]
+    rows += [(None, texts[0]), (None, "no id"), (-1, texts[95])]
     found = jaccard_classes(with_clashing_columns(documents(spark, rows)), block_words=12_000)
     assert_same_rows(found.select(*FIGURES), brute_force(rows))
 

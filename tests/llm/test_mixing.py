@@ -50,7 +50,8 @@ def test_sample_documents(spark, small_data):
 
 def test_odd_rows(spark, no_broadcast):
     random = Random(0)
-    rows = [(doc_id, prose(random, random.randrange(40)), random.choice(["hot", "hot", "é", "", None])) for doc_id in range(200)]
+    sources = ["hot", "hot", "é", "", None]
+    rows = [(doc_id, prose(random, random.randrange(40)), random.choice(sources)) for doc_id in range(200)]
     rows += [(300, None, "empty"), (301, " \n", "empty"), (302, "w " * 50_000, "long"), (None, "a\xa0b c", "Z")]
     rows += [(303, "said three times", "Z")] * 3
     docs = with_clashing_columns(table(spark, DOCUMENT_COLUMNS, rows))
@@ -61,7 +62,8 @@ def test_odd_rows(spark, no_broadcast):
     resampled = mix.resample(docs)
     assert resampled.columns == docs.columns
     by_id = {row[0]: row for row in rows}
-    expected = [by_id[row["doc_id"]] for row in taken if row["size"] for _ in range(int(row["taken"] / row["size"] + 0.5))]
+    passes = [(row["doc_id"], int(row["taken"] / row["size"] + 0.5)) for row in taken if row["size"]]
+    expected = [by_id[doc_id] for doc_id, count in passes for _ in range(count)]
     assert_same_rows(resampled.select("doc_id", "text", "source"), expected)
 
 
@@ -79,14 +81,16 @@ def test_schedule_is_even_and_does_not_depend_on_partitions(spark):
     slots, tokens = defaultdict(Counter), Counter()
     for piece in schedule.to_pylist():
         slots[piece["slot"]][piece["source"]] += piece["n_tokens"]
-        tokens.update((piece["doc_id"], piece["epoch"], piece["first_token"] + place) for place in range(piece["n_tokens"]))
+        places = range(piece["first_token"], piece["first_token"] + piece["n_tokens"])
+        tokens.update((piece["doc_id"], piece["epoch"], place) for place in places)
     assert set(tokens.values()) == {1}
     assert sum(list(block.values()) != [16] for block in slots.values()) <= 3
 
     seen = Counter()
     for count, slot in enumerate(sorted(slots), 1):
         seen.update(slots[slot].keys())
-        assert [seen[source] for source in "abcd"] == pytest.approx([count * share / 8 for share in (5, 2, 1, 0)], abs=4)
+        due = [count * share / 8 for share in (5, 2, 1, 0)]
+        assert [seen[source] for source in "abcd"] == pytest.approx(due, abs=4)
 
 
 def test_empty_table(spark):

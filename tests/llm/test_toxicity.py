@@ -28,7 +28,8 @@ def model(spark):
 
 def test_gradient_of_the_network():
     random = np.random.default_rng(0)
-    weights = {name: value + random.normal(0, 0.1, value.shape) for name, value in gru.initial_weights(4, 3, random).items()}
+    initial = gru.initial_weights(4, 3, random)
+    weights = {name: value + random.normal(0, 0.1, value.shape) for name, value in initial.items()}
     weights["words"] = random.standard_normal((6, 4, 5))
     present, importance = np.arange(6)[:, None] < np.array([6, 1, 3, 6, 2]), random.standard_normal(5)
     slopes, d_inputs = gru.window_logits_with_gradient(weights, weights["words"], present)[1](importance)
@@ -78,6 +79,7 @@ def test_held_out_accuracy(spark, medium_data):
     labels = {row["doc_id"]: row["toxic"] for row in stored_rows(medium_data, "labels")}
     rows = dicts(toxicity_scores(spark, medium_data))
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.7) for row in rows)
-    clean, toxic = ([row["predicted"] for row in rows if row["held_out"] and labels.get(row["doc_id"]) == label] for label in (0, 1))
+    held_out = [row for row in rows if row["held_out"]]
+    clean, toxic = ([row["predicted"] for row in held_out if labels.get(row["doc_id"]) == label] for label in (0, 1))
     assert np.mean(toxic) >= 0.9
     assert np.mean(clean) <= 0.02

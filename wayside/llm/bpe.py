@@ -140,12 +140,13 @@ def tokenize(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
 
 def _require_plain_byte_level(definition: dict) -> None:
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
+    added = definition.get("added_tokens", ())
     extras = [
         definition.get("normalizer"),
         splitter.get("add_prefix_space"),
         not splitter.get("use_regex", True),
         *(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
-        *(token.get(name) for token in definition.get("added_tokens", ()) for name in ("single_word", "lstrip", "rstrip")),
+        *(token.get(name) for token in added for name in ("single_word", "lstrip", "rstrip")),
     ]
     if model.get("type") != "BPE" or splitter.get("type") != "ByteLevel" or any(extras):
         raise ValueError("Only plain byte-level BPE vocabularies are supported.")

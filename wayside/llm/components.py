@@ -24,7 +24,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     stars = checkpoint_as_table(links.select("node", "root").coalesce(tasks).mapInArrow(_contract, LINK_COLUMNS))
     while not _are_disjoint(stars):
         beyond = stars.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("beyond"))
-        skipped = lookup(stars, beyond, "root", "node", "left").select("node", F.coalesce("beyond", "root").alias("root"))
+        skipped = lookup(stars, beyond, "root", spread_by="node", how="left")
+        skipped = skipped.select("node", F.coalesce("beyond", "root").alias("root"))
         stars = checkpoint_as_table(skipped.repartition(tasks, "node").mapInArrow(_contract, LINK_COLUMNS))
     return stars
 

@@ -53,7 +53,8 @@ def jaccard_classes(
         raise ValueError("The threshold must lie in (0, 1], and a shingle needs at least one word.")
     rows = docs.select("doc_id", text_hash("text").alias("text_hash"), or_empty("text").alias("text"))
     sign = text_function(partial(minhash.sign, width=shingle_words, n_trees=n_trees), minhash.SIGNATURE_TYPE)
-    signed = checkpoint_as_table(rows.withColumn("signature", sign("text")).select("doc_id", "text_hash", "signature.*"))
+    signatures = rows.withColumn("signature", sign("text"))
+    signed = checkpoint_as_table(signatures.select("doc_id", "text_hash", "signature.*"))
     nodes = checkpoint_as_table(
         signed.groupBy("words_digest", "n_words")
         .agg(F.count("*").alias("copies"), F.min(_row_key()).alias("first"), F.any_value("paths").alias("paths"))
@@ -77,7 +78,8 @@ def _row_key() -> Column:
 
 def _with_texts(nodes: DataFrame, stars: DataFrame, rows: DataFrame) -> DataFrame:
     """The nodes that have candidates, each with its `neighbourhood`, its `text` and its `weight` in a block."""
-    placed = stars.union(stars.select(F.col("root").alias("node"), "root").distinct()).withColumnRenamed("root", "neighbourhood")
+    centres = stars.select(F.col("root").alias("node"), "root").distinct()
+    placed = stars.union(centres).withColumnRenamed("root", "neighbourhood")
     wanted = checkpoint_as_table(nodes.join(placed, "node"))
     texts = rows.select(_row_key().alias("first"), "text").join(wanted.select("first"), "first", "left_semi")
     weight = (F.col("n_words") + TEXT_OVERHEAD_WORDS).alias("weight")
@@ -100,13 +102,14 @@ def _thin_crowds(members: DataFrame, shingle_words: int, threshold: float, block
         return members
     shingles = text_function(partial(minhash.shingle_sets, width=shingle_words), "array<bigint>")
     crowded = lookup(members, crowds, "neighbourhood", "node")
+    common = F.when(F.col("holders") > 1, F.col("shingle"))
     tally = checkpoint_as_table(
         crowded.select("neighbourhood", "n_members", "node", F.explode(shingles("text")).alias("shingle"))
         .groupBy("neighbourhood", "n_members", "shingle")
         .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
         .where((F.col("holders") == 1) | (2 * F.col("holders") > F.col("n_members")))
         .groupBy("neighbourhood", F.when(F.col("holders") == 1, F.col("node")).alias("node"))
-        .agg(F.count("*").alias("n_private"), F.collect_list(F.when(F.col("holders") > 1, F.col("shingle"))).alias("pivot"))
+        .agg(F.count("*").alias("n_private"), F.collect_list(common).alias("pivot"))
     )
     # More than half of the members have each of the pivot's shingles, so it is at most twice their mean size.
     pivots = tally.where(F.col("node").isNull()).select("neighbourhood", "pivot")
@@ -123,7 +126,9 @@ def _thin_crowds(members: DataFrame, shingle_words: int, threshold: float, block
     return others.unionByName(bounded.where("may_link").drop("may_link"))
 
 
-def _verify(members: DataFrame, shingle_words: int, threshold: float, depths: Sequence[int], block_words: int) -> DataFrame:
+def _verify(
+    members: DataFrame, shingle_words: int, threshold: float, depths: Sequence[int], block_words: int
+) -> DataFrame:
     """Rows of a `node`, a `root` in its class and a part of its `n_links`. Two blocks of the core never meet."""
     in_core = F.col("in_core")
 

@@ -104,7 +104,8 @@ def parse_pages(pages: list[str]) -> list[Page]:
 def _read_attributes(source: str) -> tuple[bool, int, str]:
     """Whether an element is hidden, its hints and its class."""
     values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(source)}
-    hidden = "hidden" in values or values.get("aria-hidden") == "true" or INVISIBLE_STYLE.search(values.get("style", ""))
+    styled_away = INVISIBLE_STYLE.search(values.get("style", ""))
+    hidden = "hidden" in values or values.get("aria-hidden") == "true" or styled_away
     names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
     parts = {part.lower() for part in NAME_PART.findall(names)}
     hints = sum(1 << bit for bit, words in enumerate(HINT_WORDS) if not parts.isdisjoint(words))
@@ -157,8 +158,8 @@ class _TreeBuilder:
             return
         if text := " ".join("".join(self.runs).split()):
             parent = self.stack[-1].block
-            linked = min(self.linked_chars, len(text))
-            self.nodes.append(Node(parent, self.nodes[parent].depth + 1, KINDS["text"], self.run_hints, "", text, linked))
+            depth, linked = self.nodes[parent].depth + 1, min(self.linked_chars, len(text))
+            self.nodes.append(Node(parent, depth, KINDS["text"], self.run_hints, "", text, linked))
         self.runs, self.linked_chars, self.run_hints, self.after_break = [], 0, AGAINST_ARTICLE, False
 
     def _open(self, tag: str, attributes: str) -> None:

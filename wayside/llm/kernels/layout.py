@@ -14,7 +14,9 @@ NOTICE_WORDING = re.compile(
     r"©|\b(?:cookies?|copyright|privacy|newsletter|subscribe|sign up|log in|advertisement|sponsored|share this"
     r"|read more|related|posted by|says:|wrote:|reply)"
 )
-COMMENTS_HEADING = re.compile(r"(?:\d+ |readers?'? )?(?:comments?|responses|replies|commentaires|kommentare|comentarios)\W*\d*\W*")
+COMMENTS_HEADING = re.compile(
+    r"(?:\d+ |readers?'? )?(?:comments?|responses|replies|commentaires|kommentare|comentarios)\W*\d*\W*"
+)
 LONGEST_NOTICE = 250
 HEADINGS = (KINDS["headline"], KINDS["heading"])
 
@@ -53,8 +55,9 @@ def describe_pages(htmls: list[str]) -> Forest:
     lengths = np.array([len(text) for text in texts])
     is_text, plain = lengths > 0, lengths - linked
     is_sentence, is_notice, opens_comments = np.array([_wording(text) for text in texts]).T
-    own = [lengths, plain, is_text, is_sentence, is_notice, has_headline & (nodes == headline), kinds == KINDS["article"]]
-    totals = np.column_stack([*own, opens_comments]).astype(float)
+    is_headline, is_article = has_headline & (nodes == headline), kinds == KINDS["article"]
+    own = [lengths, plain, is_text, is_sentence, is_notice, is_headline, is_article, opens_comments]
+    totals = np.column_stack(own).astype(float)
     for level in reversed(levels[1:]):
         np.add.at(totals, parents[level], totals[level])
     chars, prose, blocks, sentences, notices, headlines, articles, comment_headings = totals.T

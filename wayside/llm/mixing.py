@@ -43,14 +43,16 @@ class Mix:
         """
         identity = ["doc_id", "text_hash", "source"]
         passes = self.schedule.groupBy("row_id", "epoch").agg(F.sum("n_tokens").alias("taken"))
+        is_mostly_taken = 2 * F.col("taken") >= F.col("size")
         counted = (
             self.documents.join(passes, "row_id", "left")
             .groupBy(F.struct(*identity).alias("identity"))
-            .agg(F.count_if(2 * F.col("taken") >= F.col("size")).alias("passes"), F.count_distinct("row_id").alias("twins"))
+            .agg(F.count_if(is_mostly_taken).alias("passes"), F.count_distinct("row_id").alias("twins"))
         )
         wanted = checkpoint_as_table(counted.where(F.col("passes") > 0))
         rows = docs.select(
-            F.struct("doc_id", text_hash("text").alias("text_hash"), "source").alias("identity"), F.struct("*").alias("row")
+            F.struct("doc_id", text_hash("text").alias("text_hash"), "source").alias("identity"),
+            F.struct("*").alias("row"),
         )
         single = rows.join(wanted.where(F.col("twins") == 1), "identity")
         twinned = (

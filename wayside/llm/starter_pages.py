@@ -53,7 +53,8 @@ class _PageWriter:
         if self.chance(0.05):
             body = self.keep(self.prose()) if self.chance(0.4) else self.several(1, 4, self.paragraph)
         else:
-            above = self.some((0.6, lambda: self.header(site)), (0.7, self.menu), (0.3, self.notice), (0.3, self.advert))
+            above = self.some((0.6, lambda: self.header(site)), (0.7, self.menu))
+            above += self.some((0.3, self.notice), (0.3, self.advert))
             below = self.some((0.2, self.advert), (0.2, self.form), (0.9, self.footer), (0.2, self.notice))
             body = above + self.columns(self.article(headline) if self.chance(0.95) else "") + below
             if self.chance(0.3):

@@ -99,7 +99,7 @@ def write_archive(
     if paths.exists(spark, folder):
         raise FileExistsError(f"An archive needs a new folder: {folder}")
     payload = or_empty("html").cast("binary")
-    rows = pages.select(F.struct("page_id", "url").alias("page"), payload.alias("payload"), F.sha2(payload, 256).alias("hash"))
+    rows = pages.select(F.struct("page_id", "url"), payload, F.sha2(payload, 256)).toDF("page", "payload", "hash")
     stamp = f"{date.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     write = partial(_write_files, paths.uri(spark, folder), stamp, max_file_bytes, level)
     with scratch_scope(spark):
@@ -111,7 +111,8 @@ def write_archive(
         )
         planned = rows.withColumn("original", F.col("page"))
         if not originals.isEmpty():
-            planned = lookup(rows, originals, "hash", "page", "left").withColumn("original", F.coalesce("original", "page"))
+            planned = lookup(rows, originals, "hash", spread_by="page", how="left")
+            planned = planned.withColumn("original", F.coalesce("original", "page"))
         entries = planned.select("page", "original", "payload").mapInArrow(write, from_arrow_schema(INDEX_SCHEMA))
         entries.write.parquet(paths.child(folder, INDEX_NAME))
     return open_archive(spark, folder)
@@ -128,7 +129,8 @@ def index_archive(spark: SparkSession, folder: str) -> Archive:
     uri = paths.uri(spark, folder)
     listing = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(folder)
     names = listing.select(F.substring_index("path", "/", -1).alias("file"))
-    return Archive(uri, checkpoint_as_table(names.mapInArrow(partial(_scan_files, uri), from_arrow_schema(INDEX_SCHEMA))))
+    entries = names.mapInArrow(partial(_scan_files, uri), from_arrow_schema(INDEX_SCHEMA))
+    return Archive(uri, checkpoint_as_table(entries))
 
 
 def _write_files(
