@@ -24,7 +24,7 @@ def stored_models(data_dir, name="mesh"):
     return brute_force.models(stored_rows(data_dir, f"{name}_vertices"), stored_rows(data_dir, f"{name}_triangles"))
 
 
-def assert_evenly_sampled(result, data_dir, count):
+def assert_evenly_sampled(result, data_dir, count, least_distance=0.55):
     table = result.toArrow().sort_by("point_id").to_pandas()
     models = {name: model for name, model in stored_models(data_dir).items() if model.area() > 0}
     assert set(table.model_id) == set(models)
@@ -42,7 +42,7 @@ def assert_evenly_sampled(result, data_dir, count):
 
         spacing = math.sqrt(model.area() / count)
         asked = points[chance.choice(count, 1500, replace=False)]
-        assert brute_force.nearest_distances(asked, points, rank=1).mean() >= 0.55 * spacing, name
+        assert brute_force.nearest_distances(asked, points, rank=1).mean() >= least_distance * spacing, name
         probed = corners[chance.choice(len(areas), 1500, p=areas / areas.sum())]
         probes = (chance.dirichlet([1, 1, 1], 1500)[:, :, None] * probed).sum(axis=1)
         assert (brute_force.nearest_distances(probes, points, rank=0) <= 2 * spacing).mean() >= 0.995, name
@@ -76,6 +76,18 @@ def test_samples_stay_even_on_slivers_fine_meshes_and_copies(spark, data_folder)
     assert_evenly_sampled(clouds.sample_surface(spark, data, count=2000), data, 2000)
 
 
+def test_samples_keep_their_distance_on_double_sided_meshes(spark, data_folder):
+    fine, fine_faces = odd_rows.sheet(110, 110)
+    coarse, coarse_faces = odd_rows.sheet(4, 4)
+    data = data_folder(
+        **odd_rows.mesh_tables(
+            odd_rows.model_rows("two sides", fine, fine_faces + [face[::-1] for face in fine_faces]),
+            odd_rows.model_rows("three layers", coarse, coarse_faces * 3),
+        )
+    )
+    assert_evenly_sampled(clouds.sample_surface(spark, data), data, 10_000, least_distance=0.53)
+
+
 def test_samples_depend_on_the_seed_but_not_on_row_order(spark, tiny_data):
     mesh = Mesh.read(spark, tiny_data)
     shuffled = Mesh(mesh.vertices.repartition(5, "z"), mesh.triangles.repartition(3, "v2").sortWithinPartitions("v1"))
@@ -130,27 +142,51 @@ def test_flat_points_are_reduced_to_their_outline():
     assert hull.corners(odd_rows.sheet(5, 5)[0]).tolist() == [0, 4, 20, 24]
 
 
+def test_hull_work_grows_about_linearly_on_a_cylinder(monkeypatch):
+    made, exact_normal = [], hull.normal
+    monkeypatch.setattr(hull, "normal", lambda corners: made.append(1) or exact_normal(corners))
+    turns = np.linspace(0, 2 * math.pi, 1500, endpoint=False)
+    points = np.array([(math.cos(turn), math.sin(turn), z) for turn in turns for z in (0.0, 1.0)])
+    assert len(hull.faces(points)) == 2 * len(points) - 4
+    assert len(made) < 10 * len(points)
+
+
 def test_reconstruction_recovers_closed_and_open_surfaces(spark, data_folder, target):
+    cube = np.random.default_rng(5).random((12_000, 3))
+    cube[np.arange(12_000), np.arange(12_000) % 3] = np.arange(12_000) % 2
+    uneven = np.vstack([odd_rows.sheet(70, 70)[0], odd_rows.sheet(9, 9)[0] + [1.1, 0, 0]])
+    sparse = {f"{count} points": odd_rows.sphere(count) for count in (30, 31, 100, 600)}
     data = data_folder(
         **odd_rows.mesh_tables(
-            odd_rows.model_rows("ball", np.vstack([odd_rows.sphere(8000) + 5, [[3, 3, 3], [7, 7, 7]]])),
+            odd_rows.model_rows("ball", odd_rows.sphere(8000) + 5),
+            odd_rows.model_rows("cube", cube),
+            odd_rows.model_rows("uneven", uneven),
             odd_rows.model_rows("plate", odd_rows.sheet(60, 60)[0] + [0, 0, 0.3]),
             odd_rows.model_rows("spike", [(0, 0, 0), (9, 0, 0), (0, 1, 0), (0, 0, 1)]),
             odd_rows.model_rows("point", [(1, 1, 1)]),
+            *(odd_rows.model_rows(name, points) for name, points in sparse.items()),
         )
     )
     elements = clouds.surface_reconstruction(spark, data, target)
     surfaces = stored_models(Target(spark, target).latest().path)
-    assert set(surfaces) == {"ball", "plate", "spike"}
+    assert set(surfaces) == {"ball", "cube", "uneven", "plate", "spike", *sparse}
     assert elements.count() == sum(len(model.vertices) + len(model.triangles) for model in surfaces.values())
+    assert all(model.densities.keys() == model.vertices.keys() for model in surfaces.values())
+
+    methods = dict(tuples(elements.select("model_id", "method").distinct()))
+    assert {methods[name] for name in ("ball", "cube", "uneven", "plate", "600 points")} == {"signed_distance"}
+    assert methods["30 points"] == methods["31 points"] == "convex_hull"
+    assert [name for name in ("ball", *sparse) if not surfaces[name].is_closed()] == []
+    assert 0.95 * 6 <= surfaces["cube"].area() <= 6.1
+    assert surfaces["uneven"].area() >= 0.95 * 2.1
 
-    ball = surfaces["ball"].keeping(key for key, at in surfaces["ball"].vertices.items() if np.linalg.norm(at - 5) < 2)
+    ball = surfaces["ball"]
     assert np.abs(np.linalg.norm(ball.positions() - 5, axis=1) - 1).max() < 0.01
     assert ball.volume() == pytest.approx(4 / 3 * math.pi, rel=0.02)
     assert min(ball.densities.values()) > 0
 
     plate = surfaces["plate"]
-    assert (plate.positions()[:, 2] == 0.3).all() and 0.85 < plate.area() <= 1
+    assert (plate.positions()[:, 2] == 0.3).all() and 0.95 < plate.area() <= 1
     assert all(plate.cross(corners)[2] > 0 for corners in plate.triangles.values())
 
     assert surfaces["spike"].volume() == pytest.approx(1.5)

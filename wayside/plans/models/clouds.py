@@ -9,17 +9,17 @@ from wayside.geometry.hulls import convex_hulls
 from wayside.geometry.mesh import CORNERS, Mesh, face_area, face_normal, renumber, with_normals
 from wayside.geometry.neighbours import NEIGHBOURS, Search
 from wayside.geometry.normals import NORMAL, estimate_normals, oriented_normals
-from wayside.geometry.reconstruction import reconstruct
-from wayside.geometry.repair import drop_unused_vertices
+from wayside.geometry.reconstruction import fit_into_boxes, reconstruct
 from wayside.geometry.sampling import sample_points
 from wayside.operators.joins import lookup, union_all
 from wayside.sources.releases import Target, publish
-from wayside.sources.scratch import checkpoint
+from wayside.sources.scratch import checkpoint, checkpoint_as_table
 from wayside.sources.tables import read_table
 
 SAMPLE_SIZE = 10_000
 NORMAL_RADIUS = 0.1
 SURFACE_DEPTH = 7
+SURFACE_TOLERANCE = 0.05
 
 # A hull with no more volume than this counts as flat.
 LEAST_VOLUME = 1e-12
@@ -49,29 +49,47 @@ def orient_normals(spark: SparkSession, data_dir: str, neighbours: int = NEIGHBO
 
 
 def surface_reconstruction(
-    spark: SparkSession, data_dir: str, target: str | None = None, depth: int = SURFACE_DEPTH
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    depth: int = SURFACE_DEPTH,
+    tolerance: float = SURFACE_TOLERANCE,
 ) -> DataFrame:
     """Rebuild and publish a surface from every model's points, cropped to their bounding box.
 
-    A model whose points give no surface gets its convex hull instead, which has no `density`. Lists every
-    vertex and triangle.
+    Where that gives no triangles, or a surface that misses the points by over `tolerance` of the model's width on
+    average, the convex hull is taken instead, if there is one. Its vertices are points of the model, and each has the
+    density of one point. The table `methods` has every model's `method` and `misfit`; a point or a line has none.
+    Lists every vertex and triangle, with its model's method.
     """
     cloud = _points(spark, data_dir)
     surface = reconstruct(checkpoint(oriented_normals(cloud, Search())), depth)
-    mesh = drop_unused_vertices(Mesh(checkpoint(points.crop(surface.vertices, points.boxes(cloud))), surface.triangles))
-    left_over = checkpoint(points.with_model(cloud, mesh.triangles.select("model_id").distinct(), "left_anti"))
-    if not left_over.isEmpty():
-        hulls, _ = _solid_hulls(left_over)
-        mesh = Mesh(union_all([mesh.vertices, hulls.vertices]), union_all([mesh.triangles, hulls.triangles]))
+    mesh = fit_into_boxes(surface.mesh, points.boxes(cloud))
+    meshed = mesh.triangles.select("model_id", F.lit("signed_distance").alias("method")).distinct()
+    methods = checkpoint_as_table(
+        cloud.select("model_id").distinct().join(meshed, "model_id", "left").join(surface.misfits, "model_id", "left")
+    )
+    failed = methods.where(F.isnull("method") | (F.col("misfit") > tolerance))
+    if not failed.isEmpty():
+        hulls, solid = _solid_hulls(points.with_model(cloud, failed, "left_semi"))
+        mesh = mesh.of_models(solid, "left_anti")
+        mesh = Mesh(
+            checkpoint_as_table(union_all([mesh.vertices, hulls.vertices.withColumn("density", F.lit(1.0))])),
+            checkpoint_as_table(union_all([mesh.triangles, hulls.triangles])),
+        )
+        method = F.when(F.isnull("hull_area"), F.col("method")).otherwise("convex_hull")
+        methods = methods.join(solid, "model_id", "left").select("model_id", method.alias("method"), "misfit")
     numbered = renumber(Mesh(checkpoint(with_normals(mesh)), mesh.triangles))
     with Target(spark, target).publish() as release:
         written = Mesh(numbered.vertices.drop("old_id"), numbered.triangles.drop("old_id")).write(release)
-    return union_all(
+        methods = release.write("methods", methods)
+    elements = union_all(
         [
             written.vertices.selectExpr("model_id", "'vertex' AS kind", "vertex_id AS element_id", *AXES, "density"),
             written.triangles.selectExpr("model_id", "'triangle' AS kind", "triangle_id AS element_id", *CORNERS),
         ]
     )
+    return lookup(elements, methods.drop("misfit"), "model_id", spread_by="element_id")
 
 
 def convex_hull(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
