@@ -3,7 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from wayside.sources import scratch
+from wayside.sources import paths, scratch
 from wayside.sources.releases import Target, publish
 
 
@@ -45,3 +45,19 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_scratch_tables_go_with_the_job_that_made_them(spark):
+    files = []
+
+    @scratch.self_cleaning
+    def doubled(rows):
+        step = scratch.checkpoint_as_table(rows)
+        files.extend(step.inputFiles())
+        return step.union(step)
+
+    with scratch.scratch_scope(spark):
+        result = doubled(spark.range(3))
+        assert result.count() == 6
+        assert files and not any(paths.exists(spark, file) for file in files)
+    assert not any(paths.exists(spark, file) for file in result.inputFiles())

@@ -107,7 +107,8 @@ def test_the_lowest_file_id_wins_whatever_the_age_of_its_part(spark, data_folder
 def test_a_batch_reads_only_the_days_that_its_ids_name(spark, data_folder, target):
     ids = ["INC-20240301000000-1000", "INC-20240901000000-1000", "INC-20250301000000-1000", "other"]
     table = LiveTarget(spark, target)
-    table.seed(incidents.INCIDENTS, read_table(spark, data_folder(incidents=[{"incident_id": id_} for id_ in ids]), "incidents"))
+    data = data_folder(incidents=[{"incident_id": name} for name in ids])
+    table.seed(incidents.INCIDENTS, read_table(spark, data, "incidents"))
     # Made unreadable for the test, to show that it is never opened.
     (between,) = Path(target).glob("*/incidents.parquet/part=20240901/*.parquet")
     between.write_text("not Parquet")
@@ -141,9 +142,10 @@ def test_late_polls_correct_the_history_that_the_dashboard_reads(spark, data_fol
     assert_same_rows(weather_dashboard(spark, target, end=at(days=400), span=timedelta(days=40_000)), tuples(panels))
 
 
-def test_feed_refuses_to_start_without_roads(spark, data_folder):
+@pytest.mark.parametrize("job", [incidents.live_incident_feed, incidents.live_incident_analytics])
+def test_feed_refuses_to_start_without_roads(spark, data_folder, job):
     with pytest.raises(ValueError, match="roads"):
-        incidents.live_incident_feed(spark, data_folder(roads=[]))
+        job(spark, data_folder(roads=[]))
 
 
 @pytest.mark.parametrize(

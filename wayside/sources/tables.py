@@ -20,7 +20,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     live = LiveTables(spark, data_dir)
     if offer := live.offered():
         table, source = offer
-        return live.read(table).select(*SCHEMAS[name].columns) if table.name == name else read_table(spark, source, name)
+        if table.name == name:
+            return live.read(table).select(*SCHEMAS[name].columns)
+        return read_table(spark, source, name)
     return spark.read.schema(SCHEMAS[name].ddl).parquet(table_path(data_dir, name))
 
 
