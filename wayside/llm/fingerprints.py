@@ -20,6 +20,7 @@ from wayside.llm.corpus import or_empty, text_hash
 
 SLOT_DIGITS = 4
 DRAW_BITS = 44
+ALL_SLOTS = -1
 
 # The least a of a bag is exponential with its total weight as the rate, so it exceeds this many times its mean in
 # one slot of 10^13. Since a >= e1 * u / w, most draws can be seen to be that large without a logarithm.
@@ -65,9 +66,9 @@ def weighted_fingerprints(bags: DataFrame, keys: list[str], n_slots: int = 64, t
     `total` names a column with the bag's whole weight, draws that cannot win their slot are not worked out.
     """
     slots = [f"_slot_{slot}" for slot in range(n_slots)]
-    bound = F.lit(1.0) if total is None else HOPELESS * F.col("weight") / F.col(total)
-    terms = bags.where(F.col("weight") > 0).withColumn("_bound", bound)
-    least = terms.groupBy(*keys).agg(*(F.min(_sample(slot)).alias(name) for slot, name in enumerate(slots)))
+    least = _draws(bags, n_slots, total).groupBy(*keys).agg(
+        *(F.expr(f"min({_offer(slot)}) AS {name}") for slot, name in enumerate(slots))
+    )
     digits = (F.expr(f"lpad(hex({name} & {16**SLOT_DIGITS - 1}), {SLOT_DIGITS}, '0')") for name in slots)
     return least.select(*keys, F.lower(F.concat(*digits)).alias("fingerprint"))
 
@@ -79,13 +80,33 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     return F.size(agreeing) * SLOT_DIGITS / F.length(one)
 
 
-def _sample(slot: int) -> Column:
-    """A term's a for one slot, mapped through 1 - exp(-a) to an integer. Equal integers mean an equal term and t."""
-    scale = f"{1 << DRAW_BITS}D"
-    draws = [f"shiftrightunsigned(xxhash64({3 * slot + number}, term), {64 - DRAW_BITS})" for number in range(3)]
-    first, second, u = (f"(({draw} + 0.5D) / {scale})" for draw in draws)
-    minus_e1 = f"log1p(-{first})"
-    r = f"ln((1 + ln({second}) / {minus_e1}) / {u})"
-    t = f"floor(ln(weight / {u}) / {r})"
-    worked_out = f"floor(-expm1({minus_e1} * exp(-{r} * {t})) * {scale})"
-    return F.expr(f"IF(weight = 1 OR weight > 1 AND {first} * {u} > _bound, {draws[0]}, {worked_out})")
+def _draws(bags: DataFrame, n_slots: int, total: str | None) -> DataFrame:
+    """The terms' offers for the slots, as a mapped through 1 - exp(-a) to an integer, which also identifies t.
+
+    A weight of at least 1 has a <= e1, so one row offers e1 to `ALL_SLOTS`. Any other weight than 1 adds a row
+    per `_slot` with the worked-out `_sample`.
+    """
+    weight, slot = F.col("weight"), F.col("_slot")
+    first, second, u = ((F.expr(_draw(f"3 * _slot + {number}")) + 0.5) / 2**DRAW_BITS for number in range(3))
+    e1, e2 = -F.log1p(-first), -F.log(second)
+    r = F.log((1 + e2 / e1) / u)
+    a = e1 * F.exp(-r * F.floor(F.log(weight / u) / r))
+    may_win = F.lit(True) if total is None else (weight < 1) | (first * u * F.col(total) <= HOPELESS * weight)
+    slots = (
+        F.when(weight == 1, F.array(F.lit(ALL_SLOTS)))
+        .when(weight > 1, F.sequence(F.lit(ALL_SLOTS), F.lit(n_slots - 1)))
+        .when(weight > 0, F.sequence(F.lit(0), F.lit(n_slots - 1)))
+    )
+    return (
+        bags.withColumn("_slot", F.explode(slots))
+        .where((slot == ALL_SLOTS) | may_win)
+        .withColumn("_sample", F.when(slot != ALL_SLOTS, F.floor(-F.expm1(-a) * 2**DRAW_BITS)))
+    )
+
+
+def _offer(slot: int) -> str:
+    return f"CASE _slot WHEN {ALL_SLOTS} THEN {_draw(str(3 * slot))} WHEN {slot} THEN _sample END"
+
+
+def _draw(number: str) -> str:
+    return f"shiftrightunsigned(xxhash64({number}, term), {64 - DRAW_BITS})"
