@@ -81,6 +81,8 @@ class _PageWriter:
             body = "<br><br>".join(self.keep(self.prose()) for _ in range(self.random.randint(1, 6)))
         elif self.chance(0.12):
             body = self.several(1, 8, lambda: f"<div>{self.keep(self.prose())}</div>")
+        elif self.chance(0.05):
+            body = self.dialogue()
         elif self.chance(0.15):
             body = self.several(2, 4, lambda: self.part("body", self.passage(3)) + self.some((0.3, self.insert)))
         else:
@@ -94,6 +96,11 @@ class _PageWriter:
         choices = (*[self.paragraph] * 7, self.structure, self.structure, self.insert)
         return self.paragraph() + self.several(0, most, lambda: self.random.choice(choices)())
 
+    def dialogue(self) -> str:
+        """Very many short lines, whose shortness must not add up against the article that holds them."""
+        ending = self.random.choice((".", ""))
+        return self.several(30, 200, lambda: f"<p>{self.keep(self.words(1, 1)[-4:] + ending)}</p>")
+
     def paragraph(self) -> str:
         if self.chance(0.15):
             before, linked, after = self.words(2, 20), self.words(1, 5), self.prose()
