@@ -1,4 +1,4 @@
-"""Jobs on how traffic slows down: by the hour, in jams, and after incidents."""
+"""Jobs on how traffic slows down: by the hour, in jams and after incidents, and on where incidents cluster."""
 
 from datetime import timedelta
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wayside.functions.numbers import ratio
 from wayside.functions.times import micros, time_bucket, utc_hour
+from wayside.operators.clusters import density_clusters
 from wayside.operators.episodes import episodes
 from wayside.operators.joins import lookup
 from wayside.operators.running import totals_before
@@ -78,6 +79,17 @@ def incident_speed_impact(
     )
 
 
+def incident_hotspots(spark: SparkSession, data_dir: str, radius_m: float = 100.0, min_incidents: int = 5) -> DataFrame:
+    """The places where incidents cluster, whatever their segment, type or time: one row per located incident.
+
+    An incident `is_core` if at least `min_incidents`, itself included, lie within `radius_m`. Chains of core
+    incidents form a hotspot, named by their smallest id. Other incidents join the first-named hotspot that has
+    a core incident near them, or none. `hotspot_incidents` counts both kinds.
+    """
+    clustered = density_clusters(read_table(spark, data_dir, "incidents"), "incident_id", radius_m, min_incidents)
+    return clustered.withColumnsRenamed({"cluster": "hotspot_id", "cluster_size": "hotspot_incidents"})
+
+
 def speed_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slow, median and fast speeds per road type and UTC hour of the day, by nearest rank.
 
