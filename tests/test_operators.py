@@ -2,7 +2,7 @@ import math
 import random
 from datetime import timedelta
 from decimal import Decimal
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pytest
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, tuples
 from wayside.operators import series
+from wayside.operators.components import connected_components
 from wayside.operators.episodes import episodes
 from wayside.operators.joins import lookup
 from wayside.operators.keyed import absent_rows
@@ -26,6 +27,13 @@ def test_a_salted_lookup_equals_the_plain_join(spark, no_broadcast, how):
     assert_same_rows(lookup(rows, table, "key", spread_by="id", how=how), tuples(rows.join(table, "key", how)))
 
 
+def test_components_across_tasks(spark):
+    path = random.Random(3).sample(range(60), 60)
+    links = [*pairwise(path), *((500, leaf) for leaf in range(100, 160)), (900, 900)]
+    found = connected_components(spark.createDataFrame(links, "node bigint, root bigint"), links_per_task=40)
+    assert_same_rows(found, [(node, 0) for node in range(1, 60)] + [(node, 100) for node in (*range(101, 160), 500)])
+
+
 def test_running_totals_carry_across_nested_blocks(spark):
     chance = random.Random(10)
     ids = sorted(chance.sample(range(-3000, 3000), 400))
@@ -114,6 +122,23 @@ def test_an_episode_can_span_many_blocks(spark):
     )
 
 
+def test_episodes_of_a_key_that_is_too_busy_for_blocks_of_an_hour(spark):
+    # A row every 2 ms. The first interruption fills whole blocks, and the second is a single row inside one.
+    rows = spark.range(70_000).select(
+        F.lit("k").alias("key"),
+        F.timestamp_micros(F.unix_micros(F.lit(at())) + F.col("id") * 2000).alias("ts"),
+        F.col("id").alias("level"),
+    )
+    holds = ~F.col("level").between(1000, 1999) & (F.col("level") != 30_250)
+    assert_same_rows(
+        episodes(rows, "key", "ts", holds, timedelta(minutes=10), "level"),
+        [
+            ("k", at(milliseconds=2 * first), at(milliseconds=2 * last), last - first + 1, first)
+            for first, last in ((0, 999), (2000, 30_249), (30_251, 69_999))
+        ],
+    )
+
+
 def test_a_fit_is_null_unless_it_is_unique(spark):
     predictors = {
         None: [("1", "1"), ("2", "5"), ("4", "2")],

@@ -5,7 +5,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayside.functions.times import HOUR, micros, time_bucket
+from wayside.functions.times import micros
+from wayside.operators.running import time_blocks
 
 
 def episodes(
@@ -14,59 +15,50 @@ def episodes(
     """Every longest run of a key's rows that meet `condition`, each within `max_gap` of the one before.
 
     Gives the key, `started`, `ended`, `length` in rows and the `least` value of `measure`. Times must be
-    unique per key. Runs are first found inside blocks of an hour, so that a busy key is spread over
-    many tasks. Only the first and last run of a block can go on across its border, and only those meet
-    their key's other blocks to be stitched together.
+    unique per key. Runs are first found inside blocks of time, which are as fine as the busiest key needs.
+    Only the first and last run of a block can go on across its border, and only those meet the runs of
+    other blocks, in the next coarser one.
     """
+    pieces = rows.select(
+        key,
+        F.col(time).alias("started"),
+        F.col(time).alias("ended"),
+        F.lit(1).alias("length"),
+        F.col(measure).alias("least"),
+        F.coalesce(condition, F.lit(False)).alias("_meets"),
+        F.lit(True).alias("_opens_block"),
+        F.lit(True).alias("_closes_block"),
+        F.lit(None).cast("timestamp").alias("_lane"),
+    )
+    for block in reversed(time_blocks(pieces, [key], "started")):
+        pieces = _stitch(pieces.withColumn("_block", block), [key, "_block"], max_gap)
+    return _stitch(pieces, [key], max_gap).where("_meets").select(key, "started", "ended", "length", "least")
+
 
-    def follows(later: Column | str, earlier: Column) -> Column:
-        return F.unix_micros(later) - F.unix_micros(earlier) <= micros(max_gap)
+def _stitch(pieces: DataFrame, block: list[str], max_gap: timedelta) -> DataFrame:
+    """Join the pieces of each block into longer ones. A finished one gets a `_lane` in which it meets no other.
 
-    in_block = Window.partitionBy("_block", key).orderBy(time)
-    goes_on = F.lag("_meets").over(in_block) & follows(time, F.lag(time).over(in_block))
-    pieces = (
-        rows.select(key, time, measure, condition.alias("_meets"))
-        .withColumn("_block", time_bucket(time, max(HOUR, max_gap)))
-        .withColumns(
+    A row that fails the condition stays only if it opens or closes its block, where it keeps runs apart.
+    """
+    in_block = Window.partitionBy(*block, "_lane").orderBy("started")
+    meets, opens, closes = F.col("_meets"), F.col("_opens_block"), F.col("_closes_block")
+    gap = F.unix_micros("started") - F.unix_micros(F.lag("ended").over(in_block))
+    goes_on = meets & opens & F.lag(meets & closes).over(in_block) & (gap <= micros(max_gap))
+    return (
+        pieces.withColumns(
             {
-                "_goes_on": goes_on,
-                "_opens_block": F.lag(time).over(in_block).isNull(),
-                "_closes_block": F.lead(time).over(in_block).isNull(),
+                "_starts_run": F.when(goes_on, 0).otherwise(1),
+                "_opens_block": F.lag("ended").over(in_block).isNull(),
+                "_closes_block": F.lead("started").over(in_block).isNull(),
             }
         )
-        .where("_meets")
-        .withColumn("_run", _breaks_so_far().over(in_block))
-        .groupBy("_block", key, "_run")
-        .agg(
-            F.min(time).alias("started"),
-            F.max(time).alias("ended"),
-            F.count("*").alias("length"),
-            F.min(measure).alias("least"),
-            F.max("_opens_block").alias("_opens_block"),
-            F.max("_closes_block").alias("_closes_block"),
-        )
-    )
-
-    in_lane = Window.partitionBy(key, "_lane").orderBy("started")
-    crosses_border = (
-        F.col("_opens_block")
-        & F.lag("_closes_block").over(in_lane)
-        & follows("started", F.lag("ended").over(in_lane))
-    )
-    return (
-        pieces.withColumn("_lane", F.when(~F.col("_opens_block") & ~F.col("_closes_block"), F.col("_block")))
-        .withColumn("_goes_on", crosses_border)
-        .withColumn("_run", _breaks_so_far().over(in_lane))
-        .groupBy(key, "_lane", "_run")
+        .where(meets | opens | closes)
+        .withColumn("_run", F.sum("_starts_run").over(in_block))
+        .groupBy(*block, "_lane", "_run")
         .agg(
-            F.min("started").alias("started"),
-            F.max("ended").alias("ended"),
             F.sum("length").alias("length"),
-            F.min("least").alias("least"),
+            *(F.min(name).alias(name) for name in ("started", "least")),
+            *(F.max(name).alias(name) for name in ("ended", "_meets", "_opens_block", "_closes_block")),
         )
-        .drop("_lane", "_run")
+        .withColumn("_lane", F.coalesce("_lane", F.when(~opens & ~closes, F.col("started"))))
     )
-
-
-def _breaks_so_far() -> Column:
-    return F.sum(F.when(F.col("_goes_on"), 0).otherwise(1))
