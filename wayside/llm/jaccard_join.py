@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayside.llm.components import connected_components, smallest_connected
 from wayside.llm.corpus import keep_rows, or_empty, text_function, text_hash
 from wayside.llm.kernels import minhash
 from wayside.llm.lsh_forest import search_forest
+from wayside.operators.components import connected_components, smallest_connected
 from wayside.operators.joins import lookup, spread
 from wayside.sources.scratch import checkpoint_as_table, self_cleaning
 
