@@ -60,14 +60,15 @@ def append_tables(spark: SparkSession, data_dir: str, additions: Mapping[str, Da
     """
     staging = paths.child(data_dir, "_staging", uuid.uuid4().hex)
     concurrently(spark, lambda name: additions[name].write.parquet(table_path(staging, name)), additions)
+    moves = []
     for name in additions:
         staged, table = table_path(staging, name), table_path(data_dir, name)
-        if not paths.exists(spark, table):
-            paths.move(spark, staged, table)
-            continue
-        for file_name in paths.list_names(spark, staged):
-            if file_name.endswith(".parquet"):
-                paths.move(spark, paths.child(staged, file_name), paths.child(table, file_name))
+        if paths.exists(spark, table):
+            parts = (part for part in paths.list_names(spark, staged) if part.endswith(".parquet"))
+            moves += [(paths.child(staged, part), paths.child(table, part)) for part in parts]
+        else:
+            moves.append((staged, table))
+    concurrently(spark, lambda move: paths.move(spark, *move), moves)
 
 
 def register_views(spark: SparkSession, data_dir: str) -> None:
