@@ -8,6 +8,7 @@ from tests.brute_force import feeds
 from tests.support import assert_same_rows, at, dicts, stored_rows, tuples, write_tables
 from wayside.plans.traffic import imports
 from wayside.sources import paths
+from wayside.sources.landing import LandingFolder
 from wayside.sources.releases import Target
 from wayside.sources.tables import read_table
 
@@ -136,3 +137,28 @@ def test_real_files_show_the_same_faults(spark, tmp_path):
     files = {file["file_name"]: file for file in odd_rows.landing_files() if file["drop_id"] in (2, 5, 8, 9, 10, 11)}
     report = imports.feed_fault_report(spark, write_folder(tmp_path / "drop", files.values()))
     assert_same_rows(report.drop("file_id"), [row[1:] for row in feeds.fault_report(list(files.values()))])
+
+
+@pytest.mark.parametrize(("first", "last"), [('A 12" pipe', 'A 9" pipe'), ('"open', '"open again'), ('"open', "plain")])
+def test_stray_quotes_in_a_real_file_gather_no_lines(spark, tmp_path, first, last):
+    # The broken records are made up for the test.
+    content = "\r\n".join(["segment", first, *(f"S{number}" for number in range(2000)), last, ""])
+    folder = write_folder(tmp_path / "drop", [{"file_name": "roads.csv", "content": content}])
+    records = LandingFolder(spark, folder).csv_records("roads.csv")
+    assert_same_rows(records.select("record_no", "record"), [(0, "segment"), (1, first)])
+    assert_same_rows(imports.feed_fault_report(spark, folder), [(0, 0, "", "roads", "shape", None)])
+
+
+def test_quoted_fields_in_a_real_file_keep_all_their_lines(spark, tmp_path):
+    records = ["a,b", '"one\r\n\n""two"",\n","three\nfour"', "plain,", '"\n",""']
+    folder = write_folder(tmp_path / "drop", [{"file_name": "roads.csv", "content": "\r\n".join(records)}])
+    found = LandingFolder(spark, folder).csv_records("roads.csv")
+    assert_same_rows(found.select("record_no", "record"), list(enumerate(records)))
+
+
+def test_a_folder_is_listed_whatever_its_names(spark, tmp_path):
+    names = [" a b+c%20.csv", "[1]{2}", "line\nbreak", "straße.obj"]
+    folder = write_folder(tmp_path / "drop", [{"file_name": name, "content": ""} for name in names])
+    assert paths.list_names(spark, folder) == names
+    assert paths.list_names(spark, write_folder(tmp_path / "empty", [])) == []
+    assert paths.list_names(spark, str(tmp_path / "nowhere")) == []

@@ -15,10 +15,15 @@ def csv_records(content: Column) -> Column:
     return F.regexp_extract_all(content, F.lit(CSV_RECORD), 1)
 
 
+def is_well_quoted(record: Column) -> Column:
+    """Whether each of a record's fields is either enclosed in quotes or free of them."""
+    return ~record.contains('"') | record.rlike(rf"\A(?:{CSV_FIELD})(?:,(?:{CSV_FIELD}))*+\z")
+
+
 def csv_fields(record: Column) -> Column:
     """A record's fields, still quoted so that `""` differs from nothing. Null if quoting is broken."""
     return F.when(~record.contains('"'), F.split(record, ",")).when(
-        record.rlike(rf"\A(?:{CSV_FIELD})(?:,(?:{CSV_FIELD}))*+\z"),
+        is_well_quoted(record),
         F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"({CSV_FIELD}),"), 1),
     )
 

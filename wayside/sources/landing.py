@@ -11,7 +11,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wayside.functions.text import csv_records
+from wayside.functions.text import csv_records, is_well_quoted
 from wayside.operators.joins import lookup, sized
 from wayside.operators.running import id_block, running
 from wayside.sources import paths
@@ -105,7 +105,7 @@ class LandingFolder:
             records = lines.selectExpr("file_id", "drop_id", "line_no AS record_no", "line AS record")
         else:
             records = checkpoint(_multiline_records(lines))
-        records = records.withColumn("record", F.regexp_replace("record", r"\r\z", ""))
+        records = records.withColumn("record", _without_return("record"))
         headers = sized(records.where("record_no = 0").selectExpr("file_id", "record AS header"))
         return lookup(records, headers, "file_id", spread_by="record_no")
 
@@ -147,22 +147,31 @@ class LandingFolder:
 
 
 def _multiline_records(lines: DataFrame) -> DataFrame:
-    """Join lines into records. A line break ends one unless an odd number of quotes precedes it in the file."""
+    """Join lines into records. A line break ends one unless an odd number of quotes precedes it in the file.
+
+    A stray quote would gather all lines up to the next one in a single row. Quoting is therefore checked line by
+    line first. In a file that fails, each record is just its first line, which shows the fault as well.
+    """
     quoted = checkpoint(_running_sum(lines.withColumn("quotes", _quotes()), ["file_id"], "quotes"))
     opens_record = (F.col("quotes") - _quotes()) % 2 == 0
     numbered = _running_sum(quoted.withColumn("opened", opens_record.cast("int")), ["file_id"], "opened")
 
-    # A quote that is never closed would swallow the rest of the file. Its first line shows the fault as well.
-    ends = quoted.groupBy("file_id").agg(F.expr("max(line_no) FILTER (WHERE quotes % 2 = 0) AS last_closed"))
+    reopened, closed = F.when(~opens_record, '"'), F.when(F.col("quotes") % 2 == 1, '"')
+    lines_are_sound = F.bool_and(is_well_quoted(F.concat_ws("", reopened, _without_return("line"), closed)))
+    files = quoted.groupBy("file_id").agg((lines_are_sound & (F.max("quotes") % 2 == 0)).alias("is_sound"))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
     return (
-        lookup(numbered, sized(ends), "file_id", spread_by="line_no")
-        .where(opens_record | (F.col("line_no") <= F.col("last_closed")))
+        lookup(numbered, sized(files), "file_id", spread_by="line_no")
+        .where(opens_record | F.col("is_sound"))
         .groupBy("file_id", "drop_id", (F.col("opened") - 1).alias("record_no"))
         .agg(F.array_join(in_order["line"], "\n").alias("record"))
     )
 
 
+def _without_return(text: str) -> Column:
+    return F.regexp_replace(text, r"\r\z", "")
+
+
 def _quotes() -> Column:
     return F.regexp_count("line", F.lit('"'))
 

@@ -53,7 +53,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # Joined in the JVM, the listing takes one call instead of three for each file.
+    entries = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(entries).mkString("\0")
+    return sorted(entry.rpartition("/")[2] for entry in listing.split("\0") if entry)
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
