@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tests import odd_rows
 from tests.brute_force import meshes as brute_force
 from tests.support import assert_same_rows, dicts, stored_rows, tuples
-from wayside.geometry.hulls import convex_hulls
+from wayside.geometry.hulls import CONE_KEY, _faces_by_task, convex_hulls
 from wayside.geometry.kernels import hull
 from wayside.geometry.mesh import Mesh
 from wayside.geometry.sampling import sample_points
@@ -126,6 +126,45 @@ def test_hulls_too_large_for_one_task_are_built_by_direction(spark, data_folder)
         assert_is_hull(found[name], points)
 
 
+def test_no_task_gets_a_large_flat_face(spark, data_folder, monkeypatch):
+    def arc(count, angle):
+        return [(math.cos(turn), math.sin(turn)) for turn in np.linspace(0, angle, count)]
+
+    drum = np.array([(x, y, z) for x, y in arc(160, 6.2) for z in (0, 1)] + [(0.1, 0.2, 1), (0, 0, 0)])
+    slant = np.linalg.qr(np.random.default_rng(3).normal(size=(3, 3))).Q
+    shapes = {
+        "drum": drum,
+        "slanted drum": drum @ slant + 7,
+        "hoof": [(x, y, z) for x, y in arc(130, math.pi)[1:-1] for z in (0, y)] + [(1, 0, 0), (-1, 0, 0)],
+        "box": [at for at in product(range(11), repeat=3) if {0, 10} & set(at)],
+    }
+    models = (odd_rows.model_rows(name, points, id_step=30_000) for name, points in shapes.items())
+    data, loads = data_folder(**odd_rows.mesh_tables(*models)), []
+
+    def measured(points):
+        loads.extend(row["count"] for row in dicts(points.groupBy(*CONE_KEY).count()))
+        return _faces_by_task(points)
+
+    monkeypatch.setattr("wayside.geometry.hulls._faces_by_task", measured)
+    hulls = convex_hulls(read_table(spark, data, "mesh_vertices"), task_points=100)
+    found = brute_force.models(dicts(hulls.vertices), dicts(hulls.triangles))
+    assert max(loads) <= 100
+    for name, points in stored_models(data).items():
+        assert_is_hull(found[name], points)
+    assert (len(found["box"].vertices), found["box"].volume()) == (8, pytest.approx(1000))
+    assert found["slanted drum"].area() == pytest.approx(found["drum"].area())
+
+
+def test_a_hull_stays_closed_where_rounding_frays_its_edges(spark, data_folder):
+    box = np.array([at for at in product(range(11), repeat=3) if {0, 10} & set(at)])
+    slant = np.linalg.qr(np.random.default_rng(4).normal(size=(3, 3))).Q
+    data = data_folder(**odd_rows.mesh_tables(odd_rows.model_rows("box", box @ slant, id_step=30_000)))
+    hulls = convex_hulls(read_table(spark, data, "mesh_vertices"), task_points=100)
+    found = brute_force.models(dicts(hulls.vertices), dicts(hulls.triangles))["box"]
+    assert_is_hull(found, stored_models(data)["box"])
+    assert (found.area(), found.volume()) == pytest.approx((600, 1000))
+
+
 @settings(max_examples=80, deadline=None, database=None)
 @given(st.integers(0, 10**6), st.integers(1, 60), st.sampled_from([1.0, 0.1]))
 def test_hull_of_one_task_copes_with_coplanar_points(seed, size, unit):

@@ -5,30 +5,44 @@ one task finishes the model. A finely curved model keeps most of its points, and
 direction in which faces look: each cone of directions gets the points that can be outermost in one of
 them, and returns the faces whose normal lies in it.
 
+The corners of a flat face stay together in every cone around its normal. A crowded cone whose points lie
+in one plane therefore goes to no task. That leaves a hole in the hull, which is filled by joins.
+
 A cone is a square on a side of the unit cube. Sides 0 to 2 look along x, y and z, and 3 to 5 against
 them. At `level` n a side has 2^n by 2^n squares, numbered `u` and `v` along the next two axes.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayside.functions.vectors import AXES
+from wayside.functions.vectors import AXES, Vector
 from wayside.geometry.kernels import hull
 from wayside.geometry.mesh import CORNERS, POINT_COLUMNS, VERTEX_KEY, Mesh, positions_of, used_vertices
-from wayside.operators.joins import lookup, spread, union_all
+from wayside.geometry.points import mean_position
+from wayside.geometry.polygons import open_edges, triangulate
+from wayside.operators.joins import lookup, sized, spread, union_all
 from wayside.operators.running import id_block, running
 from wayside.sources.scratch import checkpoint, checkpoint_as_table
 
 TASK_POINTS = 65_536
 
 CONE_KEY = ["u", "v", "side", "level", "model_id"]
+FACE_KEY = ["face", "model_id"]
 ALL_DIRECTIONS = -1
 
-# The corners of one flat face stay together in every cone around its normal, so splitting has to end.
+# Splitting ends here. Only a face that is almost flat, but by more than rounding, can still be crowded.
 MAX_LEVEL = 16
 
+# Points lie in one plane if they stray from it by no more than this share of their largest coordinate.
+FLATNESS = 1e-12
+
+# A flat face is known by its unit normal in steps of this size. The offset keeps round normals off the borders.
+NORMAL_STEP, NORMAL_OFFSET = 2**-20, 0.3
+
 
 def convex_hulls(points: DataFrame, task_points: int = TASK_POINTS) -> Mesh:
     """Each model's hull as a closed mesh that faces outwards. A model without volume has none.
@@ -39,8 +53,10 @@ def convex_hulls(points: DataFrame, task_points: int = TASK_POINTS) -> Mesh:
     candidates = checkpoint(
         spread(blocks, "block", "model_id").groupBy("block", "model_id").applyInArrow(_block_corners, POINT_COLUMNS)
     )
-    cones = spread(_in_cones(candidates, task_points), *CONE_KEY).groupBy(*CONE_KEY)
-    faces = checkpoint(cones.applyInArrow(_cone_faces, "model_id string, v0 bigint, v1 bigint, v2 bigint"))
+    small, flat = _in_cones(candidates, task_points)
+    faces = checkpoint(_faces_by_task(union_all(small)))
+    if flat:
+        faces = _with_flat_faces(faces, checkpoint_as_table(union_all(flat)))
 
     numbered = running(faces.withColumn("rank", F.lit(1)), ["model_id"], [id_block("v0")], CORNERS, {"rank": F.sum})
     used = faces.select("model_id", used_vertices()).distinct()
@@ -50,18 +66,23 @@ def convex_hulls(points: DataFrame, task_points: int = TASK_POINTS) -> Mesh:
     )
 
 
-def _in_cones(candidates: DataFrame, task_points: int) -> DataFrame:
-    """The candidates, each once for every cone that needs it."""
+def _in_cones(candidates: DataFrame, task_points: int) -> tuple[list[DataFrame], list[DataFrame]]:
+    """The candidates, once for every cone that needs them: those of small cones, and those of crowded flat ones."""
     pending = candidates.withColumns({"u": F.lit(0), "v": F.lit(0), "side": F.lit(0), "level": F.lit(ALL_DIRECTIONS)})
-    settled = []
+    small, flat = [], []
     for level in range(MAX_LEVEL + 1):
-        crowded = checkpoint(pending.groupBy(*CONE_KEY).count().where(F.col("count") > task_points).drop("count"))
+        cones = pending.groupBy(*CONE_KEY).agg(F.count("*").alias("points"), *_fitted_normal())
+        crowded = checkpoint(cones.where(F.col("points") > task_points))
         if crowded.isEmpty():
             break
-        settled.append(lookup(pending, crowded, CONE_KEY, spread_by="vertex_id", how="left_anti"))
-        to_split = lookup(pending, crowded, CONE_KEY, spread_by="vertex_id", how="left_semi")
-        pending = checkpoint_as_table(_unbeaten(_split(to_split, level)))
-    return union_all([*settled, pending])
+        small.append(lookup(pending, crowded, CONE_KEY, spread_by="vertex_id", how="left_anti"))
+        to_split = lookup(pending, crowded, CONE_KEY, spread_by="vertex_id")
+        planes = checkpoint_as_table(_flat_cones(to_split.where(F.col("level") != ALL_DIRECTIONS)))
+        if not planes.isEmpty():
+            flat.append(lookup(pending, planes, CONE_KEY, spread_by="vertex_id"))
+            to_split = lookup(to_split, planes, CONE_KEY, spread_by="vertex_id", how="left_anti")
+        pending = checkpoint_as_table(_unbeaten(_split(to_split.select(*pending.columns), level)))
+    return [*small, pending], flat
 
 
 def _split(points: DataFrame, level: int) -> DataFrame:
@@ -75,21 +96,95 @@ def _split(points: DataFrame, level: int) -> DataFrame:
 
 def _unbeaten(points: DataFrame) -> DataFrame:
     """Drop the points that their cone's champion, the outermost along its middle, beats in all its directions."""
-
-    def along(turn: int) -> Column:
-        return F.get(F.array(*AXES), (F.col("side") + turn) % 3)
-
-    half_width = F.pow(2, -F.col("level"))
-    middle_u, middle_v = ((F.col(index) * 2 + 1) * half_width - 1 for index in ("u", "v"))
-    height = F.when(F.col("side") < 3, along(0)).otherwise(-along(0)) + middle_u * along(1) + middle_v * along(2)
-    standing = F.struct(height.alias("height"), along(1).alias("across_u"), along(2).alias("across_v"))
-    magnitude = F.greatest(*(F.abs(axis) for axis in AXES))
-    champions = points.groupBy(*CONE_KEY).agg(F.max(standing).alias("champion"), F.max(magnitude).alias("magnitude"))
+    _, across_u, across_v = _seen_from_side(Vector.of())
+    height = _height(_middle("u"), _middle("v"))
+    standing = F.struct(height.alias("height"), across_u.alias("across_u"), across_v.alias("across_v"))
+    champions = points.groupBy(*CONE_KEY).agg(F.max(standing).alias("champion"), _magnitude().alias("magnitude"))
 
     champion = F.col("champion")
-    best_gain = half_width * (F.abs(champion["across_u"] - along(1)) + F.abs(champion["across_v"] - along(2)))
+    best_gain = _half_width() * (F.abs(champion["across_u"] - across_u) + F.abs(champion["across_v"] - across_v))
     may_win = champion["height"] - height <= best_gain + hull.DOUBT * F.col("magnitude")
-    return lookup(points, champions, CONE_KEY, spread_by="vertex_id").where(may_win).select(*points.columns)
+    return lookup(points, sized(champions), CONE_KEY, spread_by="vertex_id").where(may_win).select(*points.columns)
+
+
+def _fitted_normal() -> list[Column]:
+    """Aggregates `normal_u` and `normal_v`: where the normal of a cone's least-squares plane meets its side."""
+    seen = _seen_from_side(Vector.of())
+    with_u, with_v = (seen.map(partial(F.covar_pop, across)) for across in (seen.y, seen.z))
+    normal = with_u.cross(with_v)
+    return [F.try_divide(normal.y, normal.x).alias("normal_u"), F.try_divide(normal.z, normal.x).alias("normal_v")]
+
+
+def _flat_cones(points: DataFrame) -> DataFrame:
+    """The cones whose points lie in their fitted plane. If its normal is in the cone, it is a `face` of the hull."""
+    on_side = Vector(_outwards(), F.col("normal_u"), F.col("normal_v"))
+    height = _height(on_side.y, on_side.z)
+    off_middle = F.greatest(F.abs(on_side.y - _middle("u")), F.abs(on_side.z - _middle("v")))
+    unit = F.array(*(on_side / on_side.length()))
+    normal = (F.get(unit, F.pmod(axis - F.col("side"), 3)) for axis in range(3))
+    face = F.xxhash64(*(F.floor(part / NORMAL_STEP + NORMAL_OFFSET) for part in normal))
+    return (
+        points.groupBy(*CONE_KEY, "normal_u", "normal_v")
+        .agg((F.max(height) - F.min(height) <= FLATNESS * _magnitude()).alias("is_flat"))
+        .where("is_flat")
+        .select(*CONE_KEY, F.when(off_middle <= _half_width() + NORMAL_STEP, face).alias("face"))
+    )
+
+
+def _with_flat_faces(faces: DataFrame, flat: DataFrame) -> DataFrame:
+    """Fill the holes that flat cones left. Their corners are on an open edge, or where three such faces meet.
+
+    Rounding can fray the edge between two slanted flat faces, so that their outlines do not meet. Such a model
+    is finished in exact arithmetic instead, by one task for each of its flat cones.
+    """
+    on_faces = checkpoint_as_table(
+        flat.dropna(subset="face").groupBy(*FACE_KEY, "vertex_id", *AXES).agg(F.min("side").alias("side"))
+    )
+    on_rims = open_edges(faces).selectExpr("explode(array(a, b)) AS vertex_id", "model_id")
+    at_junctions = on_faces.groupBy(*VERTEX_KEY).count().where("count >= 3").drop("count")
+    corners = checkpoint_as_table(on_faces.join(on_rims.unionByName(at_junctions), VERTEX_KEY, "left_semi"))
+    centres = corners.groupBy(*FACE_KEY).agg(*mean_position(), F.min("side").alias("side"))
+    _, across_u, across_v = _seen_from_side(Vector.of() - Vector.of("mean_{}"))
+    around = lookup(corners.drop("side"), sized(centres), FACE_KEY, spread_by="vertex_id")
+    anticlockwise = _outwards() * F.atan2(across_v, across_u)
+    fillings = checkpoint_as_table(triangulate(around, FACE_KEY, anticlockwise).drop("face"))
+
+    frayed = checkpoint_as_table(open_edges(faces.unionByName(fillings)).select("model_id").distinct())
+    fitting = lookup(fillings, frayed, "model_id", spread_by="v1", how="left_anti")
+    redone = _faces_by_task(lookup(flat, frayed, "model_id", spread_by="vertex_id", how="left_semi"))
+    return checkpoint_as_table(union_all([faces, fitting, redone]))
+
+
+def _faces_by_task(points: DataFrame) -> DataFrame:
+    cones = spread(points, *CONE_KEY).groupBy(*CONE_KEY)
+    return cones.applyInArrow(_cone_faces, "model_id string, v0 bigint, v1 bigint, v2 bigint")
+
+
+def _outwards() -> Column:
+    return F.when(F.col("side") < 3, 1.0).otherwise(-1.0)
+
+
+def _seen_from_side(position: Vector) -> Vector:
+    """A position's coordinates out of its cone's side, along `u` and along `v`."""
+    ahead, across_u, across_v = (F.get(F.array(*position), (F.col("side") + turn) % 3) for turn in range(3))
+    return Vector(_outwards() * ahead, across_u, across_v)
+
+
+def _height(towards_u: Column, towards_v: Column) -> Column:
+    out, across_u, across_v = _seen_from_side(Vector.of())
+    return out + towards_u * across_u + towards_v * across_v
+
+
+def _half_width() -> Column:
+    return F.pow(2, -F.col("level"))
+
+
+def _middle(index: str) -> Column:
+    return (F.col(index) * 2 + 1) * _half_width() - 1
+
+
+def _magnitude() -> Column:
+    return F.max(F.greatest(*Vector.of().map(F.abs)))
 
 
 def _block_corners(block: pa.Table) -> pa.Table:
