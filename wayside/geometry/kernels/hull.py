@@ -8,7 +8,10 @@ Meshes are full of coplanar points, and separate tasks must agree on every one o
 import heapq
 import math
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import compress
+from operator import mul, not_
 
 import numpy as np
 
@@ -17,6 +20,9 @@ Face = tuple[int, int, int]
 # Heights nearer to 0 than this share of the largest coordinate are recomputed exactly.
 DOUBT = 1e-14
 
+# For this many points, the exact test takes less time than setting up arrays does.
+FEW_POINTS = 32
+
 
 def exact(points: np.ndarray) -> np.ndarray:
     """The points as Python integers, all scaled by the same power of two."""
@@ -25,9 +31,10 @@ def exact(points: np.ndarray) -> np.ndarray:
     return digits << (exponents - exponents.min()).astype(object)
 
 
-def normal(corners: np.ndarray) -> tuple[int, int, int]:
+def normal(corners: Sequence[Sequence[int]]) -> tuple[int, int, int]:
     """The exact normal of a triangle, given its corners as rows."""
-    (ax, ay, az), (bx, by, bz) = (corners[1:] - corners[0]).tolist()
+    (x0, y0, z0), (x1, y1, z1), (x2, y2, z2) = corners
+    ax, ay, az, bx, by, bz = x1 - x0, y1 - y0, z1 - z0, x2 - x0, y2 - y0, z2 - z0
     return ay * bz - az * by, az * bx - ax * bz, ax * by - ay * bx
 
 
@@ -77,7 +84,7 @@ def _frame(integers: np.ndarray) -> list[int]:
     return [first, second, third, fourth] if heights[fourth] > 0 else [first, third, second, fourth]
 
 
-@dataclass
+@dataclass(slots=True)
 class _Plane:
     normal: tuple[int, int, int]
     level: int
@@ -94,12 +101,12 @@ class _GrowingHull:
         self._points, self._integers, self._rows = points, integers, integers.tolist()
         self._doubt = DOUBT * np.abs(points).max()
         self._face_along: dict[tuple[int, int], Face] = {}
-        self._outside: dict[Face, np.ndarray] = {}
-        self._turns = np.random.default_rng(0).permutation(len(points))
+        self._outside: dict[Face, list[int]] = {}
+        self._turns = np.random.default_rng(0).permutation(len(points)).tolist()
         self._queue: list[tuple[int, int, Face]] = []
 
         a, b, c, d = frame
-        self._add([(a, b, c), (b, a, d), (c, b, d), (a, c, d)], np.arange(len(points)))
+        self._add([(a, b, c), (b, a, d), (c, b, d), (a, c, d)], list(range(len(points))))
         while self._queue:
             _, apex, face = heapq.heappop(self._queue)
             if face in self._outside:
@@ -129,27 +136,33 @@ class _GrowingHull:
                     pending.append(beyond)
                 else:
                     cone.append((tail, head, apex))
-        orphans = np.concatenate([self._outside.pop(face) for face in visible if face in self._outside])
+        orphans = [point for face in visible for point in self._outside.pop(face, ()) if point != apex]
         for face in visible:
             del self.planes[face]
-        self._add(cone, orphans[orphans != apex])
+        self._add(cone, orphans)
 
-    def _add(self, new_faces: list[Face], candidates: np.ndarray) -> None:
+    def _add(self, new_faces: list[Face], candidates: list[int]) -> None:
         """Add faces and hand each the candidates that lie outside it."""
+        rows = self._rows
         for face in new_faces:
             a, b, c = face
-            direction = normal(self._integers[[a, b, c]])
-            plane = self.planes[face] = _Plane(direction, sum(n * at for n, at in zip(direction, self._rows[a])))
-            self._face_along.update({(a, b): face, (b, c): face, (c, a): face})
-            if not len(candidates):
-                continue
-            largest = max(map(abs, direction))
-            heights = (self._points[candidates] - self._points[a]) @ [part / largest for part in direction]
-            is_outside = heights > self._doubt
-            for unsure in np.flatnonzero(np.abs(heights) <= self._doubt):
-                is_outside[unsure] = plane.is_below(self._rows[candidates[unsure]])
-            if is_outside.any():
-                waiting = self._outside[face] = candidates[is_outside]
-                first = int(waiting[self._turns[waiting].argmin()])
-                heapq.heappush(self._queue, (int(self._turns[first]), first, face))
-                candidates = candidates[~is_outside]
+            direction = normal([rows[a], rows[b], rows[c]])
+            self.planes[face] = _Plane(direction, sum(map(mul, direction, rows[a])))
+            self._face_along[a, b] = self._face_along[b, c] = self._face_along[c, a] = face
+            if candidates and any(is_outside := self._lie_outside(candidates, face)):
+                waiting = self._outside[face] = list(compress(candidates, is_outside))
+                first = min(waiting, key=self._turns.__getitem__)
+                heapq.heappush(self._queue, (self._turns[first], first, face))
+                candidates = list(compress(candidates, map(not_, is_outside)))
+
+    def _lie_outside(self, candidates: list[int], face: Face) -> list[bool]:
+        plane = self.planes[face]
+        if len(candidates) <= FEW_POINTS:
+            return [plane.is_below(self._rows[point]) for point in candidates]
+        largest = max(map(abs, plane.normal))
+        offsets = self._points.take(candidates, axis=0) - self._points[face[0]]
+        heights = offsets @ [part / largest for part in plane.normal]
+        is_outside = (heights > self._doubt).tolist()
+        for unsure in np.flatnonzero(np.abs(heights) <= self._doubt).tolist():
+            is_outside[unsure] = plane.is_below(self._rows[candidates[unsure]])
+        return is_outside
