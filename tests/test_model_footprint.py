@@ -8,11 +8,13 @@ import pytest
 
 from tests import odd_rows
 from tests.support import assert_same_rows, tuples, write_tables
+from tests.test_plans import plan_of
 from wayside.geometry import points, reconstruction
-from wayside.geometry.mesh import Mesh
+from wayside.geometry.mesh import Mesh, with_normals
 from wayside.geometry.neighbours import Search
-from wayside.geometry.normals import oriented_normals
+from wayside.geometry.normals import estimate_normals, oriented_normals
 from wayside.geometry.repair import clean_up
+from wayside.geometry.sampling import sample_points
 from wayside.plans.models import workflows
 from wayside.sources import scratch
 from wayside.sources.releases import Target
@@ -96,3 +98,36 @@ def test_a_reconstructed_surface_has_no_seams_between_blocks(spark, data_folder,
     assert_same_rows(pieced.mesh.vertices, tuples(whole.mesh.vertices))
     assert_same_rows(pieced.mesh.triangles, tuples(whole.mesh.triangles))
     assert_same_rows(pieced.misfits, tuples(whole.misfits))
+
+
+def test_an_inspection_stores_points_and_faces_once(spark, data_folder, target, rows_put_aside):
+    positions, faces = odd_rows.sheet(30, 30)
+    data = data_folder(**odd_rows.mesh_tables(odd_rows.model_rows("plate", positions, faces)))
+    assert workflows.mesh_inspection(spark, data, target, count=2000).first().point_count == 2000
+    assert sum(rows_put_aside) < 1.1 * (2000 + len(faces))
+
+
+def test_samples_are_the_same_within_and_across_tasks(battered):
+    within, mixed = sample_points(battered, 700), sample_points(battered, 700, task_elements=7)
+    assert_same_rows(within, tuples(mixed), tolerance=0)
+
+
+def test_vertex_normals_are_the_same_within_and_across_tasks(battered):
+    within, mixed = with_normals(battered), with_normals(battered, task_elements=7)
+    assert within.dtypes == mixed.dtypes
+    assert_same_rows(within, tuples(mixed))
+
+
+def test_sampled_points_get_their_normals_without_a_shuffle_unless_scattered(spark, data_folder, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "70"})
+    positions, faces = odd_rows.sheet(4, 4)
+    models = [odd_rows.model_rows(f"small {seed}", odd_rows.sphere(16, seed), faces) for seed in range(10)]
+    models += [odd_rows.model_rows("large", *odd_rows.sheet(9, 9)), odd_rows.model_rows("layers", positions, faces * 2)]
+    mesh = Mesh.read(spark, data_folder(**odd_rows.mesh_tables(*models)))
+    cloud = scratch.checkpoint(sample_points(mesh, 100, task_elements=100))
+    expected = tuples(estimate_normals(cloud, Search()))
+
+    for rows, is_shuffled in ((cloud, False), (scratch.checkpoint(cloud.repartition(3)), True)):
+        normals = estimate_normals(rows, Search(in_place=True))
+        assert ("Exchange" in plan_of(normals)) == is_shuffled
+        assert_same_rows(normals, expected, tolerance=0)
