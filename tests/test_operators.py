@@ -193,3 +193,24 @@ def test_a_grid_counts_back_from_its_end(spark, step):
         if second - newest <= 300:
             expected.append(("s", at(seconds=second), float(values[newest])))
     assert_same_rows(series.resample(points(spark, values), grid), expected)
+
+
+@pytest.mark.parametrize("sparse", [False, True])
+def test_resampling_by_source_gives_the_same_values(spark, sparse):
+    """Made-up points with repeats, several values at one time, nulls and gaps, over more than one block."""
+    chance = random.Random(4)
+    seconds = [start + offset for start in range(0, 20_000, 450) for offset in (-1, 0, 0, 1, 7, chance.randrange(450))]
+    names = [("a", "a1"), ("a", "a2"), ("b", "b1"), (None, None)]
+    rows = [(*name, at(seconds=second), float(chance.randrange(9))) for name in names for second in seconds]
+    rows += [*rows[::5], ("a", "a1", None, 1.0), ("a", "a1", at(seconds=40), None)]
+    odd = spark.createDataFrame(rows, "source string, series string, ts timestamp, value double")
+    assert_same_rows(series.resample(odd, source="source", sparse=sparse), tuples(series.resample(odd)), tolerance=0)
+
+
+@pytest.mark.parametrize(
+    ("count", "sources", "seconds_apart", "expected"),
+    [(0, 1, 1, True), (50_000, 1, 20, True), (50_000, 100, 1, True), (50_000, 1, 1, False)],
+)
+def test_only_a_source_that_crowds_a_block_is_dense(spark, count, sources, seconds_apart, expected):
+    scrapes = spark.range(count).selectExpr(f"id % {sources} AS source", f"timestamp_seconds(id * {seconds_apart}) ts")
+    assert series.is_sparse(scrapes, "source") == expected

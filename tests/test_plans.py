@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tests.support import at
 from wayside.geometry.mesh import Mesh
+from wayside.operators import series
 from wayside.operators.joins import lookup, on_all_cores, sized
 from wayside.operators.keyed import within_range
 from wayside.plans.telemetry import metrics, polls
 from wayside.plans.traffic import analysis, congestion, exploration, logistics, prediction, reports
 from wayside.sources.tables import read_table
+from wayside.streaming.telemetry import live_poll_dashboard
 
 
 def plan_of(result) -> str:
@@ -124,6 +126,18 @@ def test_a_batch_that_fills_the_cores_is_not_shuffled(spark):
     assert on_all_cores(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
 
 
+def test_live_panels_shuffle_samples_once_unless_polls_are_dense(spark, data_folder, target, monkeypatch):
+    data = data_folder(api_polls=[{"target": "t", "ts": at(seconds=second)} for second in range(1, 4)])
+
+    def shuffles() -> list[str]:
+        plan = re.sub(r"#\d+L?", "", plan_of(live_poll_dashboard(spark, data, target)))
+        return sorted(re.findall(r"Exchange hashpartitioning\((\w+, \w+)", plan))
+
+    assert shuffles() == ["_block, instance"] * 2 + ["panel, series"]
+    monkeypatch.setattr(series, "SPARSE_SCRAPES", 1)
+    assert shuffles() == ["_block, instance"] * 2 + ["_first, _last"] * 2 + ["panel, series"]
+
+
 def test_a_hub_vertex_is_split_when_corners_are_looked_up(spark, small_skew_counts):
     vertices = spark.range(20_000).selectExpr("string(id div 99999) AS model_id", "id AS vertex_id")
     fan = vertices.selectExpr("model_id", "vertex_id triangle_id", "vertex_id * 0 v0", "vertex_id v1", "vertex_id v2")

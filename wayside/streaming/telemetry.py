Shuffle the samples of live_poll_dashboard once, by endpoint

Symptom: live_poll_dashboard shuffled 334 MB to chart 80,000 polls that take 2.9 MB on disk.
Evidence: Resampling shuffled the samples twice (131 and 94 MB), the first time only to thin them to one per step, and the sums shuffled 79 MB more because an endpoint's series lay in different tasks.
Fix: Deal samples out by endpoint and block of time, so that sums form before their shuffle, and thin them first only if an endpoint has over 4,096 polls in a block.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1673 -> 1262 s, shuffle 3.64 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.32 GB, longest task 32 -> 21 s, peak JVM execution memory of a task 604 -> 136 MB; at 6 GB of input CPU 7388 -> 5588 s, shuffle 26.54 -> 10.23 GB, spill 4.75 -> 0.00 GB, read 2.65 -> 2.41 GB, longest task 120 -> 72 s, peak JVM execution memory of a task 948 -> 612 MB; with hot keys, at 1 GB of input CPU 1521 -> 1212 s, shuffle 3.56 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.31 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 638 -> 136 MB.

@@ -123,7 +123,9 @@ def live_poll_dashboard(
     live = LiveTarget(spark, target)
     live.offer(POLL_SAMPLES, data_dir)
     live.run(stream_table(spark, data_dir, "api_polls", options.files_per_batch), extend_history, options)
-    return evaluate(read_table(spark, live.path, "metric_samples"), WEATHER_PANELS, series.ALL_TIME)
+    history = read_table(spark, live.path, "metric_samples")
+    sparse = series.is_sparse(live.read(POLL_OUTCOMES), "target")
+    return evaluate(history, WEATHER_PANELS, series.ALL_TIME, source="instance", sparse=sparse)
 
 
 def live_latest_gauges(
