@@ -126,6 +126,25 @@ def test_a_batch_that_fills_the_cores_is_not_shuffled(spark):
     assert on_all_cores(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
 
 
+@pytest.fixture
+def polls_on_most_cores(spark, data_folder, settings) -> str:
+    """A data folder whose polls are read by just over half of the cores."""
+    settings({"spark.sql.files.openCostInBytes": "128m"})
+    for second in range(spark.sparkContext.defaultParallelism // 2 + 1):
+        data = data_folder(api_polls=[{"target": "t", "ts": at(seconds=second)}])
+    return data
+
+
+def test_stat_samples_shuffle_neither_bodies_nor_metric_names(spark, polls_on_most_cores):
+    after_shuffle, before_shuffle = plan_of(polls.poll_stat_samples(spark, polls_on_most_cores)).split("Exchange")
+    assert "body#" not in after_shuffle and "temp_celsius" not in before_shuffle
+
+
+def test_a_single_file_is_dealt_out_by_its_keys(spark, data_folder):
+    scan = read_table(spark, data_folder(api_polls=[{"target": "t", "ts": at()}]), "api_polls")
+    assert on_all_cores(scan, "target", "ts").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_live_panels_shuffle_samples_once_unless_polls_are_dense(spark, data_folder, target, monkeypatch):
     data = data_folder(api_polls=[{"target": "t", "ts": at(seconds=second)} for second in range(1, 4)])
 

@@ -18,6 +18,20 @@ def test_good_polls_are_flattened(spark, any_data, job, kind):
     assert_same_rows(job(spark, any_data), brute_force.readings(stored_rows(any_data, "api_polls"), kind))
 
 
+def test_stats_keep_their_names_among_gaps_nulls_and_repeats_in_other_files(spark, data_folder):
+    # The responses are made up for the test.
+    body = json.dumps({"sol_keys": ["1", "2", "1"], "1": {"AT": {"av": None, "mx": " 2 "}, "PRE": {"mn": 3}}})
+    rows = [
+        {"target": endpoint, "ts": ts, "http_status": 200, "body": text}
+        for endpoint, ts, text in [("t", at(), body), (None, None, body), ("u", at(), None), ("v", at(), "")]
+    ]
+    for _ in range(spark.sparkContext.defaultParallelism):
+        data = data_folder(api_polls=rows)
+    stats = [("mars_insight_temp_celsius", "1", "mx", 2.0), ("mars_insight_pressure_pa", "1", "mn", 3.0)]
+    expected = [(*poll, *stat) for poll in [("t", at()), (None, None)] for stat in stats]
+    assert_same_rows(polls.poll_stat_samples(spark, data), expected)
+
+
 def test_health_history_replays_every_poll(spark, any_data):
     expected = brute_force.health_history(stored_rows(any_data, "api_polls"))
     assert_same_rows(polls.poll_health_history(spark, any_data), expected)

@@ -1,12 +1,12 @@
 """Jobs on the logged calls of the weather service. A call that was logged twice counts once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayside.functions.labels import label, series_text
 from wayside.operators.health import health_history, poll_samples
 from wayside.operators.joins import on_all_cores
-from wayside.sources.payloads import read_polls
+from wayside.sources.payloads import read_polls, stat_readings
 from wayside.sources.releases import publish
 from wayside.sources.scratch import checkpoint
 from wayside.sources.tables import read_table
@@ -23,7 +23,7 @@ def poll_health_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poll_stat_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean, least and greatest temperature, wind speed and pressure per sol in every good poll."""
-    return _readings(spark, data_dir, "stats")
+    return _readings(spark, data_dir, "sensors", stat_readings())
 
 
 def poll_season_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +51,7 @@ def _polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_polls(on_all_cores(read_table(spark, data_dir, "api_polls"), "target", "ts"))
 
 
-def _readings(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+def _readings(spark: SparkSession, data_dir: str, kind: str, listed: Column | None = None) -> DataFrame:
+    """A row for each entry of every poll's column `kind`, or of what is `listed` from that column."""
     polls = _polls(spark, data_dir).select("target", "ts", kind).dropDuplicates(["target", "ts"])
-    return polls.select("target", "ts", F.inline(kind))
+    return polls.select("target", "ts", F.inline(kind if listed is None else listed))

@@ -16,7 +16,7 @@ from wayside.plans.telemetry.dashboards import WEATHER_PANELS, evaluate
 from wayside.plans.telemetry.metrics import COUNTERS, DATABASE_JOB
 from wayside.schemas import SCHEMAS
 from wayside.sources.live import LiveTable
-from wayside.sources.payloads import read_polls, weather_samples
+from wayside.sources.payloads import WEATHER_COLUMNS, read_polls, weather_samples
 from wayside.sources.scratch import checkpoint, checkpoint_as_table
 from wayside.sources.tables import read_table, stream_table
 from wayside.streaming.sink import CATCH_UP, Batch, LiveTarget, StreamOptions
@@ -63,7 +63,7 @@ def live_poll_health(
     """
 
     def update_health(logged: DataFrame, batch: Batch) -> None:
-        _track_health(checkpoint(read_polls(on_all_cores(logged)).drop("stats", "seasons", "winds")), batch)
+        _track_health(checkpoint(read_polls(on_all_cores(logged)).drop(*WEATHER_COLUMNS)), batch)
 
     live = LiveTarget(spark, target)
     live.run(stream_table(spark, data_dir, "api_polls", options.files_per_batch), update_health, options)
@@ -79,7 +79,7 @@ def live_poll_gauges(
     """
 
     def update_gauges(logged: DataFrame, batch: Batch) -> None:
-        polls = checkpoint(read_polls(on_all_cores(logged)))
+        polls = checkpoint(read_polls(on_all_cores(logged)).drop("stats"))
         reported = (
             polls.select("target", "ts", F.inline(weather_samples()))
             .groupBy("target", "metric", F.map_entries("labels").alias("labels"))
@@ -110,8 +110,8 @@ def live_poll_dashboard(
     """
 
     def extend_history(logged: DataFrame, batch: Batch) -> None:
-        polls = checkpoint(read_polls(on_all_cores(logged, *POLL_KEY)).dropDuplicates(POLL_KEY))
-        outcomes = batch.write(POLL_OUTCOMES, polls.drop("stats", "seasons", "winds"))
+        polls = checkpoint(read_polls(on_all_cores(logged, *POLL_KEY)).drop("stats").dropDuplicates(POLL_KEY))
+        outcomes = batch.write(POLL_OUTCOMES, polls.drop(*WEATHER_COLUMNS))
         starts = outcomes.groupBy("target").agg(F.min("ts").alias("since"))
         starts = checkpoint_as_table(starts.join(batch.earlier(POLL_HEALTH, starts.select("target")), "target", "left"))
         replayed = batch.earlier(POLL_OUTCOMES, starts.where("since <= last_poll").select("target"))
