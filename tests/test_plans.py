@@ -140,6 +140,12 @@ def test_stat_samples_shuffle_neither_bodies_nor_metric_names(spark, polls_on_mo
     assert "body#" not in after_shuffle and "temp_celsius" not in before_shuffle
 
 
+def test_backfill_drops_repeats_once_and_without_metric_names(spark, polls_on_most_cores, checkpointed_plans):
+    polls.backfill_poll_samples(spark, polls_on_most_cores)
+    plans = "".join(checkpointed_plans)
+    assert plans.count("Exchange") == 1 and "temp_celsius" not in plans
+
+
 def test_a_single_file_is_dealt_out_by_its_keys(spark, data_folder):
     scan = read_table(spark, data_folder(api_polls=[{"target": "t", "ts": at()}]), "api_polls")
     assert on_all_cores(scan, "target", "ts").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism

@@ -2,6 +2,7 @@ import json
 
 import pytest
 
+from tests import odd_rows
 from tests.brute_force import polls as brute_force
 from tests.support import assert_same_rows, at, stored_rows, tuples
 from wayside.plans.telemetry import polls
@@ -52,6 +53,16 @@ def test_silence_keeps_the_status_and_an_idle_poll_is_no_error(spark, data_folde
     ]
 
 
+def test_backfill_counts_odd_polls_once_when_other_files_repeat_them(spark, data_folder):
+    for _ in range(spark.sparkContext.defaultParallelism):
+        data = data_folder(api_polls=odd_rows.api_polls())
+    expected = [
+        (endpoint, ts, metric, brute_force.series_name(labels | {"instance": endpoint}), value)
+        for endpoint, ts, metric, labels, value in brute_force.samples(odd_rows.api_polls())
+    ]
+    assert_same_rows(polls.backfill_poll_samples(spark, data), expected)
+
+
 def test_backfill_publishes_samples_once(spark, any_data, target):
     expected = [
         (endpoint, ts, metric, brute_force.series_name(labels | {"instance": endpoint}), value)

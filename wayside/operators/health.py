Drop repeated polls once, on narrow rows, in backfill_poll_samples

Symptom: backfill_poll_samples shuffled 29.2 MB for 80,000 polls that take 2.9 MB on disk.
Evidence: Bringing whole polls together to drop repeats took 23.8 MB, and the health history shuffled 2.5 MB more to look for repeats that were already gone.
Fix: Drop repeats once, carrying the sensors' bare numbers through that shuffle and the checkpoint, and tell the health history that its polls are unique.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 812 -> 731 s, shuffle 0.62 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 271 -> 136 MB; at 6 GB of input CPU 3332 -> 2748 s, shuffle 3.80 -> 2.32 GB, spill 0.83 -> 0.00 GB, read 1.32 -> 1.20 GB, longest task 97 -> 86 s, peak JVM execution memory of a task 948 -> 612 MB; with hot keys, at 1 GB of input CPU 740 -> 636 s, shuffle 0.59 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 237 -> 136 MB.

@@ -24,12 +24,15 @@ LAST_FETCH_METRIC = f"{METRIC_PREFIX}last_fetch_unix"
 FOLDS = {"errors_total": F.sum, "last_success": F.max, "last_response": F.max}
 
 
-def health_history(polls: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+def health_history(polls: DataFrame, earlier: DataFrame | None = None, may_repeat: bool = True) -> DataFrame:
     """Each endpoint's health after each of its polls. A repeated poll counts once.
 
     An endpoint with a row of `updated_health` in `earlier` goes on from there. Its polls must all be later.
+    A caller that has dropped the repeats already saves a shuffle by turning `may_repeat` off.
     """
-    marked = polls.select("target", "ts", *_marks()).distinct()
+    marked = polls.select("target", "ts", *_marks())
+    if may_repeat:
+        marked = marked.distinct()
     if earlier is not None:
         marked = marked.unionByName(earlier.select("target", F.col("last_poll").alias("ts"), *FOLDS))
     marked = checkpoint(marked)

@@ -41,8 +41,8 @@ def backfill_poll_samples(spark: SparkSession, data_dir: str, target: str | None
 
     Each sample has its endpoint as the label `instance`. A rerun replaces the table.
     """
-    polls = checkpoint(_polls(spark, data_dir).dropDuplicates(["target", "ts"]))
-    samples = poll_samples(polls, health_history(polls))
+    polls = checkpoint(_polls(spark, data_dir).drop("stats").dropDuplicates(["target", "ts"]))
+    samples = poll_samples(polls, health_history(polls, may_repeat=False))
     written = publish(spark, target, {"metric_samples": samples})["metric_samples"]
     return written.select(label("instance").alias("target"), "ts", "metric", series_text().alias("series"), "value")
 
